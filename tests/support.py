@@ -1,7 +1,9 @@
 """Helpers that the tests share."""
 
+import csv
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tradepanel.functions.months import shift_month
+from tradepanel.sources import schemas
+
 
 def duckdb_views(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in a data folder. It never spills to disk."""
@@ -40,6 +45,37 @@ def write_parquet(path: Path, rows: Iterable[dict | tuple], schema: StructType)
     pq.write_table(arrow_table(rows, schema), path)
 
 
+def panel_of(spark: SparkSession, values_by_product: Mapping[str, Iterable]) -> DataFrame:
+    """A panel with one series per product, whose values run from January 2021 without gaps."""
+    rows = [
+        (step, "QBA", product, "XAV", "Export", shift_month(202101, step), value)
+        for product, values in values_by_product.items()
+        for step, value in enumerate(values)
+    ]
+    return frame(spark, rows, schemas.TRADE_PANEL)
+
+
+def write_files(folder: Path, contents: Mapping[str, str | bytes]) -> None:
+    """Files by their path in a folder; text is written as UTF-8."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+
+
+def data_files(folder: Path) -> list[Path]:
+    """The data files that Spark has written at or below a folder, in order."""
+    return sorted(folder.rglob("part-*"))
+
+
+def read_csv_files(folder: Path) -> list[dict[str, str]]:
+    """The rows of the CSV files that Spark has written, as another program would read them."""
+    return [
+        row
+        for path in data_files(folder)
+        for row in csv.DictReader(io.StringIO(path.read_text(encoding="utf-8")))
+    ]
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A result's rows, or some of its columns, as sorted tuples."""
     selected = result.select(*columns) if columns else result

@@ -1,6 +1,7 @@
 """The keys that the tables share, and checks on column names."""
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(quoted(value)) if isinstance(value, str) else value
 
 
+def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name; a column that one lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
 def all_present(names: Iterable[str]) -> Column:
     """True where none of the columns is null; unlike `dropna`, it reaches the Parquet scan."""
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))

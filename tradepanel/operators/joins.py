@@ -1,4 +1,6 @@
-"""Prepare the smaller side of a join whose larger side may have very frequent keys."""
+"""Join lookup tables to trade rows, whose keys may be very frequent."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
@@ -28,6 +30,17 @@ def as_lookup(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if size <= limit else "merge")
 
 
+def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`rows`, followed by the other columns of a lookup with unique keys; null without a match.
+
+    Columns that `rows` already has are replaced, so attaching a lookup twice does no harm.
+    """
+    added = [name for name in lookup.columns if name not in key]
+    kept = [name for name in rows.columns if name not in added]
+    joined = rows.selectExpr(*map(quoted, kept)).join(lookup, list(key), "left")
+    return joined.selectExpr(*map(quoted, kept + added))
+
+
 def _field_bytes(field: StructField) -> str:
     name = quoted(field.name)
     if isinstance(field.dataType, StringType | BinaryType):

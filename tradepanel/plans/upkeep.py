@@ -11,6 +11,8 @@ from tradepanel.functions.codes import path_safe
 from tradepanel.functions.months import year_of
 from tradepanel.operators import customs, extracts
 from tradepanel.operators.customs import MIN_PRODUCTS
+from tradepanel.plans.output import Reports
+from tradepanel.sources import inputs
 from tradepanel.sources.stored_table import StoredTable
 from tradepanel.workspace import materialize
 
@@ -20,6 +22,28 @@ VALUE_TOLERANCE = 0.001
 _MEASURES = ["trade_value", "quantity"]
 
 
+def merge_extract_delivery(spark: SparkSession, delivery: str, table: str) -> Reports:
+    """Merge a delivery of extract rows into a stored table, revised figures replacing old ones."""
+    store = extract_store(spark, table)
+    merge_delivery(store, inputs.EXTRACT_ROWS.read(spark, delivery))
+    return {"stored_rows": store.read().groupBy(*store.partition_by).count()}
+
+
+def refresh_prepared_trade(
+    spark: SparkSession,
+    lines: str,
+    table: str,
+    since: date,
+    names: str | None = None,
+    min_products: int = MIN_PRODUCTS,
+) -> Reports:
+    """Bring a stored HS4 table up to date with the customs lines that landed on or after a day."""
+    all_lines = inputs.CUSTOMS_LINES.read(spark, lines)
+    code_list = inputs.HS4_NAMES.read_if_given(spark, names)
+    store = trade_store(spark, table)
+    return {"changes": refresh_months(store, all_lines, code_list, since, min_products)}
+
+
 def landed_before(day: date) -> Column:
     """Whether a row arrived before the start of a day."""
     return F.col("landed_at") < F.lit(day.isoformat()).cast("timestamp_ntz")

@@ -10,12 +10,11 @@ import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradepanel.columns import MissingColumnsError
+from tradepanel.columns import MissingColumnsError, union_by_name
 from tradepanel.functions import csv_lines
 from tradepanel.sources import files, schemas
 
@@ -69,8 +68,8 @@ def read_csv_tables(
             scans.append(_scan(spark, members, layout, names))
     if errors and not (skip_unreadable and scans):
         raise next(iter(errors.values()))
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
-    return CsvTables(rows, {path: f"no {', '.join(error.missing)}" for path, error in errors.items()})
+    reasons = {path: f"no {', '.join(error.missing)}" for path, error in errors.items()}
+    return CsvTables(union_by_name(scans), reasons)
 
 
 def _layouts(spark: SparkSession, paths: Sequence[str]) -> dict[_Layout, list[str]]:

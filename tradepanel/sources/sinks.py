@@ -6,8 +6,9 @@ has a header and all columns, so that it can be used on its own.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tradepanel.columns import SUBMISSION_KEY, ColumnOrName, as_column
 from tradepanel.functions.codes import path_safe
@@ -60,6 +61,12 @@ def write_tables(
     )
 
 
+def read_back(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """What `write_tables` wrote for rows of this schema, with each row's `table`."""
+    with_table = StructType([*schema.fields, StructField("table", StringType())])
+    return spark.read.csv(folder, with_table, multiLine=True, **_CSV_OPTIONS)
+
+
 def write_table(rows: DataFrame, folder: str, sort_by: Sequence[str]) -> None:
     """Replace a folder with one sorted table."""
     rows.orderBy(*sort_by).write.mode("overwrite").csv(folder, **_CSV_OPTIONS)

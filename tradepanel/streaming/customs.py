@@ -53,7 +53,7 @@ def quarantine(spark: SparkSession, folder: str) -> StoredTable:
 def start_enriched_lines(
     lines: DataFrame,
     names: DataFrame | None,
-    figures: DataFrame,
+    figures: DataFrame | None,
     folder: str,
     interval: str | None = None,
 ) -> StreamingJob:
