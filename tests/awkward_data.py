@@ -91,7 +91,7 @@ def extract_files() -> dict[str, bytes]:
     return {
         "QBA_M_202101_HS4.csv": file(*[line(code=str(code)) for code in range(95, 245)], *varied),
         "QBA_M_202101 (1)+50%_HS4.csv": file(*varied, encoding="latin-1", ending="\r\n"),
-        "QBA_X_2022_HS4.csv": file("5,0202,é", header='"qty",cmdCode,cmdDesc', encoding="utf-8-sig"),
+        "QBA_X_2022_HS4.csv": file("5,202,é", header='"qty",cmdCode,cmdDesc', encoding="utf-8-sig"),
         "QBA_X_202502_HS4.csv": b"\xef\xbb\xbfqty,cmdDesc\r\r\n1,\xc3\xa9\n2,\xe9\r\n",
         "QBA_X_202503_HS4.csv": file(line(), line(text='"cut off')),
         "QBA_X_202504_HS4.csv": file(line(), header=HEADER.replace("qty", "Qty")),
@@ -102,7 +102,7 @@ def extract_files() -> dict[str, bytes]:
         "QBA_X_202301_HS4.csv": file(line()),
         "qba_X_202101_HS4.csv": file(line()),
         "QBA_X_202101_HS4.csv.bak": file(line()),
-        "QBA_combined.csv": file(*[line(code=f"{code:04}")[2:] for code in range(240, 300)], *shifted),
+        "QBA_combined.csv": file(*[line(f"{code:04}")[2:] for code in range(240, 300)], *shifted),
         "QBB_combined_2.csv": file(*shifted, header=HEADER.replace("qty", "weight")),
         "QBB_combined_3.csv": file(*shifted, header=HEADER.replace("refYear", "year")),
         "QBB_combined_4.csv": file("Import,300", header="refYear,flowDesc,qty"),
@@ -143,7 +143,8 @@ def _extract_rows(random):
     wide_partners = [(202101, "XAV", 201), (202101, "xbb", 200), (202101, "W00", 205)]
     for month, partner, count in [*wide_partners, (202401, "xav", 210), (202509, "XAV", 230)]:
         for code in [*range(100, 100 + count), *random.choices(range(100, 120), k=60)]:
-            labels = partner, random.choice(_NAMES), random.choice([f"{code}", f"{code:04}"]), "Goods"
+            name, written = random.choice(_NAMES), random.choice([f"{code}", f"{code:04}"])
+            labels = partner, name, written, "Goods"
             figures = _draws(random, 1, [0.0, 3.0], _VALUES, _ARRIVALS)[0]
             yield ("QBA", "C", "M", None, month // 100, month, "Export", *labels, *figures)
 
@@ -160,7 +161,8 @@ def _series_keys():
     yield from (("QBA", "0101", partner, "Export") for partner in partners)
     yield from (("QBB", f"020{n % 3}", partners[n], "Import") for n in range(12))
     yield from [("QBA", "101", "XAA", "Export"), ("QBA", "0101", "xaa", "Re-export")]
-    yield from [("007", "", "", ""), ("", "0101", "XAA", "Export"), ("NUL", "0101", "XAA", "Export")]
+    yield ("007", "", "", "")
+    yield from ((reporter, "0101", "XAA", "Export") for reporter in ("", "NUL"))
 
 
 def _trade_panel(random):
@@ -190,19 +192,22 @@ def _submission_keys():
 
 
 def _submission_rows(random):
-    texts = ["0", "5", "1e3", "2.5E+02", "1.", ".5", "-1", "+1", "1e999", "NaN", "1,000", "５", "5\n"]
+    texts = ["0", "5", "1e3", "2.5E+02"]
+    texts += ["1.", ".5", "-1", "+1", "1e999", "NaN", "1,000", "５", "5\n"]
     for key in _submission_keys()[:36]:
         yield from [("exact", *key, "7"), ("equally exact", *key, "7.0"), ("zeros", *key, "0")]
         yield ("far off", *key, "1e15")
     for key, text in _draws(random, 200, _submission_keys(), [*texts, "", None]):
         yield ("sloppy", *key, text)
-    fields = ["QBA", "QBA\n", None], ["XAA", "ＸAA", None], ["0101 ", "０101", None], ["Exports", None]
+    countries = ["QBA", "QBA\n", None], ["XAA", "ＸAA", None]
+    fields = *countries, ["0101 ", "０101", None], ["Exports", None]
     yield from _draws(random, 60, ["hopeless"], *fields, texts)
 
 
 def _published_actuals(random):
     keys = [*_submission_keys()[3:], ("QBZ", "XAA", "0101", "Export"), ("QBA", None, "0101", None)]
-    for key, value, arrival in _draws(random, 120, keys, [7.0, 7.0, 7.0, 0.0, -5.0, None], _ARRIVALS):
+    values = [7.0, 7.0, 7.0, 0.0, -5.0, None]
+    for key, value, arrival in _draws(random, 120, keys, values, _ARRIVALS):
         yield (*key, value, arrival)
 
 
@@ -217,11 +222,12 @@ def _fx_payloads(random):
     for month in month_range(202211, 202412):
         month_end = date(month // 100, month % 100, monthrange(month // 100, month % 100)[1])
         answers = [
-            json.dumps({"rates": {name: random.choice(rates) for name in ("OBA", "OBE", "oba", "Z")}})
-            for _ in range(8)
+            json.dumps({"rates": dict(zip(("OBA", "OBE", "oba", "Z"), drawn))})
+            for drawn in _draws(random, 8, *[rates] * 4)
         ]
         days, statuses = [month_end] * 5 + [month_end - timedelta(1)], [200] * 5 + [500, None]
-        yield from _draws(random, 5, days, ["USD"] * 5 + ["usd"], statuses, answers + broken, _ARRIVALS)
+        bases = ["USD"] * 5 + ["usd"]
+        yield from _draws(random, 5, days, bases, statuses, answers + broken, _ARRIVALS)
 
 
 def _commodity_catalog(_):
@@ -237,7 +243,8 @@ def _commodity_obs(random):
 def _indicators(random):
     names = ["GDP", "Gross domestic product (gdp)", "Gross domestic product", "gdp deflator", None]
     names += ["Final consumption expenditure", "Household consumption expenditure"]
-    names += ["Gross capital formation, % of GDP", "Gross capital formation", "Changes in inventories"]
+    names += ["Gross capital formation, % of GDP", "Gross capital formation"]
+    names += ["Changes in inventories"]
     prices = ["Constant prices"] * 6 + ["constant prices", None]
     adjustments = ["Seasonally adjusted (SA)"] * 6 + ["Not adjusted", None]
     return _draws(random, 1500, _PARTNERS, _MONTHS, names, prices, adjustments, _VALUES)

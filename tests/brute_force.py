@@ -13,7 +13,7 @@ def huber_objective(residuals, scale, slopes):
 
 
 def lowest_huber_objective(features, labels):
-    """Reweighted least squares for many iterations, with the best scale for each step's residuals."""
+    """Many iterations of reweighted least squares, each with the best scale for its residuals."""
     spreads = np.where(np.ptp(features, axis=0) > 0, features.std(axis=0), np.inf)
     design = np.column_stack([np.ones(len(labels)), (features - features.mean(axis=0)) / spreads])
     penalty = np.diag([0, *(np.sqrt(RIDGE) / spreads)])

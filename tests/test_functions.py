@@ -29,7 +29,7 @@ def apply(spark, function, values, data_type):
         (months.next_month_id, "INT", {202312: 202401, 202301: 202302}),
         (months.previous_month_id, "INT", {202401: 202312, 202312: 202311}),
         (months.month_id_of_date, "DATE", {date(2024, 2, 29): 202402}),
-        (numbers.parse_int, "STRING", {"202101.0": 202101, "1.5": None, "1e12": None, "": None}),
+        (numbers.whole_number, "DOUBLE", {202101.0: 202101, 1.5: None, 1e12: None, math.inf: None}),
         (
             numbers.parse_double,
             "STRING",
@@ -72,10 +72,9 @@ def test_lines_split_as_the_csv_module_splits_them(spark):
     # A line that ends inside quotes would take in the one after it.
     complete = [line for line in lines if len(list(csv.reader([line, "next"]))) == 2]
     expected = [[field or None for field in next(csv.reader([line]))] for line in complete]
-    is_regular = [is_strictly_quoted(line) for line in complete]
     split = apply(spark, csv_lines.split_fields, complete, "STRING")
-    assert list(map(len, split)) == list(map(len, expected))
-    assert all(got == wanted for got, wanted, regular in zip(split, expected, is_regular) if regular)
+    for line, got, wanted in zip(complete, split, expected):
+        assert got == wanted if is_strictly_quoted(line) else len(got) == len(wanted)
 
 
 def is_strictly_quoted(line):

@@ -61,7 +61,7 @@ def assert_written(spark, out):
 
 def options(data_dir, **tables):
     return " ".join(
-        f"--{option.replace('_', '-')} {data_dir}/{table}.parquet" for option, table in tables.items()
+        f"--{name.replace('_', '-')} {data_dir}/{table}.parquet" for name, table in tables.items()
     )
 
 
@@ -77,7 +77,9 @@ def feed_options(data_dir):
     return options(data_dir, lines="customs_lines", names="hs4_names", extract_rows="extract_rows")
 
 
-def test_customs_files_are_prepared_and_get_market_figures(run, out, small_dir, tmp_path, assert_written):
+def test_customs_files_are_prepared_and_get_market_figures(
+    run, out, small_dir, tmp_path, assert_written
+):
     duckdb_views(small_dir).sql(f"""
         COPY customs_lines TO '{tmp_path}/lines.csv';
         COPY (SELECT * EXCLUDE (row_no) FROM hs4_names ORDER BY row_no) TO '{tmp_path}/names.csv';
@@ -90,7 +92,8 @@ def test_customs_files_are_prepared_and_get_market_figures(run, out, small_dir,
     for table in tables:
         rows = read_csv_files(out / f"prepared/table={table.table}")
         assert {f"{row['reporter']}_{row['month_id'][:4]}" for row in rows} == {table.table}
-        assert (table.n_rows, table.n_partners) == (len(rows), len({row["country_id"] for row in rows}))
+        assert table.n_rows == len(rows)
+        assert table.n_partners == len({row["country_id"] for row in rows})
 
     enrich = f"enrich-market --trade {out}/prepared --payloads {tmp_path}/payloads.json"
     assert not run(enrich)["months_without_rates"].isEmpty()
@@ -100,7 +103,8 @@ def test_customs_files_are_prepared_and_get_market_figures(run, out, small_dir,
 
 
 def test_market_and_macro_tables_are_written_wide(run, out, awkward_dir):
-    reports = run(f"tabulate-market {price_options(awkward_dir)} --start 2023-12-01 --end 2023-12-31")
+    december = "--start 2023-12-01 --end 2023-12-31"
+    reports = run(f"tabulate-market {price_options(awkward_dir)} {december}")
     assert [row["month_id_join"] for row in read_csv_files(out / "prices")] == ["202401"]
     assert reports["series_without_prices"].count() == 13
     run(f"tabulate-macro {macro_options(awkward_dir)} --keep-others")
@@ -122,25 +126,31 @@ def test_an_output_may_not_overlap_an_input(run, out):
     assert len(list((out / "merged").iterdir())) == len(extract_files())
 
 
-def test_extracts_are_audited_merged_repaired_and_normalized(run, out, drop_folder, awkward_dir, assert_written):
+def test_extracts_are_audited_merged_repaired_and_normalized(
+    run, out, drop_folder, awkward_dir, assert_written
+):
     audit = run(f"audit-drop-folder --drop-folder {drop_folder}")["file_audit"]
-    assert Counter(row.status for row in audit.collect()) == {"admitted": 9, "skipped": 6, "ignored": 4}
+    statuses = Counter(row.status for row in audit.collect())
+    assert statuses == {"admitted": 9, "skipped": 6, "ignored": 4}
 
     merged = run(f"merge-monthly-extracts --drop-folder {drop_folder} --expected-reporters QBZ")
     assert merged["skipped_monthly_files"].count() == 4
-    assert Counter(row.reporter for row in merged["tables_without_files"].collect()) == {"QBA": 3, "QBZ": 6}
+    absent = Counter(row.reporter for row in merged["tables_without_files"].collect())
+    assert absent == {"QBA": 3, "QBZ": 6}
     rows = read_csv_files(out / "merged/table=QBA_2021_import")
     assert list(rows[0]) == ["reporter", *HEADER.split(","), "unnamed_col_0", "unnamed_col_1"]
     assert {row["unnamed_col_0"] for row in rows} == {"", "true"}
 
     repaired = run(f"repair-combined-extracts --drop-folder {drop_folder}")
-    assert rows_of(repaired["skipped_combined_files"], "skip_reason") == [("no refYear column",)] * 2
+    reasons = rows_of(repaired["skipped_combined_files"], "skip_reason")
+    assert reasons == [("no refYear column",)] * 2
     # 60 plain lines, and 26 varied ones of which 11 have no quantity above 200.
     assert ("QBA_combined.csv", 86, 75) in rows_of(repaired["quantity_filter"])
     assert "true" in {row["unnamed_extra_col"] for row in read_csv_files(out / "repaired")}
 
     normalized = run(f"normalize-extracts --extract-rows {out}/merged {out}/repaired")
-    pooled = f"({preparation_sql.MONTHLY_EXTRACT_ROWS}) UNION ALL ({preparation_sql.COMBINED_EXTRACT_ROWS})"
+    kinds = [preparation_sql.MONTHLY_EXTRACT_ROWS, preparation_sql.COMBINED_EXTRACT_ROWS]
+    pooled = " UNION ALL ".join(f"({sql})" for sql in kinds)
     assert_written("normalized", awkward_dir, preparation_sql.normalized_from(f"({pooled})"))
     loaded = duckdb_views(awkward_dir).sql(f"FROM ({pooled}) WHERE reporter = 'QBA'")
     written = read_csv_files(out / "normalized")
@@ -152,7 +162,8 @@ def test_a_rerun_replaces_only_the_extract_tables_that_it_loads(run, out, drop_f
     untouched = data_files(out / "merged/table=QBA_2021_import")
     write_files(drop_folder, {"QBA_X_2022_HS4.csv": "qty,cmdCode\n1,0303\n"})
     run(f"merge-monthly-extracts --drop-folder {drop_folder} --years 2022")
-    assert [row["cmdCode"] for row in read_csv_files(out / "merged/table=QBA_2022_export")] == ["0303"]
+    replaced = read_csv_files(out / "merged/table=QBA_2022_export")
+    assert [row["cmdCode"] for row in replaced] == ["0303"]
     assert untouched and data_files(out / "merged/table=QBA_2021_import") == untouched
 
 
@@ -173,7 +184,8 @@ def test_macro_figures_go_to_the_chosen_readable_tables(run, out, tmp_path, awkw
     write_files(tmp_path / "trade", files)
     indicators = options(awkward_dir, indicators="indicators_long")
     reports = run(f"enrich-macro --trade {tmp_path}/trade --tables *_final {indicators}")
-    assert [row.path.rpartition("/")[2] for row in reports["unreadable_tables"].collect()] == ["QBC_final.csv"]
+    (unreadable,) = reports["unreadable_tables"].collect()
+    assert unreadable.path.endswith("/QBC_final.csv")
     assert rows_of(reports["with_macro_coverage"]) == [("QBA_2023_exports", 1, 1, 0, 0, 0)]
     assert "reer" not in read_csv_files(out / "with_macro")[0]
 
@@ -181,7 +193,8 @@ def test_macro_figures_go_to_the_chosen_readable_tables(run, out, tmp_path, awkw
 def test_all_stages_run_in_one_job_and_absent_inputs_skip_theirs(run, small_dir, assert_written):
     run(f"prepare-all {options(small_dir, lines='customs_lines', names='hs4_names')}")
     in_capitals = "'customs' AS feed, * REPLACE (upper(country_id) AS country_id)"
-    assert_written("enriched", small_dir, f"SELECT {in_capitals} FROM ({preparation_sql.PREPARED_TRADE})")
+    customs_only = f"SELECT {in_capitals} FROM ({preparation_sql.PREPARED_TRADE})"
+    assert_written("enriched", small_dir, customs_only)
     sources = [feed_options(small_dir), macro_options(small_dir), price_options(small_dir)]
     run(f"prepare-all {' '.join(sources)} {options(small_dir, payloads='fx_payloads')}")
     assert_written("enriched", small_dir, enrichment_sql.FULLY_ENRICHED_TRADE)
@@ -190,8 +203,10 @@ def test_all_stages_run_in_one_job_and_absent_inputs_skip_theirs(run, small_dir,
 def test_a_panel_is_built_from_tables_with_different_columns(run, out, tmp_path):
     key = "month_id,trade_flow_name,country_id,country_name,product_id_hs4"
     files = {
-        "QBA_2024.csv": f"{key},trade_value\n202412,Exports,xav,Avia,0101,5\n202412,Exports,xbb,B,0101,4\n",
-        "QBA_2025.csv": f"reer,trade_value,{key}\n99,6,202501,X,XAV,Avia,101\n99,7,202501,X,XAV,Avia,101\n",
+        "QBA_2024.csv": f"{key},trade_value\n"
+        "202412,Exports,xav,Avia,0101,5\n202412,Exports,xbb,B,0101,4\n",
+        "QBA_2025.csv": f"reer,trade_value,{key}\n"
+        "99,6,202501,X,XAV,Avia,101\n99,7,202501,X,XAV,Avia,101\n",
     }
     write_files(tmp_path / "trade", files)
     reports = run(
@@ -209,10 +224,10 @@ def test_a_panel_is_built_from_tables_with_different_columns(run, out, tmp_path)
 
 
 def test_forecasts_are_sorted_and_a_saved_model_repeats_them(run, out, small_dir, tmp_path):
-    duckdb_views(small_dir).sql(
-        f"COPY (SELECT * RENAME (trade_value AS dollars) FROM trade_panel) TO '{tmp_path}/panel.csv'"
-    )
-    panel, settings = f"--panel {tmp_path}/panel.csv {FORECAST}", "--columns-value dollars --exogenous-count 2"
+    renamed = "SELECT * RENAME (trade_value AS dollars) FROM trade_panel"
+    duckdb_views(small_dir).sql(f"COPY ({renamed}) TO '{tmp_path}/panel.csv'")
+    panel = f"--panel {tmp_path}/panel.csv {FORECAST}"
+    settings = "--columns-value dollars --exogenous-count 2"
     reports = run(f"forecast {panel} {settings}")
     direct = read_csv_files(out / "forecasts")
     keys = [list(row.values())[:4] for row in direct]
@@ -250,7 +265,8 @@ def test_submission_files_are_validated_and_scored(run, out, tmp_path):
     files = {
         "entry.csv": f'{header}\n"QBA","XAV","0101","Export","110"\nQBA,XAV,0101,Export,9\n'
         "QBA,XAV,0102,Export,1\nQBA,XAV,103,Export,-1\n",
-        "truth.csv": f"{header}\nQBA,XAV,0101,Export,1\nQBA,XAV,0101,Export,100\nQBA,XAV,0104,Export,2\n",
+        "truth.csv": f"{header}\n"
+        "QBA,XAV,0101,Export,1\nQBA,XAV,0101,Export,100\nQBA,XAV,0104,Export,2\n",
         "narrow.csv": "Country1,Country2,ProductCode,TradeFlow\n",
     }
     write_files(tmp_path / "in", files)
@@ -260,7 +276,8 @@ def test_submission_files_are_validated_and_scored(run, out, tmp_path):
     with pytest.raises(MissingColumnsError, match="Value"):
         run(f"validate-submission --submission {tmp_path}/in/narrow.csv")
 
-    reports = run(f"score-submission --submission {tmp_path}/in/entry.csv --truth {tmp_path}/in/truth.csv")
+    paths = f"--submission {tmp_path}/in/entry.csv --truth {tmp_path}/in/truth.csv"
+    reports = run(f"score-submission {paths}")
     assert reports["scores"].first()[1:] == pytest.approx((1, 1, 1, 1, 2000 / 210))
     unmatched = rows_of(reports["unmatched_keys"], "product_code", "problem")
     assert unmatched == [("0102", "extra"), ("0104", "missing")]
@@ -280,7 +297,8 @@ def test_raw_inputs_become_a_submission_after_a_stop_too(run, out, small_dir):
         if (row["reporter"], row["trade_flow_name"], row["country_id"]) in scope
         and row["product_id_hs4"].isdigit()
     }
-    submitted = {tuple(row.values())[:4]: float(row["Value"]) for row in read_csv_files(out / "submission")}
+    written = read_csv_files(out / "submission")
+    submitted = {tuple(row.values())[:4]: float(row["Value"]) for row in written}
     expected = {key: float(row["y_pred"]) for key, row in forecasts.items()}
     assert submitted == pytest.approx(expected, abs=0.0051)
     assert rows_of(reports["validation"], "n_rows", "is_valid") == [(len(expected), True)]

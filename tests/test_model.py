@@ -33,7 +33,8 @@ def assert_forecasts_follow_from_base_and_delta(forecasts, tables, last_month):
     history = tables.sql(f"FROM ({baselines_sql.HISTORY}) WHERE month_id <= {last_month}").df()
     values = history.sort_values("month_id").groupby(SERIES_KEY)["trade_value"].agg(list)
     for key, row in forecasts.iterrows():
-        assert row.y_pred == pytest.approx(brute_force.final_forecast(values[key], row.base, row.delta))
+        expected = brute_force.final_forecast(values[key], row.base, row.delta)
+        assert row.y_pred == pytest.approx(expected)
         assert len(values[key]) > 6 or row.delta == 0
 
 
@@ -66,7 +67,7 @@ def test_each_reporter_with_enough_rows_gets_a_near_optimal_fit(terms, feature_r
             brute_force.assert_near_optimal(terms[reporter], rows)
 
 
-def test_forecast_applies_the_coefficients_to_the_latest_features(run, terms, feature_rows, data_dir):
+def test_forecast_applies_the_fit_to_the_latest_features(run, terms, feature_rows, data_dir):
     tables, forecasts = duckdb_views(data_dir), by_series(run.forecasts())
     expected = by_series(tables.sql(baselines_sql.BASELINE_FORECASTS).df()).assign(delta=0.0)
     for key, row in by_series(feature_rows.query("k == 0")).iterrows():
@@ -92,7 +93,7 @@ def test_importance_is_the_mean_effect_on_the_forecasts(run, terms, feature_rows
 
 def test_evaluation_covers_the_series_with_a_history_and_a_test_row(evaluated, medium_dir):
     tables = duckdb_views(medium_dir)
-    tested = by_series(tables.sql(baselines_sql.TRAIN_TEST_SPLIT).df().query("split_name == 'test'"))
+    tested = by_series(tables.sql(baselines_sql.TRAIN_TEST_SPLIT).df()).query("month_id == 202509")
     top = by_series(tables.sql(reporting_sql.TOP_PARTNERS_BY_PRODUCT).df())
     pd.testing.assert_series_equal(evaluated["y_true"], tested["trade_value"], check_names=False)
     assert list(evaluated["in_top20"]) == list(evaluated.index.isin(top.index))
@@ -107,8 +108,16 @@ def test_neither_the_test_month_nor_other_reporters_change_a_forecast(spark, med
         for name in ["trade_value", *series.exogenous_columns(panel)]
     }
     rerun = model.train_held_out(panel.withColumns(scrambled).repartition(5), [EVALUATION])
-    forecasts = by_series(rerun.forecasts())
-    assert list(forecasts.loc["QBB", "y_pred"]) == pytest.approx(list(evaluated.loc["QBB", "y_pred"]))
+    forecasts = by_series(rerun.forecasts()).loc["QBB", "y_pred"]
+    assert list(forecasts) == pytest.approx(list(evaluated.loc["QBB", "y_pred"]))
+
+
+def test_smape_is_that_of_the_evaluated_rows(spark, medium_dir, evaluated):
+    for score in modelling.forecast_smape(spark, medium_dir).collect():
+        rows = evaluated.loc[score.reporter]
+        rows = rows if score.scope == "all" else rows[rows["in_top20"]]
+        assert score.n_series == len(rows)
+        assert score.smape == pytest.approx(brute_force.smape(rows["y_pred"], rows["y_true"]))
 
 
 def test_backtest_of_the_last_month_scores_the_evaluation(spark, medium_dir, evaluated):
@@ -118,12 +127,13 @@ def test_backtest_of_the_last_month_scores_the_evaluation(spark, medium_dir, eva
         rows = evaluated.loc[score.reporter].dropna(subset="y_true")
         rows = rows if score.scope == "all" else rows[rows["in_top20"]]
         assert score.n_series == len(rows)
-        assert score.smape_baseline == pytest.approx(brute_force.smape(rows["base"], rows["y_true"]))
-        assert score.smape_model == pytest.approx(brute_force.smape(rows["y_pred"], rows["y_true"]))
+        expected = [brute_force.smape(rows[name], rows["y_true"]) for name in ("base", "y_pred")]
+        assert [score.smape_baseline, score.smape_model] == pytest.approx(expected)
 
 
 def test_blend_weights_run_from_the_baseline_to_the_correction(spark, medium_dir, evaluated):
-    for reporter, scores in modelling.tune_blend_weight(spark, medium_dir).toPandas().groupby("reporter"):
+    tuned = modelling.tune_blend_weight(spark, medium_dir).toPandas()
+    for reporter, scores in tuned.groupby("reporter"):
         rows, scores = evaluated.loc[reporter], scores.set_index("weight_pct")
         for weight, column in ((0, "base"), (60, "y_pred")):
             expected = brute_force.smape(rows[column], rows["y_true"])
@@ -169,7 +179,9 @@ def test_lags_come_from_before_each_target_unless_asked_otherwise(spark, causal,
 def test_the_correction_learns_a_bias_of_the_baseline(spark):
     random = np.random.default_rng(5)
     growth = 1.15 ** np.arange(11)
-    values = {str(n): random.uniform(1e3, 1e4) * growth * random.normal(1, 0.01, 11) for n in range(60)}
+    values = {
+        str(n): random.uniform(1e3, 1e4) * growth * random.normal(1, 0.01, 11) for n in range(60)
+    }
     window = ForecastWindow(202101, 202110, 202111)
     rows = model.train_held_out(panel_of(spark, values), [window]).forecasts().toPandas()
     errors = [brute_force.smape(rows[column], rows["y_true"]) for column in ("y_pred", "base")]
@@ -190,6 +202,7 @@ def test_raw_feeds_give_the_forecasts_of_their_panel_within_scope(spark, small_d
         WHERE country_id SIMILAR TO '[A-Z]{{3}}' AND product_id_hs4 SIMILAR TO '[0-9]{{4}}'
     """)
     series_names = {new: old for old, new in SUBMISSION_NAMES.items()} | {"trade_value": "y_pred"}
-    forecasts = by_series(submitting.raw_to_submission(spark, small_dir).withColumnsRenamed(series_names))
+    submitted = submitting.raw_to_submission(spark, small_dir)
+    forecasts = by_series(submitted.withColumnsRenamed(series_names))
     pd.testing.assert_series_equal(forecasts["base"], by_series(expected.df())["base"])
     assert_forecasts_follow_from_base_and_delta(forecasts, tables, FORECAST.last_month)

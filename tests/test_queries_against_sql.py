@@ -24,6 +24,7 @@ from tradepanel.queries import (
 
 QUERIES_AND_SQL = [
     (preparation.prepare_trade, preparation_sql.PREPARED_TRADE),
+    (preparation.export_prepared_trade, preparation_sql.EXPORTED_TABLES),
     (preparation.merge_monthly_extracts, preparation_sql.MONTHLY_EXTRACT_ROWS),
     (preparation.repair_combined_extract, preparation_sql.COMBINED_EXTRACT_ROWS),
     (preparation.audit_extract_files, preparation_sql.FILE_AUDIT),

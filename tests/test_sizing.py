@@ -28,7 +28,7 @@ def test_distinct_counts_are_close(spark, data_dir):
 
 def test_quantiles_are_values_near_their_rank(spark, data_dir):
     exact = duckdb_views(data_dir).sql("""
-        SELECT reporter, trade_flow_name, left(product_id, 2), list(trade_value ORDER BY trade_value)
+        SELECT reporter, trade_flow_name, product_id[:2], list(trade_value ORDER BY trade_value)
         FROM customs_lines WHERE (trade_flow_name || product_id || trade_value) IS NOT NULL
         GROUP BY ALL
     """)

@@ -32,7 +32,12 @@ JOBS = [
         streams_sql.ENRICHED_LINES,
     ),
     (watching.watch_deliveries, "customs_lines", lambda data: {}, streams_sql.DAILY_DELIVERIES),
-    (watching.watch_extract_rows, "extract_rows", lambda data: {}, streams_sql.DISTINCT_EXTRACT_ROWS),
+    (
+        watching.watch_extract_rows,
+        "extract_rows",
+        lambda data: {},
+        streams_sql.DISTINCT_EXTRACT_ROWS,
+    ),
     (
         watching.watch_prices,
         "commodity_obs",
@@ -80,7 +85,8 @@ def test_restarts_and_a_replayed_batch_change_nothing(
     result = next(iter(reports.values()))
     assert_same_table(result.toArrow(), duckdb_views(awkward_dir).sql(sql).to_arrow_table())
     if "quarantine" in reports:
-        assert reports["quarantine"].where("reason LIKE 'no %'").count() == len(rows) - result.count()
+        set_aside = reports["quarantine"].where("reason LIKE 'no %'")
+        assert set_aside.count() == len(rows) - result.count()
 
 
 def test_dropped_files_are_loaded_once_and_bad_ones_recorded(spark, awkward_dir, tmp_path):

@@ -18,9 +18,9 @@ def version(month, code, value, day):
     return ("QBA", "C", "M", None, None, month, *labels, 1.0, value, datetime(2025, 1, day))
 
 
-FIRST = [version(202101, "101", 1.0, 1), version(202101, "102", 2.0, 1), version(202201, "101", 3.0, 1)]
-SECOND = [version(202101, "0101", None, 2), version(202102, "0101", 4.0, 2)]
-MERGED = [(202101, "0101", None), (202102, "0101", 4.0), (202201, "0101", 3.0), (202101, "0102", 2.0)]
+FIRST = [version(202101, "101", 1, 1), version(202101, "102", 2, 1), version(202201, "101", 3, 1)]
+SECOND = [version(202101, "0101", None, 2), version(202102, "0101", 4, 2)]
+MERGED = [(202101, "0101", None), (202102, "0101", 4), (202201, "0101", 3), (202101, "0102", 2)]
 
 
 def merge(spark, folder, *deliveries):
@@ -68,7 +68,7 @@ def test_a_late_line_admits_its_partners_earlier_rows_and_touches_only_its_month
     lines, table = tmp_path / "lines", tmp_path / "table"
 
     def refresh(since):
-        reports = upkeep.refresh_prepared_trade(spark, str(lines), str(table), since, min_products=1)
+        reports = upkeep.refresh_prepared_trade(spark, str(lines), str(table), since, None, 1)
         return rows_of(reports["changes"], "month_id", "product_id_hs4", "change_type")
 
     write_parquet(lines / "early.parquet", rows[:3], schemas.CUSTOMS_LINES)

@@ -89,7 +89,9 @@ def _parameters(target: Callable, prefix: str) -> Iterator[tuple[inspect.Paramet
             yield parameter, f"{prefix}{parameter.name}_" if is_nested else prefix
 
 
-def _add_options(parser: argparse.ArgumentParser, target: Callable, preset: Any, prefix: str) -> None:
+def _add_options(
+    parser: argparse.ArgumentParser, target: Callable, preset: Any, prefix: str
+) -> None:
     for parameter, inner_prefix in _parameters(target, prefix):
         default = parameter.default if preset is _REQUIRED else getattr(preset, parameter.name)
         if dataclasses.is_dataclass(parameter.annotation):

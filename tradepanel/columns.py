@@ -1,10 +1,13 @@
-"""The keys that the tables share, and checks on column names."""
+"""The keys that the tables share, and small helpers on columns and schemas."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 ColumnOrName = Column | str
 
@@ -57,11 +60,27 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(quoted(value)) if isinstance(value, str) else value
 
 
+def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A few rows as a DataFrame whose size Spark knows and that needs no Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that one lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def hash_first(key: Sequence[str]) -> list[ColumnOrName]:
+    """Grouping columns led by their hash, `key_hash`, for an aggregate that Spark runs by sorting.
+
+    The groups stay the same. But a sort is fast only where the first column tells rows apart,
+    and every key here starts with the reporter, which tells almost none apart.
+    """
+    return [F.xxhash64(*key).alias("key_hash"), *key]
+
+
 def all_present(names: Iterable[str]) -> Column:
     """True where none of the columns is null; unlike `dropna`, it reaches the Parquet scan."""
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))

@@ -15,7 +15,7 @@ def bind(name: str, value: str, body: str) -> str:
     Spark evaluates an expression inside a lambda again for every element; a bound name is
     computed once per row.
     """
-    return f"transform(array({value}), {name} -> {body})[0]"
+    return f"transform(array_repeat({value}, 1), {name} -> {body})[0]"
 
 
 def doubles(names: Iterable[str]) -> str:
@@ -53,15 +53,19 @@ def mean(items: str) -> str:
     return bind("present", known(items), f"try_divide({add_up('present')}, size(present))")
 
 
+def middle(name: str) -> str:
+    """The median of a named array that is sorted and has no nulls; null if it is empty."""
+    lower, upper = f"shiftright(size({name}) - 1, 1)", f"shiftright(size({name}), 1)"
+    return f"((get({name}, {lower}) + get({name}, {upper})) * 0.5D)"
+
+
 def median(items: str) -> str:
     """The exact median of an array without nulls; null if it is empty."""
-    lower = "get(ordered, shiftright(size(ordered) - 1, 1))"
-    upper = "get(ordered, shiftright(size(ordered), 1))"
-    return bind("ordered", f"sort_array({items})", f"({lower} + {upper}) / 2")
+    return bind("ordered", f"sort_array({items})", middle("ordered"))
 
 
 def slope(items: str) -> str:
     """The least-squares slope against position; 0 with a null or fewer than two elements."""
-    weighted = "transform(points, (point, at) -> (at - (size(points) - 1) / 2) * (point - points[0]))"
-    position_spread = "(pow(size(points), 3) - size(points)) / 12"
+    weighted = "transform(points, (point, at) -> (2 * at + 1 - size(points)) * (point - points[0]))"
+    position_spread = "(pow(size(points), 3) - size(points)) / 6"
     return bind("points", items, f"coalesce(try_divide({add_up(weighted)}, {position_spread}), 0D)")

@@ -5,10 +5,10 @@ import codecs
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field and its closing comma. The possessive quantifiers rule out backtracking, so a field
-# of any length is matched in linear time and constant stack.
-_QUOTED = r'"((?:[^"]++|"")*+)"'
-_FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
+# One field with its closing comma, and the quoted text that starts a field. The groups repeat
+# possessively, so that a field of any length is matched without recursion.
+_FIELD = r'((?:"[^"]*")*+[^,]*),'
+_QUOTED = r'^"([^"]*(?:""[^"]*)*+)"'
 
 
 def without_byte_order_mark(raw: Column) -> Column:
@@ -52,9 +52,6 @@ def split_fields(text: Column) -> Column:
 
 
 def _field_value(written: Column) -> Column:
-    unquoted = F.replace(F.regexp_replace(written, f"^{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
-    return (
-        F.when(written.isin("", '""'), None)
-        .when(written.startswith('"'), unquoted)
-        .otherwise(written)
-    )
+    unquoted = F.replace(F.regexp_replace(written, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
+    quoted_value = F.when(written != '""', unquoted)
+    return F.when(written.startswith('"'), quoted_value).when(written != "", written)

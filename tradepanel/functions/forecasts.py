@@ -42,10 +42,15 @@ def moving_average(width: int) -> str:
 def seasonal_factors() -> str:
     """Twelve factors: each month's median positive value over the history's, or 1 without any."""
     lowest, highest = FACTOR_RANGE
-    in_month = arrays.median(arrays.positive(in_calendar_month("month_num")))
-    factor = f"least(greatest(coalesce({in_month} / usual, 1D), {lowest}D), {highest}D)"
-    usual = arrays.median(arrays.positive("amounts"))
-    return arrays.bind("usual", usual, f"transform(sequence(1, 12), month_num -> {factor})")
+    in_month = "sort_array(filter(amounts, (amount, at) -> counts_for[at] = month_num))"
+    by_month = arrays.bind(
+        "counts_for",
+        "zip_with(amounts, months, (amount, month) -> IF(amount > 0, month % 100, 0))",
+        f"transform(sequence(1, 12), month_num -> {in_month})",
+    )
+    ratio = f"coalesce({arrays.middle('in_month')} / usual, 1D)"
+    factors = f"transform({by_month}, in_month -> least(greatest({ratio}, {lowest}D), {highest}D))"
+    return arrays.bind("usual", arrays.median(arrays.positive("amounts")), factors)
 
 
 def drift_slope() -> str:

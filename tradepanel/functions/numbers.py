@@ -18,22 +18,23 @@ def finite(number: ColumnOrName) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
+def parse_decimal(text: ColumnOrName) -> Column:
+    """The number that a text holds, else null. One that is too large is still infinite here."""
+    text = as_column(text)
+    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
+
+
 def parse_double(text: ColumnOrName) -> Column:
     """The finite number that a text holds, else null."""
-    text = as_column(text)
-    return F.when(text.rlike(_DECIMAL_TEXT), finite(text.try_cast("double")))
+    return finite(parse_decimal(text))
 
 
-def whole_number(number: Column, integer_type: str = "int") -> Column:
+def whole_number(number: ColumnOrName, integer_type: str = "int") -> Column:
     """A double as an integer, or null if it has a fraction or does not fit."""
+    number = as_column(number)
     return F.when(number % 1 == 0, number.try_cast(integer_type))
 
 
-def parse_int(text: ColumnOrName) -> Column:
-    """The whole number that a text holds, also when written like 202101.0, else null."""
-    return whole_number(parse_double(text))
-
-
 def to_double(name: str, data_type: DataType) -> Column:
     """A column of any type as a measure: what is not a finite number becomes null."""
     if isinstance(data_type, StringType):

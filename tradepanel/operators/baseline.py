@@ -122,7 +122,8 @@ def guarded_forecast(
     if corrections is not None:
         rows = rows.join(corrections.select(*SERIES_KEY, "delta"), SERIES_KEY, "left")
         delta = F.coalesce("delta", delta)
-    return with_prediction(rows.withColumns({"delta": delta, "is_long": is_long(settings)}), settings)
+    rows = rows.withColumns({"delta": delta, "is_long": is_long(settings)})
+    return with_prediction(rows, settings)
 
 
 def with_prediction(rows: DataFrame, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -136,7 +137,8 @@ def with_prediction(rows: DataFrame, settings: ForecastSettings = DEFAULT_SETTIN
     floor = F.greatest(F.col("recent_median") * settings.rare_floor, F.lit(SMALLEST_BASE))
     guarded = F.least(F.greatest(unguarded, floor), F.col("last_y") * settings.rare_growth_cap)
     corrected = F.when(~F.col("is_long"), None).when(F.col("is_rare"), guarded).otherwise(unguarded)
-    return rows.withColumn("corrected", corrected).withColumn("y_pred", blend(settings.blend_weight))
+    rows = rows.withColumn("corrected", corrected)
+    return rows.withColumn("y_pred", blend(settings.blend_weight))
 
 
 def blend(weight: float) -> Column:

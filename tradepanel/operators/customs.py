@@ -1,9 +1,9 @@
 """The customs feed: detailed lines become a named monthly table at HS4 level."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradepanel.columns import HS4_KEY, PARTNER_MONTH, all_present, require_columns
+from tradepanel.columns import HS4_KEY, PARTNER_MONTH, all_present, hash_first, require_columns
 from tradepanel.functions.codes import hs4_prefix
 from tradepanel.functions.numbers import total
 
@@ -34,8 +34,13 @@ def complete_lines(lines: DataFrame) -> DataFrame:
 
 
 def aggregate_hs4(lines: DataFrame) -> DataFrame:
-    """The value of each month, flow, partner and HS4 product. Also works on a stream."""
-    return complete_lines(lines).groupBy(*HS4_KEY).agg(total("trade_value").alias("trade_value"))
+    """The value of each month, flow, partner and HS4 product."""
+    return sum_per_key(complete_lines(lines))
+
+
+def sum_per_key(rows: DataFrame) -> DataFrame:
+    """Add up the rows, or partial sums, that share an HS4 key."""
+    return rows.groupBy(*HS4_KEY).agg(total("trade_value").alias("trade_value"))
 
 
 def prepare_totals(
@@ -83,28 +88,26 @@ def with_product_names(rows: DataFrame, names: DataFrame | None) -> DataFrame:
 def partner_months(lines: DataFrame) -> DataFrame:
     """One row per partner-month with its product counts, HS4 rows and values.
 
-    Reports on the prepared table start here: two aggregations give all they need, without
-    building that table's rows. Spark prunes the measures that a report does not use.
+    Reports on the prepared table start here: a single aggregation gives all they need, and Spark
+    prunes the measures that a report does not use. Its sets hold four-character codes, so the code
+    list bounds them, and each task forms its own before the shuffle.
     """
-    is_export = F.col("trade_flow_name") == "Exports"
-    is_import = F.col("trade_flow_name") == "Imports"
-    value = F.col("trade_value")
-    products = (
+    product, flow = F.col("product_id_hs4"), F.col("trade_flow_name")
+
+    def count_distinct(value: Column) -> Column:
+        return F.size(F.collect_set(value)).cast("bigint")
+
+    return (
         complete_lines(lines)
-        .groupBy(*PARTNER_MONTH, "product_id_hs4")
+        .groupBy(*hash_first(PARTNER_MONTH))
         .agg(
-            F.bool_or(is_export).alias("is_exported"),
-            F.bool_or(is_import).alias("is_imported"),
-            F.count_distinct("trade_flow_name").alias("n_rows"),
-            F.sum(value).alias("total_value"),
-            F.sum(F.when(is_export, value)).alias("export_value"),
-            F.sum(F.when(is_import, value)).alias("import_value"),
+            count_distinct(product).alias("nb_product"),
+            count_distinct(F.when(flow == "Exports", product)).alias("nb_export"),
+            count_distinct(F.when(flow == "Imports", product)).alias("nb_import"),
+            count_distinct(F.struct(product, flow)).alias("n_rows"),
+            total("trade_value").alias("total_value"),
+            total(F.when(flow == "Exports", F.col("trade_value"))).alias("export_value"),
+            total(F.when(flow == "Imports", F.col("trade_value"))).alias("import_value"),
         )
-    )
-    return products.groupBy(*PARTNER_MONTH).agg(
-        F.count("*").alias("nb_product"),
-        F.count_if("is_exported").alias("nb_export"),
-        F.count_if("is_imported").alias("nb_import"),
-        F.sum("n_rows").alias("n_rows"),
-        *[total(name).alias(name) for name in ("total_value", "export_value", "import_value")],
+        .drop("key_hash")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType
 
-from tradepanel.columns import SERIES_KEY, all_present, quoted, require_columns
+from tradepanel.columns import SERIES_KEY, all_present, hash_first, quoted, require_columns
 from tradepanel.functions import arrays
 from tradepanel.functions.codes import series_id
 from tradepanel.functions.months import calendar_features
@@ -71,7 +71,9 @@ def coerce_panel(panel: DataFrame, settings: ForecastSettings = DEFAULT_SETTINGS
     )
 
 
-def exogenous_columns(panel: DataFrame, names: PanelColumns = DEFAULT_SETTINGS.columns) -> list[str]:
+def exogenous_columns(
+    panel: DataFrame, names: PanelColumns = DEFAULT_SETTINGS.columns
+) -> list[str]:
     """The panel's columns other than the core ones, in table order."""
     return [name for name in panel.columns if name not in astuple(names)]
 
@@ -96,13 +98,13 @@ def collect_histories(rows: DataFrame, exogenous: Sequence[str] | None = None) -
         fields = {"month_id": "months", "trade_value": "amounts"}
     else:
         first = f"min(struct(row_no, trade_value, {arrays.doubles(exogenous)} AS exog)) AS first"
-        monthly = rows.groupBy(*SERIES_MONTH).agg(F.expr(first)).select(*SERIES_MONTH, "first.*")
+        monthly = rows.groupBy(*hash_first(SERIES_MONTH)).agg(F.expr(first)).select("*", "first.*")
         fields = {"month_id": "months", "trade_value": "amounts", "exog": "exog"}
     # The months of a series lie in different partitions, so there is nothing to combine before
     # the shuffle; partitioning first spares Spark the attempt.
     return (
         monthly.repartition(*SERIES_KEY)
-        .groupBy(*SERIES_KEY)
+        .groupBy(*hash_first(SERIES_KEY))
         .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("history"))
         .selectExpr(*SERIES_KEY, *[f"history.{field} AS {name}" for field, name in fields.items()])
     )

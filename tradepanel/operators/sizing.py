@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradepanel.columns import all_present
+from tradepanel.columns import all_present, hash_first
 from tradepanel.functions.codes import chapter, hs4_prefix
 from tradepanel.functions.months import year_of
 
@@ -53,13 +53,15 @@ def value_quantiles(lines: DataFrame, rank_error: float = 0.001) -> DataFrame:
     estimates = F.percentile_approx("trade_value", list(QUANTILES.values()), int(1 / rank_error))
     return (
         lines.where(all_present(["trade_flow_name", "product_id", "trade_value"]))
-        .groupBy("reporter", "trade_flow_name", chapter("product_id").alias("chapter"))
+        .withColumn("chapter", chapter("product_id"))
+        .groupBy(*hash_first(["reporter", "trade_flow_name", "chapter"]))
         .agg(
             F.count("*").alias("n_lines"),
             F.min("trade_value").alias("min_value"),
             *[estimates[index].alias(name) for index, name in enumerate(QUANTILES)],
             F.max("trade_value").alias("max_value"),
         )
+        .drop("key_hash")
     )
 
 

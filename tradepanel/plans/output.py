@@ -28,8 +28,10 @@ class JobOutput:
 
     def path(self, name: str) -> str:
         """The folder of one result."""
-        path = f"{self._folder}/{name}"
-        files.require_outside(self.spark, path, *self._inputs)
+        spark, path = self.spark, f"{self._folder}/{name}"
+        for source in filter(None, self._inputs):
+            if files.is_within(spark, path, source) or files.is_within(spark, source, path):
+                raise ValueError(f"The output {path} must be kept apart from the input {source}")
         return path
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ class JobOutput:
         """Write trade rows as CSV tables, report what reading them back finds, and return that."""
         sinks.write_tables(trade, self.path(name), table)
         written = sinks.read_back(self.spark, self.path(name), trade.schema)
-        products = F.col("nb_product") if "nb_product" in trade.columns else F.lit(None).cast("long")
+        products = F.expr("nb_product" if "nb_product" in trade.columns else "bigint(NULL)")
         summary = written.groupBy("table").agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("country_id").alias("n_partners"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradepanel.operators import customs, extract_files, extracts, rankings
 from tradepanel.operators.customs import MIN_PRODUCTS
-from tradepanel.operators.extract_files import BULK_QUANTITY, EXTRACT_YEARS
+from tradepanel.operators.extract_files import BULK_QUANTITY, COMBINED, EXTRACT_YEARS, MONTHLY
 from tradepanel.operators.rankings import JUDGED_PARTNERS
 from tradepanel.plans.output import JobOutput, Reports
 from tradepanel.sources import inputs, sinks
@@ -74,8 +74,8 @@ def merge_monthly_extracts(
     is expected, or has any file, has none; their tables from earlier runs stay as they are.
     """
     out = JobOutput(spark, output, drop_folder)
-    lines = extract_files.monthly_lines(read_lines(spark, drop_folder, "*_HS4.csv"))
-    files = extract_files.describe_files(lines, years)
+    lines = read_lines(spark, drop_folder, "*_HS4.csv")
+    files = extract_files.describe_files(lines, [MONTHLY], years)
     out.warn("skipped_monthly_files", extract_files.skipped_files(files))
     out.warn("tables_without_files", extract_files.absent_tables(files, years, expected_reporters))
     rows = extract_files.loadable_rows(extract_files.parse_lines(lines, files))
@@ -88,8 +88,8 @@ def repair_combined_extracts(
 ) -> Reports:
     """Realign combined extracts, keep their bulk quantities and split them by year and flow."""
     out = JobOutput(spark, output, drop_folder)
-    lines = extract_files.combined_lines(read_lines(spark, drop_folder, "*_combined*.csv"))
-    files = extract_files.describe_files(lines)
+    lines = read_lines(spark, drop_folder, "*_combined*.csv")
+    files = extract_files.describe_files(lines, [COMBINED])
     out.warn("skipped_combined_files", extract_files.skipped_files(files))
     parsed = extract_files.parse_lines(lines, files)
     counts = parsed.groupBy("file_name").agg(

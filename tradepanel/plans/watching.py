@@ -13,6 +13,7 @@ from tradepanel.operators.extract_files import EXTRACT_YEARS
 from tradepanel.plans.enrichment import MacroSources, macro_figures
 from tradepanel.plans.output import Reports
 from tradepanel.sources import inputs, schemas
+from tradepanel.sources.commodities import read_catalog
 from tradepanel.sources.tables import stream_files
 from tradepanel.streaming import customs, extracts, forecasts, prices
 
@@ -78,12 +79,17 @@ def watch_extract_rows(
 
 
 def watch_prices(
-    spark: SparkSession, arrivals: str, catalog: str, folder: str, interval: str | None = None
+    spark: SparkSession,
+    arrivals: str,
+    folder: str,
+    catalog: str | None = None,
+    interval: str | None = None,
 ) -> Reports:
     """Keep the catalogued commodities' month-end prices current."""
     observations = stream_files(spark, arrivals, schemas.COMMODITY_OBS)
-    series = inputs.COMMODITY_CATALOG.read(spark, catalog)
-    return {"prices": prices.start_month_end_prices(observations, series, folder, interval).finish()}
+    series = read_catalog(spark, catalog)
+    job = prices.start_month_end_prices(observations, series, folder, interval)
+    return {"prices": job.finish()}
 
 
 def watch_panel(
@@ -100,4 +106,5 @@ def watch_actuals(
     """Keep the submissions' scores current as figures and corrections are published."""
     published = stream_files(spark, arrivals, schemas.PUBLISHED_ACTUALS)
     entries = inputs.SUBMISSION.read(spark, submissions)
-    return {"scores": forecasts.start_submission_scores(published, entries, folder, interval).finish()}
+    job = forecasts.start_submission_scores(published, entries, folder, interval)
+    return {"scores": job.finish()}

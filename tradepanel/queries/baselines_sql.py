@@ -23,12 +23,13 @@ def error(forecast: str, actual: str) -> str:
 def past_before(target: int) -> str:
     """The history rows before one target month."""
     return f"""
-    SELECT {KEY}, {target} AS target, month_id, trade_value FROM ({HISTORY}) WHERE month_id < {target}
+    SELECT {KEY}, {target} AS target, month_id, trade_value
+    FROM ({HISTORY}) WHERE month_id < {target}
     """
 
 
 def candidates_of(past: str) -> str:
-    """The seven forecasts of each series and target, with the drift's slope and the season factor."""
+    """The seven forecasts of each series and target, with the drift slope and season factor."""
     case = f"{KEY}, target"
     return f"""
     WITH past AS MATERIALIZED (
@@ -39,7 +40,8 @@ def candidates_of(past: str) -> str:
     ), seasoned AS MATERIALIZED (
         SELECT *,
                least(5, greatest(0.2, coalesce(
-                   median(trade_value) FILTER (trade_value > 0) OVER same_month / usual, 1))) AS factor,
+                   median(trade_value) FILTER (trade_value > 0) OVER same_month / usual, 1
+               ))) AS factor,
                coalesce(trade_value, 0) / factor AS level,
                row_number() OVER (same_month ORDER BY age) AS month_age,
                count(trade_value) OVER (same_month ORDER BY age) AS known_age
@@ -48,7 +50,8 @@ def candidates_of(past: str) -> str:
         SELECT {case}, CASE WHEN count(*) > 1 AND min(level) > -2
                             THEN regr_slope(try(ln(level + 2)), step) END AS growth
         FROM (
-            SELECT *, row_number() OVER (PARTITION BY {case} ORDER BY month_id) AS step FROM seasoned
+            SELECT *, row_number() OVER (PARTITION BY {case} ORDER BY month_id) AS step
+            FROM seasoned
             WHERE level <> 0
               AND age <= CASE WHEN n_rows >= 24 THEN 24 WHEN n_rows >= 12 THEN 12 ELSE 6 END
         ) GROUP BY {case}
@@ -177,7 +180,8 @@ SERIES_RARITY = f"""
            coalesce(median(trade_value) FILTER (trade_value > 0 AND age <= 5), 0) AS recent_median,
            coalesce(avg(trade_value) FILTER (trade_value > 0 AND age <= 5), 0) AS recent_mean
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY {KEY}, trade_value > 0 ORDER BY month_id DESC) AS age
+        SELECT *,
+               row_number() OVER (PARTITION BY {KEY}, trade_value > 0 ORDER BY month_id DESC) AS age
         FROM ({HISTORY})
     ) GROUP BY {KEY}
 """
@@ -187,7 +191,8 @@ GUARDED_FORECASTS = f"""
            CASE WHEN n_rows <= 6 THEN NULL
                 WHEN is_rare THEN least(greatest(base + 1, 1e-8, 0.2 * recent_median), 3 * last_y)
                 ELSE base + 1 END AS corrected,
-           CASE WHEN n_rows <= 6 THEN base ELSE greatest(0, 0.6 * corrected + 0.4 * base) END AS y_pred
+           CASE WHEN n_rows <= 6 THEN base
+                ELSE greatest(0, 0.6 * corrected + 0.4 * base) END AS y_pred
     FROM ({baseline_of(past_before(202510))}) JOIN ({SERIES_RARITY}) USING ({KEY}, n_rows)
 """
 
@@ -210,7 +215,8 @@ RECURSIVE_FORECASTS = f"""
 
 BASELINE_SMAPE = f"""
     WITH scoped AS (
-        SELECT reporter, unnest(['all', 'top20']) AS scope, partner_rank, {error("base", "y")} AS error
+        SELECT reporter, unnest(['all', 'top20']) AS scope, partner_rank,
+               {error("base", "y")} AS error
         FROM ({_TESTED_BASELINES}) LEFT JOIN ({TOP_PARTNERS_BY_PRODUCT}) USING ({KEY})
     )
     SELECT reporter, scope, count(*) FILTER (counts) AS n_series,

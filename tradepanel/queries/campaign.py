@@ -4,6 +4,7 @@ from datetime import date
 
 from tradepanel.functions.months import shift_month
 from tradepanel.settings import ForecastWindow
+from tradepanel.sources.commodities import BENCHMARK_SERIES
 
 FIRST_MONTH = 202101
 FORECAST_MONTH = 202510
@@ -29,26 +30,7 @@ FIRST_BUILD = date(2025, 3, 1)
 
 # The columns of the enriched table. They are fixed, so that its schema is the same every run.
 CURRENCIES = [f"O{consonant}{vowel}" for consonant in "BCDFGH" for vowel in "AEIOU"]
-COMMODITIES = [
-    "px_crude_a",
-    "px_crude_b",
-    "px_gas",
-    "px_copper",
-    "px_aluminium",
-    "px_nickel",
-    "px_zinc",
-    "px_tin",
-    "px_lead",
-    "px_iron",
-    "px_wheat",
-    "px_maize",
-    "px_soy",
-    "px_rice",
-    "px_coffee",
-    "px_cocoa",
-    "px_sugar",
-    "px_cotton",
-]
+COMMODITIES = [column_key for _, _, column_key, _ in BENCHMARK_SERIES]
 
 
 def backtest_windows(count: int) -> list[ForecastWindow]:

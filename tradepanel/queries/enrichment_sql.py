@@ -72,7 +72,9 @@ def _wide_rates(days: str) -> str:
         f"max(rate) FILTER (currency = '{currency}') AS {column}"
         for currency, column in zip(CURRENCIES, _RATE_COLUMNS)
     ]
-    return f"SELECT month_id_join AS month_id, {', '.join(columns)} FROM ({_rates(days)}) GROUP BY 1"
+    return f"""
+    SELECT month_id_join AS month_id, {", ".join(columns)} FROM ({_rates(days)}) GROUP BY 1
+    """
 
 
 def _wide_prices(days: str) -> str:
@@ -186,7 +188,8 @@ MODELLING_PANEL = f"""
         SELECT reporter, product_id_hs4, country_id,
                {singular("trade_flow_name")} AS trade_flow_name, month_id, trade_value,
                {", ".join([*_INDICATOR_COLUMNS, "reer", *COMMODITIES])}
-        FROM trade JOIN largest USING (reporter, month_id, trade_flow_name, country_name, country_id)
+        FROM trade
+        JOIN largest USING (reporter, month_id, trade_flow_name, country_name, country_id)
         LEFT JOIN ({_wide_prices(_ALL_DAYS)}) USING (month_id)
     )
     SELECT * FROM observed

@@ -1,4 +1,4 @@
-"""The residual model, from feature selection to scores. `plans.forecasting` runs it on files."""
+"""The residual model, from feature selection to scores."""
 
 from collections.abc import Sequence
 
@@ -74,7 +74,10 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_residual_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coefficients of each reporter's Huber regression on the baseline's log residuals."""
+    """The coefficients of each reporter's Huber regression on the baseline's log residuals.
+
+    The job with file inputs, outputs and reports is `plans.forecasting.fit_model`.
+    """
     return model.train(read_panel(spark, data_dir), FORECAST).model.coefficients
 
 
@@ -84,13 +87,19 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full forecast of every series: baseline, fitted correction, guardrails and blend."""
+    """The full forecast of every series: baseline, fitted correction, guardrails and blend.
+
+    The job with file inputs, outputs and reports is `plans.forecasting.forecast`.
+    """
     forecasts = model.train(read_panel(spark, data_dir), FORECAST).forecasts()
     return forecasts.select(*SERIES_KEY, "month_id", *FORECAST_COLUMNS)
 
 
 def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast of a model that was fitted a month earlier, stored and loaded again."""
+    """The forecast of a model that was fitted a month earlier, stored and loaded again.
+
+    The job with file inputs, outputs and reports is `plans.forecasting.apply_model`.
+    """
     panel, folder = read_panel(spark, data_dir), new_work_folder(spark, "model")
     save_model(model.train(panel, EVALUATION).model, folder)
     forecasts = load_model(spark, folder).forecast(panel, FORECAST)
@@ -98,12 +107,21 @@ def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full forecast of the test month, beside the actual values and the top-20 flag."""
+    """The full forecast of the test month, beside the actual values and the top-20 flag.
+
+    The job with file inputs, outputs and reports is `plans.forecasting.evaluate`.
+    """
     return _held_out_forecasts(spark, data_dir, [EVALUATION]).select(
         *SERIES_KEY, "month_id", "y_true", *FORECAST_COLUMNS, "in_top20"
     )
 
 
+def forecast_smape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That forecast's sMAPE per reporter, over all series and over the top 20 partners."""
+    forecasts = _held_out_forecasts(spark, data_dir, [EVALUATION])
+    return evaluation.smape_by_scope(forecasts, ["reporter"], {"smape": "y_pred"}).drop("n_actuals")
+
+
 def rolling_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sMAPE of the baseline and of the full model, refitted for each of the last 3 months."""
     forecasts = _held_out_forecasts(spark, data_dir, campaign.backtest_windows(3))

@@ -39,7 +39,8 @@ _RANK_CORRELATIONS = f"""
                rank() OVER (pool ORDER BY y) + count(*) OVER (pool ORDER BY y) AS y_rank
         FROM pairs WINDOW pool AS (PARTITION BY reporter, column_no, lag_rows)
     )
-    SELECT reporter, column_name, column_no, lag_rows, count(*) AS n_pairs, corr(x_rank, y_rank) AS rho
+    SELECT reporter, column_name, column_no, lag_rows, count(*) AS n_pairs,
+           corr(x_rank, y_rank) AS rho
     FROM ranked GROUP BY 1, 2, 3, 4 HAVING count(*) >= 10 AND min(x) < max(x) AND min(y) < max(y)
 """
 
@@ -97,7 +98,8 @@ BACKTEST_ORIGINS = f"""
 def _exogenous_features(targets: str) -> str:
     return f"""
     SELECT {KEY}, target, pair_rank, 'exog_lag_' || column_name || '_L' || lag_rows AS feature_name,
-           coalesce(list(x ORDER BY month_id DESC)[lag_rows], arg_max(x, month_id), 0) AS feature_value
+           coalesce(list(x ORDER BY month_id DESC)[lag_rows], arg_max(x, month_id), 0)
+               AS feature_value
     FROM ({_LONG_HISTORY}) JOIN ({TOP_EXOGENOUS_PAIRS}) USING (reporter, column_name)
     JOIN ({targets}) USING ({KEY})
     WHERE month_id < target GROUP BY {KEY}, target, pair_rank, column_name, lag_rows

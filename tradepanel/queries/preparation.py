@@ -1,43 +1,70 @@
-"""From the raw feeds to prepared trade tables. `plans.preparation` runs these on files."""
+"""From the raw feeds to prepared trade tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradepanel.operators import customs, extract_files, extracts, feeds
-from tradepanel.operators.extract_files import ROW_COLUMNS
+from tradepanel.operators.extract_files import COMBINED, MONTHLY, ROW_COLUMNS
 from tradepanel.plans import upkeep
+from tradepanel.plans.preparation import prepare_customs
 from tradepanel.queries import campaign
-from tradepanel.sources.tables import read_table, read_tables
+from tradepanel.sources.tables import read_table, read_tables, table_path
 from tradepanel.workspace import new_work_folder
 
 
 def prepare_trade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The named monthly HS4 table of the partners that trade more than 200 products."""
+    """The named monthly HS4 table of the partners that trade more than 200 products.
+
+    The job with file inputs, outputs and reports is `plans.preparation.prepare_customs`.
+    """
     return customs.prepare_trade(*read_tables(spark, data_dir, "customs_lines", "hs4_names"))
 
 
+def export_prepared_trade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write that table as CSV per reporter and year, and describe the files as they read back."""
+    reports = prepare_customs(
+        spark,
+        table_path(data_dir, "customs_lines"),
+        new_work_folder(spark, "export"),
+        table_path(data_dir, "hs4_names"),
+    )
+    return reports["prepared_tables"].withColumnRenamed("table", "table_name")
+
+
 def merge_monthly_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of all sound monthly CSV extracts, whatever their encodings and column orders."""
-    lines = extract_files.monthly_lines(read_table(spark, data_dir, "extract_lines"))
-    return extract_files.load_extracts(lines).select(
+    """The rows of all sound monthly CSV extracts, whatever their encodings and column orders.
+
+    The job with file inputs, outputs and reports is `plans.preparation.merge_monthly_extracts`.
+    """
+    lines = read_table(spark, data_dir, "extract_lines")
+    return extract_files.load_extracts(lines, [MONTHLY]).select(
         "file_name", "line_no", "reporter", "file_year", "flow", *ROW_COLUMNS
     )
 
 
 def repair_combined_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bulk-quantity rows of the combined extracts, with their shifted headers realigned."""
-    lines = extract_files.combined_lines(read_table(spark, data_dir, "extract_lines"))
-    return extract_files.load_extracts(lines).select(
+    """The bulk-quantity rows of the combined extracts, with their shifted headers realigned.
+
+    The job with file inputs, outputs and reports is `plans.preparation.repair_combined_extracts`.
+    """
+    lines = read_table(spark, data_dir, "extract_lines")
+    return extract_files.load_extracts(lines, [COMBINED]).select(
         "file_name", "line_no", "reporter", "ref_year", "flow", *ROW_COLUMNS
     )
 
 
 def audit_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dropped file's encoding, header and ragged lines, and whether it would be loaded."""
+    """Every dropped file's encoding, header and ragged lines, and whether it would be loaded.
+
+    The job with file inputs, outputs and reports is `plans.preparation.audit_drop_folder`.
+    """
     return extract_files.audit_files(read_table(spark, data_dir, "extract_lines"))
 
 
 def normalize_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract rows in the standard schema, of partners with more than 200 products in the flow."""
+    """Extract rows in the standard schema, of partners with more than 200 products in the flow.
+
+    The job with file inputs, outputs and reports is `plans.preparation.normalize_extracts`.
+    """
     return extracts.normalize_extracts(read_table(spark, data_dir, "extract_rows"))
 
 
@@ -47,7 +74,10 @@ def harmonize_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_extract_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored extract table after the campaign's deliveries have been merged into it in turn."""
+    """The stored extract table after the campaign's deliveries have been merged into it in turn.
+
+    The job with file inputs, outputs and reports is `plans.upkeep.merge_extract_delivery`.
+    """
     store = upkeep.extract_store(spark, new_work_folder(spark, "extracts"))
     rows = read_table(spark, data_dir, "extract_rows")
     for delivery in upkeep.deliveries(rows, campaign.DELIVERY_CUTOFFS):
@@ -56,7 +86,10 @@ def upsert_extract_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_late_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What changes in the stored HS4 table when the lines since its first build are taken in."""
+    """What changes in the stored HS4 table when the lines since its first build are taken in.
+
+    The job with file inputs, outputs and reports is `plans.upkeep.refresh_prepared_trade`.
+    """
     lines, names = read_tables(spark, data_dir, "customs_lines", "hs4_names")
     store = upkeep.trade_store(spark, new_work_folder(spark, "trade"))
     on_time = lines.where(upkeep.landed_before(campaign.FIRST_BUILD))

@@ -66,6 +66,14 @@ IS_KEYED_EXTRACT = """(
 
 PREPARED_TRADE = prepared_from("customs_lines")
 
+EXPORTED_TABLES = f"""
+    SELECT regexp_replace(reporter, '[^A-Za-z0-9-]', '_', 'g') || '_' || month_id // 100
+               AS table_name,
+           count(*) AS n_rows, count(DISTINCT nullif(country_id, '')) AS n_partners,
+           min(nb_product) AS min_nb_product, max(nb_product) AS max_nb_product
+    FROM ({PREPARED_TRADE}) GROUP BY ALL
+"""
+
 _IS_MONTHLY = r"regexp_full_match(file_name, '[A-Z]{3}_[MX]_(2021|2022|2025).*_HS4\.csv')"
 _IS_COMBINED = r"regexp_full_match(file_name, '[A-Z]{3}_combined.*\.csv')"
 
@@ -129,8 +137,8 @@ FILE_AUDIT = f"""
            CASE WHEN readable THEN count(*) FILTER (len(fields) <> len(header)) END AS ragged_lines,
            CASE WHEN NOT ({_IS_MONTHLY} OR {_IS_COMBINED}) THEN 'ignored'
                 WHEN readable AND {_IS_MONTHLY} AND list_contains(header, 'qty') THEN 'admitted'
-                WHEN readable AND {_IS_COMBINED} AND list_has_all(header[2:], ['refYear', 'flowDesc'])
-                    THEN 'admitted'
+                WHEN readable AND {_IS_COMBINED}
+                     AND list_has_all(header[2:], ['refYear', 'flowDesc']) THEN 'admitted'
                 ELSE 'skipped' END AS status
     FROM files LEFT JOIN data USING (file_name)
     GROUP BY file_name, is_utf8, readable, header

@@ -10,7 +10,8 @@ from tradepanel.sources.tables import read_table, read_tables
 
 def stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows and partners of each feed and reporter survive preparation."""
-    return feed_quality.stage_profile(*read_tables(spark, data_dir, "customs_lines", "extract_rows"))
+    lines, extract_rows = read_tables(spark, data_dir, "customs_lines", "extract_rows")
+    return feed_quality.stage_profile(lines, extract_rows)
 
 
 def feed_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

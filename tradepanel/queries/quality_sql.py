@@ -43,7 +43,8 @@ STAGE_PROFILE = f"""
 FEED_INVENTORY = """
     SELECT feed, reporter, field_name, field_value, count(*) AS n_rows FROM (
         SELECT 'customs' AS feed, reporter, unnest(['month', 'flow', 'year']) AS field_name,
-               unnest([month_id::VARCHAR, trade_flow_name, left(month_id::VARCHAR, 4)]) AS field_value
+               unnest([month_id::VARCHAR, trade_flow_name, left(month_id::VARCHAR, 4)])
+                   AS field_value
         FROM customs_lines
         UNION ALL
         SELECT 'extract', reporter, unnest(['month', 'flow', 'year']),
@@ -106,8 +107,9 @@ RATE_ISSUES = f"""
     )
     SELECT currency, month_id, month_end,
            CASE WHEN rate IS NULL THEN 'missing' WHEN rate <= 0 THEN 'not_positive'
-                WHEN previous_rate > 0 AND (rate > 1.25 * previous_rate OR rate < 0.8 * previous_rate)
-                    THEN 'jump' END AS issue,
+                WHEN previous_rate > 0
+                     AND (rate > 1.25 * previous_rate OR rate < 0.8 * previous_rate) THEN 'jump'
+           END AS issue,
            rate, previous_rate
     FROM steps WHERE issue IS NOT NULL
 """

@@ -25,7 +25,10 @@ def top_partners_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_partners_overall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reporter's 20 largest partners over all prepared years."""
+    """Each reporter's 20 largest partners over all prepared years.
+
+    The job with file inputs, outputs and reports is `plans.preparation.rank_partners`.
+    """
     return rankings.top_partners_overall(read_table(spark, data_dir, "customs_lines"))
 
 

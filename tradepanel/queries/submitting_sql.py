@@ -84,6 +84,7 @@ LEADERBOARD = f"""
         LEFT JOIN compared USING (entry_name)
     )
     SELECT *, CASE WHEN qualifies THEN
-        row_number() OVER (ORDER BY qualifies DESC, round(smape, 6), entry_name)::INTEGER END AS place
+        row_number() OVER (ORDER BY qualifies DESC, round(smape, 6), entry_name)::INTEGER
+    END AS place
     FROM judged
 """

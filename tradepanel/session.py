@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     # One reporter or partner can hold a third of the rows: always split such join partitions.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Enriched tables have some 60 columns, and the JVM is very slow to compile them as one method.
+    "spark.sql.codegen.maxFields": "32",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down plan building.

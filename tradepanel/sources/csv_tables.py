@@ -76,15 +76,14 @@ def _layouts(spark: SparkSession, paths: Sequence[str]) -> dict[_Layout, list[st
     """Group files by layout. One short row per file is collected, as in any file listing."""
     raw = F.col("value").cast("binary")
     in_first_split = F.col("_metadata.file_block_start") == 0
+    positioned = F.struct(F.monotonically_increasing_id(), raw.alias("raw"))
     facts = (
         spark.read.text([files.literal_path(path) for path in paths])
         .select(
             files.source_file().alias("path"),
             csv_lines.is_utf8(raw).alias("is_utf8"),
             csv_lines.has_paired_quotes(raw).alias("has_paired_quotes"),
-            F.when(in_first_split, F.struct(F.monotonically_increasing_id(), raw.alias("raw"))).alias(
-                "line"
-            ),
+            F.when(in_first_split, positioned).alias("line"),
         )
         .groupBy("path")
         .agg(

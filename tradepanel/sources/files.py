@@ -13,6 +13,11 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _qualified(spark: SparkSession, path: str) -> JavaObject:
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or None if there is no such file."""
     file_system, location = _locate(spark, path)
@@ -37,18 +42,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme or closing slash."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().getPath().rstrip("/")
+    return _qualified(spark, path).toUri().getPath().rstrip("/")
 
 
-def require_outside(spark: SparkSession, output: str, *inputs: str | None) -> None:
-    """Fail if an output folder lies in an input, where a later run would read it, or holds one."""
-    written = absolute_path(spark, output) + "/"
-    for path in filter(None, inputs):
-        read = absolute_path(spark, path) + "/"
-        same_store = _locate(spark, path)[0].getUri() == _locate(spark, output)[0].getUri()
-        if same_store and (written.startswith(read) or read.startswith(written)):
-            raise ValueError(f"The output {output} must be kept apart from the input {path}")
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path is that folder or lies in it."""
+    inner, outer = (f"{_qualified(spark, name).toString().rstrip('/')}/" for name in (path, folder))
+    return inner.startswith(outer)
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:

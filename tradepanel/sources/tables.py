@@ -7,9 +7,14 @@ from pyspark.sql.types import StructType
 from tradepanel.sources.files import literal_path
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where one table of a data folder lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradepanel.columns import HS4_KEY, all_present
+from tradepanel.columns import all_present
 from tradepanel.functions.codes import hs4_prefix
 from tradepanel.functions.months import month_id_of_date, month_index
 from tradepanel.functions.numbers import total
 from tradepanel.operators import customs, macro
 from tradepanel.operators.customs import LINE_KEYS, MIN_PRODUCTS
 from tradepanel.sources.stored_table import StoredTable
-from tradepanel.streaming.runner import StreamingJob, apply_changes, launch
+from tradepanel.streaming.runner import StreamingJob, apply_changes, for_each_batch, with_batch_id
 
 # A line is late if it lands at least this many calendar months after the month it reports.
 LATE_AFTER_MONTHS = 3
@@ -28,21 +28,26 @@ def start_prepared_trade(
 ) -> StreamingJob:
     """Keep the prepared HS4 table current.
 
-    Running totals are stored for all partners, so that one who passes the threshold late enters
-    with every earlier line. Each batch then prepares the months that it touched from the totals.
+    Each batch stores its own HS4 sums, for all partners, so that one who passes the threshold late
+    enters with every earlier line. The months that it touched are then prepared from the sums of
+    all batches. As operator state, these sums would be as large as the table and never expire.
     """
     spark, month = lines.sparkSession, ["reporter", "month_id"]
-    sums = customs.aggregate_hs4(lines)
-    totals = StoredTable(spark, f"{folder}/totals", month).create(sums.schema)
-    prepared = StoredTable(spark, f"{folder}/prepared", month)
-    prepared.create(customs.prepare_totals(totals.read(), names).schema)
+    sums = StoredTable(spark, f"{folder}/sums", [*month, "batch_id"])
+    sums.create(with_batch_id(customs.aggregate_hs4(lines), 0).schema)
 
-    def apply(changed: DataFrame) -> None:
-        totals.upsert(changed, HS4_KEY)
-        touched = totals.read().where(totals.partitions_of(changed))
-        prepared.replace_partitions(customs.prepare_totals(touched, names, min_products))
+    def prepare(parts: DataFrame) -> DataFrame:
+        return customs.prepare_totals(customs.sum_per_key(parts), names, min_products)
 
-    return StreamingJob(apply_changes(sums, folder, interval, apply), prepared.read)
+    prepared = StoredTable(spark, f"{folder}/prepared", month).create(prepare(sums.read()).schema)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        sums.replace_partitions(with_batch_id(customs.aggregate_hs4(batch), batch_id))
+        parts = sums.read()
+        touched = prepared.partitions_of(parts.where(F.col("batch_id") == batch_id))
+        prepared.replace_partitions(prepare(parts.where(touched)))
+
+    return StreamingJob(for_each_batch(lines, folder, interval, on_batch), prepared.read)
 
 
 def quarantine(spark: SparkSession, folder: str) -> StoredTable:
@@ -81,19 +86,16 @@ def start_enriched_lines(
     def set_aside(batch: DataFrame) -> DataFrame:
         return batch.where(~is_usable).withColumn("reason", reason)
 
-    def numbered(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-
     enriched = StoredTable(spark, f"{folder}/enriched", ["batch_id"])
     outputs = [(enriched, enrich), (quarantine(spark, folder), set_aside)]
     for table, select in outputs:
-        table.create(select(numbered(lines, 0)).schema)
+        table.create(select(with_batch_id(lines, 0)).schema)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         for table, select in outputs:
-            table.replace_partitions(select(numbered(batch, batch_id)), regroup=False)
+            table.replace_partitions(select(with_batch_id(batch, batch_id)), regroup=False)
 
-    query = launch(spark, lines.writeStream.foreachBatch(on_batch), folder, interval)
+    query = for_each_batch(lines, folder, interval, on_batch)
     return StreamingJob(query, lambda: enriched.read().drop("batch_id"))
 
 

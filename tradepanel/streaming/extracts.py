@@ -9,12 +9,12 @@ from tradepanel.columns import FACT_KEY
 from tradepanel.functions.codes import is_single_partner, normalize_flow
 from tradepanel.functions.numbers import total
 from tradepanel.operators import extract_files, extracts
-from tradepanel.operators.extract_files import EXTRACT_YEARS
+from tradepanel.operators.extract_files import EXTRACT_YEARS, MONTHLY
 from tradepanel.sources import drop_folder, schemas
 from tradepanel.sources.schemas import BIGINT, INT, TEXT
 from tradepanel.sources.stored_table import StoredTable
 from tradepanel.sources.tables import file_watcher
-from tradepanel.streaming.runner import StreamingJob, launch
+from tradepanel.streaming.runner import StreamingJob, for_each_batch, launch, with_batch_id
 
 YEARLY_TABLE = ["reporter", "file_year", "flow"]
 
@@ -59,16 +59,12 @@ def start_file_loader(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         numbered = batch if "line_no" in batch.columns else drop_folder.number_lines(batch)
-        monthly = extract_files.monthly_lines(numbered)
-        files = extract_files.describe_files(monthly, years)
-        rows = extract_files.loadable_rows(extract_files.parse_lines(monthly, files))
-        this_batch = F.lit(batch_id).cast("bigint")
-        loaded.replace_partitions(rows.withColumn("batch_id", this_batch).select(_LOADED_ROWS.names))
-        skipped.replace_partitions(
-            extract_files.skipped_files(files).withColumn("batch_id", this_batch), regroup=False
-        )
+        files = extract_files.describe_files(numbered, [MONTHLY], years)
+        rows = extract_files.loadable_rows(extract_files.parse_lines(numbered, files))
+        loaded.replace_partitions(with_batch_id(rows, batch_id).select(_LOADED_ROWS.names))
+        skipped.replace_partitions(with_batch_id(extract_files.skipped_files(files), batch_id))
 
-    query = launch(spark, lines.writeStream.foreachBatch(on_batch), folder, interval)
+    query = for_each_batch(lines, folder, interval, on_batch)
     return StreamingJob(query, lambda: loaded.read().drop("batch_id"))
 
 

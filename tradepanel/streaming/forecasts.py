@@ -8,7 +8,7 @@ from tradepanel.functions.months import next_month_id, year_of
 from tradepanel.operators import baseline, series, submissions
 from tradepanel.settings import DEFAULT_SETTINGS, ForecastSettings
 from tradepanel.sources.stored_table import StoredTable
-from tradepanel.streaming.runner import StreamingJob, apply_changes
+from tradepanel.streaming.runner import StreamingJob, apply_changes, for_each_batch
 from tradepanel.workspace import materialize
 
 
@@ -37,18 +37,19 @@ def start_baselines(
             *SERIES_KEY, "n_rows", "last_obs_month", "month_id", "base"
         )
 
-    arrivals = with_year(series.coerce_panel(panel, settings)).where(F.col("month_id") >= first_month)
+    coerced = series.coerce_panel(panel, settings)
+    arrivals = with_year(coerced.where(F.col("month_id") >= first_month))
     history = StoredTable(spark, f"{folder}/history", ["reporter", "year"]).create(arrivals.schema)
     forecasts = StoredTable(spark, f"{folder}/forecasts", ["reporter"])
     forecasts.create(forecast(history.read()).schema)
 
-    def apply(rows: DataFrame) -> None:
+    def on_batch(rows: DataFrame, _: int) -> None:
         history.merge(rows, lambda old, new: with_year(series.first_rows(old.unionByName(new))))
         of_reporters = history.read().where(forecasts.partitions_of(rows))
         touched = of_reporters.join(rows.select(*SERIES_KEY).distinct(), SERIES_KEY, "left_semi")
         forecasts.upsert(materialize(forecast(touched)), SERIES_KEY)
 
-    return StreamingJob(apply_changes(arrivals, folder, interval, apply), forecasts.read)
+    return StreamingJob(for_each_batch(arrivals, folder, interval, on_batch), forecasts.read)
 
 
 def start_submission_scores(

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -41,10 +42,23 @@ def launch(
         spark.conf.unset(_STATE_STORE_SETTING)
 
 
+def for_each_batch(
+    rows: DataFrame, folder: str, interval: str | None, on_batch: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    """Call `on_batch` with each batch and its number. After a stop, the last one may come again."""
+    writer = rows.writeStream.outputMode("update").foreachBatch(on_batch)
+    return launch(rows.sparkSession, writer, folder, interval)
+
+
+def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Mark rows for partitions of their batch's own, which a repeat of the batch replaces."""
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
 def apply_changes(
     changes: DataFrame, folder: str, interval: str | None, apply: Callable[[DataFrame], None]
 ) -> StreamingQuery:
-    """Call `apply` with the new and updated rows of each batch. A batch may be applied twice.
+    """Call `apply` with the rows of an aggregate that each batch adds or updates.
 
     The batch is written out first. That runs its stateful operators once, however often `apply`
     reads it, and lets `apply` work in the caller's session, where adaptive execution is on.
@@ -55,5 +69,4 @@ def apply_changes(
         batch.write.mode("overwrite").parquet(last_batch)
         apply(spark.read.schema(batch.schema).parquet(last_batch))
 
-    writer = changes.writeStream.outputMode("update").foreachBatch(on_batch)
-    return launch(spark, writer, folder, interval)
+    return for_each_batch(changes, folder, interval, on_batch)

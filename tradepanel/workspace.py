@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradepanel.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -15,11 +17,14 @@ def shared_folder(spark: SparkSession) -> str:
     because a folder on one machine is invisible to the others.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and context.master.split("[")[0] != "local":
+    configured, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if current is None or not files.is_within(spark, current, configured):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tradepanel-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tradepanel-"))
     return context.getCheckpointDir()
 
 
