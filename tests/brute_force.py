@@ -52,7 +52,8 @@ def final_forecast(history, base, delta, weight=0.6):
     """The forecast that follows from a history's base and log correction."""
     if len(history) <= 6:
         return base
-    corrected = (base + 2) * np.exp(delta) - 1
+    with np.errstate(over="ignore"):
+        corrected = (base + 2) * np.exp(delta) - 1
     positive = [value for value in history if value > 0]
     if len(positive) / len(history) < 0.3:
         corrected = max(corrected, 1e-8, 0.2 * np.median(positive[-5:] or [0]))

@@ -85,6 +85,11 @@ def is_strictly_quoted(line):
     return True
 
 
+def test_an_infinite_forecast_has_the_largest_error(spark):
+    rows = frame(spark, [(100, math.inf), (100, 1e308)], "y DOUBLE, p DOUBLE")
+    assert rows.agg(errors.smape("p", "y")).first()[0] == 200
+
+
 def test_smape_skips_rows_that_are_null_or_both_zero(spark):
     rows = frame(spark, [(100, 110), (0, 0), (0, 50), (None, 5)], "y DOUBLE, p DOUBLE")
     assert rows.agg(errors.smape("p", "y")).first()[0] == pytest.approx(104.7619, abs=1e-4)

@@ -22,7 +22,9 @@ def percentage_error(forecast: ColumnOrName, actual: ColumnOrName) -> Column:
     """A row's symmetric percentage error, 0 to 200; null if a side is null or both are 0."""
     forecast, actual = as_column(forecast), as_column(actual)
     size = F.abs(forecast) + F.abs(actual)
-    return F.when(size > 0, F.abs(forecast - actual) * 200 / (size + SMAPE_EPSILON))
+    error = F.abs(forecast - actual) / (size + SMAPE_EPSILON) * 200
+    # A forecast that overflowed to infinity has the largest error, not an undefined one.
+    return F.when(size > 0, F.nanvl(error, F.lit(200.0)))
 
 
 def smape(forecast: ColumnOrName, actual: ColumnOrName) -> Column:

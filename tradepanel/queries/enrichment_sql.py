@@ -28,11 +28,10 @@ def month_of(day: str) -> str:
     return f"strftime({day}, '%Y%m')::INTEGER"
 
 
-def _rates(days: str) -> str:
-    return f"""
+MONTHLY_RATES = f"""
     WITH answers AS (
         SELECT request_date, payload FROM fx_payloads
-        WHERE base_currency = 'USD' AND request_date {days}
+        WHERE base_currency = 'USD' AND request_date {_CUSTOMS_DAYS}
           AND request_date = last_day(request_date) AND http_status = 200
           AND try(json_type(payload)) = 'OBJECT'
         QUALIFY row_number() OVER (
@@ -44,7 +43,7 @@ def _rates(days: str) -> str:
            currency, (payload -> 'rates' -> currency)::DOUBLE AS rate
     FROM entries
     WHERE json_type(payload -> 'rates' -> currency) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-    """
+"""
 
 
 def _prices(days: str) -> str:
@@ -67,13 +66,13 @@ def _prices(days: str) -> str:
     """
 
 
-def _wide_rates(days: str) -> str:
+def _wide_rates() -> str:
     columns = [
         f"max(rate) FILTER (currency = '{currency}') AS {column}"
         for currency, column in zip(CURRENCIES, _RATE_COLUMNS)
     ]
     return f"""
-    SELECT month_id_join AS month_id, {", ".join(columns)} FROM ({_rates(days)}) GROUP BY 1
+    SELECT month_id_join AS month_id, {", ".join(columns)} FROM ({MONTHLY_RATES}) GROUP BY 1
     """
 
 
@@ -82,19 +81,17 @@ def _wide_prices(days: str) -> str:
     return f"SELECT month_id_join AS month_id, {columns} FROM ({_prices(days)}) GROUP BY 1"
 
 
-def _with_market(trade: str, days: str) -> str:
+def _with_market(trade: str) -> str:
     return f"""
     SELECT * FROM ({trade})
-    LEFT JOIN ({_wide_rates(days)}) USING (month_id)
-    LEFT JOIN ({_wide_prices(days)}) USING (month_id)
+    LEFT JOIN ({_wide_rates()}) USING (month_id)
+    LEFT JOIN ({_wide_prices(_CUSTOMS_DAYS)}) USING (month_id)
     """
 
 
-MONTHLY_RATES = _rates(_CUSTOMS_DAYS)
-
 MONTHLY_PRICES = _prices(_CUSTOMS_DAYS)
 
-TRADE_WITH_MARKET = _with_market(PREPARED_TRADE, _CUSTOMS_DAYS)
+TRADE_WITH_MARKET = _with_market(PREPARED_TRADE)
 
 IS_SELECTED_INDICATOR = """(
     price_type = 'Constant prices' AND s_adjustment = 'Seasonally adjusted (SA)'
@@ -158,7 +155,7 @@ TRADE_WITH_MACRO = with_macro(f"""
     SELECT 'customs' AS feed, * FROM ({PREPARED_TRADE})
 """)
 
-FULLY_ENRICHED_TRADE = _with_market(TRADE_WITH_MACRO, _ALL_DAYS)
+FULLY_ENRICHED_TRADE = _with_market(TRADE_WITH_MACRO)
 
 ENRICHMENT_COVERAGE = f"""
     SELECT feed, reporter, month_id, count(*) AS n_rows,

@@ -18,7 +18,8 @@ class StoredTable:
     """A table with one writer at a time, whose partition columns are never null.
 
     Partitions that an update does not touch are neither read nor written. The folder is plain
-    Parquet to other readers, since they pass over names that start with an underscore.
+    Parquet to other readers, since they pass over names that start with an underscore. They
+    are not isolated from an update: while one is unfinished, its partitions may be missing.
     """
 
     spark: SparkSession
