@@ -264,7 +264,7 @@ def test_submission_files_are_validated_and_scored(run, out, tmp_path):
     header = ",".join(inputs.SUBMISSION_HEADER)
     files = {
         "entry.csv": f'{header}\n"QBA","XAV","0101","Export","110"\nQBA,XAV,0101,Export,9\n'
-        "QBA,XAV,0102,Export,1\nQBA,XAV,103,Export,-1\n",
+        "QBA,XAV,0102,Export,1\nQBA,XAV,103,Export,-1\nQBA,XAV,0105,Export,1,000\n",
         "truth.csv": f"{header}\n"
         "QBA,XAV,0101,Export,1\nQBA,XAV,0101,Export,100\nQBA,XAV,0104,Export,2\n",
         "narrow.csv": "Country1,Country2,ProductCode,TradeFlow\n",
@@ -272,7 +272,7 @@ def test_submission_files_are_validated_and_scored(run, out, tmp_path):
     write_files(tmp_path / "in", files)
     run(f"validate-submission --submission {tmp_path}/in/entry.csv")
     report = json.loads(data_files(out / "reports/validation")[0].read_text())
-    assert list(report.values())[1:] == [4, 0, 1, 0, 1, 1, 1, False]
+    assert list(report.values())[1:] == [5, 0, 1, 0, 2, 2, 1, False]
     with pytest.raises(MissingColumnsError, match="Value"):
         run(f"validate-submission --submission {tmp_path}/in/narrow.csv")
 

@@ -13,7 +13,7 @@ from tradepanel.operators import customs, extracts
 from tradepanel.operators.customs import MIN_PRODUCTS
 from tradepanel.plans.output import Reports
 from tradepanel.sources import inputs
-from tradepanel.sources.stored_table import StoredTable
+from tradepanel.sources.stored_table import StoredTable, occurs_in
 from tradepanel.workspace import materialize
 
 # Stored and recomputed sums that are closer than this are the same.
@@ -104,7 +104,7 @@ def refresh_months(
     rows, so a touched month is rebuilt from all of its `lines`. It does not depend on what is
     stored, and a repeated or interrupted refresh therefore ends in the same table.
     """
-    touched = store.partitions_of(lines.where(~landed_before(since)))
+    touched = occurs_in(lines.where(~landed_before(since)), store.partition_by)
     fresh = materialize(customs.prepare_trade(lines.where(touched), names, min_products))
     changes = materialize(_changes(store.create(fresh.schema).read().where(touched), fresh))
     store.replace_partitions(fresh)

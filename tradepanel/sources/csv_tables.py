@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradepanel.columns import MissingColumnsError, union_by_name
+from tradepanel.columns import MissingColumnsError, as_column, union_by_name
 from tradepanel.functions import csv_lines
 from tradepanel.sources import files, schemas
 
@@ -23,6 +23,7 @@ _TABLE_NAME = r"(?:/table=([^/]*)/[^/]*|/([^/]*?)(?:\.csv)?(?:\.gz)?)$"
 
 # Added to every row: its table's name, and a value that sorts the rows in file order.
 TABLE_NAME, FILE_ORDER = "_table_name", "_file_order"
+_SURPLUS = "_surplus"
 
 
 @dataclass(frozen=True)
@@ -51,10 +52,13 @@ def read_csv_tables(
     required: Sequence[str],
     renames: Mapping[str, str] | None = None,
     skip_unreadable: bool = False,
+    show_surplus: bool = False,
 ) -> CsvTables:
     """Unite files by column name, after `renames`; a column that a file lacks is null there.
 
     A file without all `required` columns is an error, unless it may be skipped and others remain.
+    Fields beyond the header are ignored; with `show_surplus`, the first stays in the last column,
+    so that an unquoted 1,000 is not mistaken for 1.
     """
     renames = renames or {}
     as_written = {new: old for old, new in renames.items()}
@@ -65,7 +69,7 @@ def read_csv_tables(
         if missing:
             errors |= {path: MissingColumnsError(path, missing) for path in members}
         else:
-            scans.append(_scan(spark, members, layout, names))
+            scans.append(_scan(spark, members, layout, names, show_surplus))
     if errors and not (skip_unreadable and scans):
         raise next(iter(errors.values()))
     reasons = {path: f"no {', '.join(error.missing)}" for path, error in errors.items()}
@@ -109,7 +113,11 @@ def _as_scanned(path: str) -> str:
 
 
 def _scan(
-    spark: SparkSession, paths: Sequence[str], layout: _Layout, names: Sequence[str]
+    spark: SparkSession,
+    paths: Sequence[str],
+    layout: _Layout,
+    names: Sequence[str],
+    show_surplus: bool,
 ) -> DataFrame:
     usable = [
         name if name and name.lower() not in map(str.lower, names[:index]) else f"unnamed_{index}"
@@ -122,11 +130,17 @@ def _scan(
         F.monotonically_increasing_id().alias("position"),
     )
     name = F.concat(*[F.regexp_extract(path, _TABLE_NAME, group) for group in (1, 2)])
-    return spark.read.csv(
-        [files.literal_path(path) for path in paths],
-        schema=schemas.schema(**dict.fromkeys(usable, schemas.TEXT)),
+    declared = [*usable, _SURPLUS] if show_surplus else usable
+    rows = spark.read.csv(
+        list(map(files.literal_path, paths)),
+        schema=schemas.schema(**dict.fromkeys(declared, schemas.TEXT)),
         header=True,
         escape='"',
         encoding="UTF-8" if layout.is_utf8 else "ISO-8859-1",
         multiLine=layout.has_multiline_fields,
     ).select("*", name.alias(TABLE_NAME), order.alias(FILE_ORDER))
+    if not show_surplus:
+        return rows
+    last = as_column(usable[-1])
+    rejoined = F.coalesce(F.concat(last, F.lit(","), _SURPLUS), last)
+    return rows.withColumn(usable[-1], rejoined).drop(_SURPLUS)

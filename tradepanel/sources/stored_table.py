@@ -3,6 +3,8 @@
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,21 @@ from tradepanel.sources import files
 _STAGED, _SETTLED = "staged", "settled"
 
 
+def occurs_in(rows: DataFrame, partition_by: Sequence[str]) -> Column:
+    """A filter for the partitions in which `rows` lie, with which a scan skips all others.
+
+    One row per partition is collected. The test on each single column is implied, but unlike the
+    test on their combination it can also skip row groups of a table that is not partitioned.
+    """
+    name = F.concat_ws("/", *partition_by)
+    partitions = rows.select(*partition_by).distinct().select("*", name).collect()
+    tests = [
+        column.isin(list({partition[index] for partition in partitions}))
+        for index, column in enumerate([*map(F.col, partition_by), name])
+    ]
+    return reduce(and_, tests)
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table with one writer at a time, whose partition columns are never null.
@@ -46,11 +63,6 @@ class StoredTable:
         labels = [name for name in self.partition_by if schema[name].dataType == StringType()]
         return rows.fillna("", labels) if labels else rows
 
-    def partitions_of(self, rows: DataFrame) -> Column:
-        """A filter for the partitions in which `rows` lie. Only their names are collected."""
-        name = F.concat_ws("/", *self.partition_by)
-        return name.isin([row[0] for row in rows.select(name).distinct().collect()])
-
     def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
         """Make `rows`, which must not come from this table, the content of their partitions.
 
@@ -68,7 +80,7 @@ class StoredTable:
         rows must change nothing, so that the interrupted call can simply be repeated.
         """
         self._publish_staged()
-        stored = self.read().where(self.partitions_of(rows)) if self.exists() else None
+        stored = self.read().where(occurs_in(rows, self.partition_by)) if self.exists() else None
         if stored is None or stored.isEmpty():
             self.replace_partitions(combine(rows.limit(0), rows))
             return

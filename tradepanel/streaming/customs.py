@@ -9,7 +9,7 @@ from tradepanel.functions.months import month_id_of_date, month_index
 from tradepanel.functions.numbers import total
 from tradepanel.operators import customs, macro
 from tradepanel.operators.customs import LINE_KEYS, MIN_PRODUCTS
-from tradepanel.sources.stored_table import StoredTable
+from tradepanel.sources.stored_table import StoredTable, occurs_in
 from tradepanel.streaming.runner import StreamingJob, apply_changes, for_each_batch, with_batch_id
 
 # A line is late if it lands at least this many calendar months after the month it reports.
@@ -44,7 +44,7 @@ def start_prepared_trade(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         sums.replace_partitions(with_batch_id(customs.aggregate_hs4(batch), batch_id))
         parts = sums.read()
-        touched = prepared.partitions_of(parts.where(F.col("batch_id") == batch_id))
+        touched = occurs_in(parts.where(F.col("batch_id") == batch_id), month)
         prepared.replace_partitions(prepare(parts.where(touched)))
 
     return StreamingJob(for_each_batch(lines, folder, interval, on_batch), prepared.read)

@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradepanel.columns import FACT_KEY
+from tradepanel.columns import FACT_KEY, union_by_name
 from tradepanel.functions.codes import is_single_partner, normalize_flow
 from tradepanel.functions.numbers import total
 from tradepanel.operators import extract_files, extracts
 from tradepanel.operators.extract_files import EXTRACT_YEARS, MONTHLY
 from tradepanel.sources import drop_folder, schemas
 from tradepanel.sources.schemas import BIGINT, INT, TEXT
-from tradepanel.sources.stored_table import StoredTable
+from tradepanel.sources.stored_table import StoredTable, occurs_in
 from tradepanel.sources.tables import file_watcher
-from tradepanel.streaming.runner import StreamingJob, for_each_batch, launch, with_batch_id
+from tradepanel.streaming.runner import StreamingJob, for_each_batch, with_batch_id
 
 YEARLY_TABLE = ["reporter", "file_year", "flow"]
 
@@ -78,21 +78,42 @@ def describe_tables(loaded: DataFrame) -> DataFrame:
 
 
 def start_distinct_rows(rows: DataFrame, folder: str, interval: str | None = None) -> StreamingJob:
-    """Append each cleaned extract row the first time that it is seen, however late its repeats."""
-    spark, table = rows.sparkSession, f"{folder}/rows"
-    # The state compares bytes, and adding zero turns -0.0 into the 0.0 that it equals.
-    measures = [(F.col(name) + 0.0).alias(name) for name in ("trade_value", "quantity")]
+    """Append each cleaned extract row the first time that it is seen, however late its repeats.
+
+    The stored table is the memory: a batch is made distinct, and compared with what earlier
+    batches stored for its reporters and months. A stream's own `dropDuplicates` would send every
+    copy of a much-repeated row to one task, and keep a second copy of the table as state.
+    """
+    month = ["reporter", "stored_month"]
     cleaned = (
         extracts.to_standard_schema(rows)
         .withColumns(
             {
                 "trade_flow_name": normalize_flow("trade_flow_name"),
                 "country_id": F.upper("country_id"),
+                "stored_month": F.coalesce("month_id", F.lit(0)),
             }
         )
         .where(is_single_partner("country_id"))
-        .select(*FACT_KEY, *measures)
+        .select(*FACT_KEY, "trade_value", "quantity", "stored_month")
+    )
+    table = StoredTable(rows.sparkSession, f"{folder}/rows", [*month, "batch_id"])
+    table.create(with_batch_id(cleaned, 0).schema)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        earlier = table.read().where(occurs_in(batch, month) & (F.col("batch_id") < batch_id))
+        table.replace_partitions(with_batch_id(_not_in(batch, earlier), batch_id))
+
+    query = for_each_batch(cleaned, folder, interval, on_batch)
+    return StreamingJob(query, lambda: table.read().drop("stored_month", "batch_id"))
+
+
+def _not_in(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Like `subtract`, but as one aggregate, so that copies are merged before they are shuffled."""
+    return (
+        union_by_name([batch, earlier])
+        .groupBy(*batch.columns)
+        .agg(F.max("batch_id").alias("stored_by"))
+        .where(F.col("stored_by").isNull())
+        .drop("stored_by")
     )
-    writer = cleaned.dropDuplicates().writeStream.format("parquet").option("path", table)
-    query = launch(spark, writer, folder, interval)
-    return StreamingJob(query, lambda: spark.read.schema(cleaned.schema).parquet(table))

@@ -7,7 +7,7 @@ from tradepanel.columns import SERIES_KEY, SUBMISSION_KEY
 from tradepanel.functions.months import next_month_id, year_of
 from tradepanel.operators import baseline, series, submissions
 from tradepanel.settings import DEFAULT_SETTINGS, ForecastSettings
-from tradepanel.sources.stored_table import StoredTable
+from tradepanel.sources.stored_table import StoredTable, occurs_in
 from tradepanel.streaming.runner import StreamingJob, apply_changes, for_each_batch
 from tradepanel.workspace import materialize
 
@@ -45,7 +45,7 @@ def start_baselines(
 
     def on_batch(rows: DataFrame, _: int) -> None:
         history.merge(rows, lambda old, new: with_year(series.first_rows(old.unionByName(new))))
-        of_reporters = history.read().where(forecasts.partitions_of(rows))
+        of_reporters = history.read().where(occurs_in(rows, ["reporter"]))
         touched = of_reporters.join(rows.select(*SERIES_KEY).distinct(), SERIES_KEY, "left_semi")
         forecasts.upsert(materialize(forecast(touched)), SERIES_KEY)
 
@@ -77,7 +77,7 @@ def start_submission_scores(
 
     def apply(changed: DataFrame) -> None:
         figures.upsert(changed, SUBMISSION_KEY)
-        scores.replace_partitions(all_scores().where(scores.partitions_of(changed)))
+        scores.replace_partitions(all_scores().where(occurs_in(changed, ["country1"])))
 
     query = apply_changes(latest, folder, interval, apply)
     return StreamingJob(query, lambda: scores.read().where(F.col("n_matched") > 0))

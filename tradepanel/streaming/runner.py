@@ -1,14 +1,15 @@
 """Start streaming queries in the way that all the jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -24,30 +25,21 @@ class StreamingJob:
         return self.result()
 
 
-def launch(
-    spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None
+def for_each_batch(
+    rows: DataFrame, folder: str, interval: str | None, on_batch: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
-    """Start a query that looks for files at every `interval`, or else catches up and stops.
+    """Call `on_batch` with each batch and its number. After a stop, the last one may come again.
 
-    State never expires, so it is kept in RocksDB, off the heap, unless the session names a store.
+    The query looks for new files at every `interval`; without one, it catches up and ends.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
-
-
-def for_each_batch(
-    rows: DataFrame, folder: str, interval: str | None, on_batch: Callable[[DataFrame, int], None]
-) -> StreamingQuery:
-    """Call `on_batch` with each batch and its number. After a stop, the last one may come again."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(on_batch)
-    return launch(rows.sparkSession, writer, folder, interval)
+    return (
+        rows.writeStream.outputMode("update")
+        .foreachBatch(on_batch)
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(**trigger)
+        .start()
+    )
 
 
 def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
@@ -69,4 +61,18 @@ def apply_changes(
         batch.write.mode("overwrite").parquet(last_batch)
         apply(spark.read.schema(batch.schema).parquet(last_batch))
 
-    return for_each_batch(changes, folder, interval, on_batch)
+    with _state_on_disk(spark):
+        return for_each_batch(changes, folder, interval, on_batch)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """State never expires here, so a query keeps it off the heap unless the session chooses."""
+    if spark.conf.get(_STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)
