@@ -34,7 +34,7 @@ EVALUATION = "--first-month 202101 --last-month 202508 --target-month 202509"
 
 @pytest.fixture
 def run(spark, tmp_path):
-    return lambda command: cli.parse(shlex.split(f"{command} --output {tmp_path}/out"))(spark)
+    return lambda command: cli.parse(shlex.split(f"{command} --output {tmp_path}/out")).run(spark)
 
 
 @pytest.fixture

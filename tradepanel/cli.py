@@ -53,20 +53,43 @@ JOBS = [
     watching.watch_actuals,
 ]
 
+
+class _AddToMapping(argparse.Action):
+    def __call__(self, parser, namespace, values, option_string=None):
+        if not all("=" in value for value in values):
+            parser.error(f"{option_string} takes values like NAME=VALUE")
+        earlier = getattr(namespace, self.dest) or {}
+        setattr(namespace, self.dest, earlier | dict(value.split("=", 1) for value in values))
+
+
+_MAPPING_OPTION = {"nargs": "+", "metavar": "NAME=VALUE", "action": _AddToMapping}
 _REQUIRED = inspect.Parameter.empty
 
 
+@dataclasses.dataclass(frozen=True)
+class Command:
+    """A job with its arguments, and the Spark settings asked for."""
+
+    job: Callable[..., Reports]
+    arguments: Mapping[str, Any]
+    spark_settings: Mapping[str, str]
+
+    def run(self, spark: SparkSession) -> Reports:
+        """Run the job in a session."""
+        return self.job(spark, **self.arguments)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its reports."""
-    job = parse(argv)
+    command = parse(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    for name, report in job(build_session()).items():
+    for name, report in command.run(build_session(settings=command.spark_settings)).items():
         print(name)
         report.show(truncate=False)
 
 
-def parse(argv: Sequence[str] | None) -> Callable[[SparkSession], Reports]:
-    """The job that a command line names, with its arguments bound."""
+def parse(argv: Sequence[str] | None) -> Command:
+    """What a command line asks for."""
     parser = argparse.ArgumentParser("tradepanel", description="Prepare and forecast trade data.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
@@ -76,9 +99,12 @@ def parse(argv: Sequence[str] | None) -> Callable[[SparkSession], Reports]:
         )
         command.set_defaults(job=job)
         _add_options(command, job, _REQUIRED, "")
+        command.add_argument("--conf", default={}, help="Spark settings", **_MAPPING_OPTION)
     options = vars(parser.parse_args(argv))
-    arguments = _arguments(options["job"], options, "")
-    return lambda spark: options["job"](spark, **arguments)
+    try:
+        return Command(options["job"], _arguments(options["job"], options, ""), options["conf"])
+    except ValueError as error:
+        parser.error(str(error))
 
 
 def _parameters(target: Callable, prefix: str) -> Iterator[tuple[inspect.Parameter, str]]:
@@ -112,7 +138,7 @@ def _parsing(annotation: Any) -> dict[str, Any]:
     if origin in (UnionType, typing.Union):
         return _parsing(next(member for member in members if member is not NoneType))
     if origin is Mapping:
-        return {"nargs": "+", "metavar": "NAME=VALUE", "action": _StoreMapping}
+        return _MAPPING_OPTION
     if origin in (Sequence, tuple):
         return {"nargs": "*", "type": members[0]}
     if annotation is bool:
@@ -120,13 +146,6 @@ def _parsing(annotation: Any) -> dict[str, Any]:
     return {"type": date.fromisoformat if annotation is date else annotation}
 
 
-class _StoreMapping(argparse.Action):
-    def __call__(self, parser, namespace, values, option_string=None):
-        if not all("=" in value for value in values):
-            parser.error(f"{option_string} takes values like NAME=VALUE")
-        setattr(namespace, self.dest, dict(value.split("=", 1) for value in values))
-
-
 def _arguments(target: Callable, options: Mapping[str, Any], prefix: str) -> dict[str, Any]:
     arguments = {}
     for parameter, inner_prefix in _parameters(target, prefix):
@@ -134,5 +153,6 @@ def _arguments(target: Callable, options: Mapping[str, Any], prefix: str) -> dic
         if dataclasses.is_dataclass(kind):
             arguments[parameter.name] = kind(**_arguments(kind, options, inner_prefix))
         else:
-            arguments[parameter.name] = options[prefix + parameter.name]
+            value = options[prefix + parameter.name]
+            arguments[parameter.name] = tuple(value) if isinstance(value, list) else value
     return arguments

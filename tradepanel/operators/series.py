@@ -42,6 +42,8 @@ def coerce_panel(panel: DataFrame, settings: ForecastSettings = DEFAULT_SETTINGS
     if exogenous is None:
         exogenous = exogenous_columns(panel, names)
     require_columns(panel, [*core, *exogenous], "the panel")
+    if clashing := [name for name in exogenous if name in CORE_COLUMNS]:
+        raise ValueError(f"Exogenous columns may not be named like core ones: {clashing}")
     types = {field.name: field.dataType for field in panel.schema}
 
     measures = [names.value, *exogenous]

@@ -89,7 +89,7 @@ class ForecastSettings:
     blend_weight: float = 0.6
 
     def __post_init__(self) -> None:
-        if not self.exogenous_lags or min(self.target_lags + self.exogenous_lags) < 1:
+        if not self.exogenous_lags or min([*self.target_lags, *self.exogenous_lags]) < 1:
             raise ValueError("Lags must be at least 1, and there must be an exogenous lag to try")
         if not 0 <= self.blend_weight <= 1:
             raise ValueError("The blend weight must lie between 0 and 1")
