@@ -55,6 +55,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """Add underscores to names that Spark, which ignores case, would take for earlier ones."""
+    distinct = {}
+    for name in names:
+        while name.lower() in distinct:
+            name += "_"
+        distinct[name.lower()] = name
+    return list(distinct.values())
+
+
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column with exactly that name."""
     return F.col(quoted(value)) if isinstance(value, str) else value

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
+from pyspark.sql.types import BooleanType, DataType, IntegralType, NumericType, StringType
 
 from tradepanel.columns import ColumnOrName, as_column
 
@@ -44,6 +44,14 @@ def to_double(name: str, data_type: DataType) -> Column:
     return F.lit(None).cast("double")
 
 
+def to_integer(name: str, data_type: DataType, integer_type: str) -> Column:
+    """A column of any type as whole numbers, also if written like 202101.0; the rest is null."""
+    by_value = whole_number(to_double(name, data_type), integer_type)
+    if isinstance(data_type, StringType | IntegralType):
+        return F.coalesce(as_column(name).try_cast(integer_type), by_value)
+    return by_value
+
+
 def total(value: ColumnOrName) -> Column:
     """The sum of a group, in which a group of nothing but nulls adds up to 0."""
     return F.coalesce(F.sum(value), F.lit(0.0))

@@ -20,7 +20,7 @@ from tradepanel.columns import SERIES_KEY, all_present, hash_first, quoted, requ
 from tradepanel.functions import arrays
 from tradepanel.functions.codes import series_id
 from tradepanel.functions.months import calendar_features
-from tradepanel.functions.numbers import to_double, whole_number
+from tradepanel.functions.numbers import to_double, to_integer
 from tradepanel.settings import DEFAULT_SETTINGS, ForecastSettings, ForecastWindow, PanelColumns
 
 SERIES_MONTH = [*SERIES_KEY, "month_id"]
@@ -54,7 +54,7 @@ def coerce_panel(panel: DataFrame, settings: ForecastSettings = DEFAULT_SETTINGS
     }
     for name, integer_type in ((names.month, "int"), (load_order, "bigint")):
         if name in types and not isinstance(types[name], IntegralType):
-            converted[name] = whole_number(to_double(name, types[name]), integer_type)
+            converted[name] = to_integer(name, types[name], integer_type)
 
     def finite(name: str) -> str:
         return f"IF(abs({quoted(name)}) < double('inf'), {quoted(name)}, NULL)"

@@ -6,7 +6,6 @@ files of each such layout are then read by a scan of their own.
 """
 
 import csv
-import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -14,23 +13,27 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradepanel.columns import MissingColumnsError, as_column, union_by_name
+from tradepanel.columns import (
+    MissingColumnsError,
+    as_column,
+    distinct_names,
+    local_frame,
+    union_by_name,
+)
 from tradepanel.functions import csv_lines
 from tradepanel.sources import files, schemas
 
-# A file belongs to the table that its folder names, like table=QBA_2023, or else is a table.
-_TABLE_NAME = r"(?:/table=([^/]*)/[^/]*|/([^/]*?)(?:\.csv)?(?:\.gz)?)$"
-
 # Added to every row: its table's name, and a value that sorts the rows in file order.
 TABLE_NAME, FILE_ORDER = "_table_name", "_file_order"
-_SURPLUS = "_surplus"
+
+_URI, _SURPLUS = "_uri", "_surplus"
 
 
 @dataclass(frozen=True)
 class _Layout:
-    names: tuple[str, ...]
-    is_utf8: bool
-    has_multiline_fields: bool
+    names: tuple[str, ...] = ()
+    is_utf8: bool = True
+    has_multiline_fields: bool = False
 
 
 @dataclass(frozen=True)
@@ -42,15 +45,18 @@ class CsvTables:
 
 
 def table_name(path: str) -> str:
-    """The name of the table to which a file belongs."""
-    return "".join(re.search(_TABLE_NAME, path).groups(""))
+    """A file belongs to the table that its folder names, like table=QBA_2023, or else is one."""
+    *_, folder, name = path.split("/")
+    if folder.startswith("table="):
+        return folder.removeprefix("table=")
+    return name.removesuffix(".gz").rpartition(".")[0]
 
 
 def read_csv_tables(
     spark: SparkSession,
     paths: Sequence[str],
     required: Sequence[str],
-    renames: Mapping[str, str] | None = None,
+    renames: Mapping[str, str],
     skip_unreadable: bool = False,
     show_surplus: bool = False,
 ) -> CsvTables:
@@ -60,77 +66,71 @@ def read_csv_tables(
     Fields beyond the header are ignored; with `show_surplus`, the first stays in the last column,
     so that an unquoted 1,000 is not mistaken for 1.
     """
-    renames = renames or {}
+    layouts = _find_layouts(spark, paths)
+    by_path = {files.path_of(uri): layout for uri, layout in layouts.items()}
     as_written = {new: old for old, new in renames.items()}
-    scans, errors = [], {}
-    for layout, members in _layouts(spark, paths).items():
-        names = [renames.get(name, name) for name in layout.names]
-        missing = [as_written.get(name, name) for name in required if name not in names]
-        if missing:
-            errors |= {path: MissingColumnsError(path, missing) for path in members}
+    readable, lacking = defaultdict(list), {}
+    for path in paths:
+        layout = by_path.get(path, _Layout())
+        names = {renames.get(name, name) for name in layout.names}
+        if missing := [as_written.get(name, name) for name in required if name not in names]:
+            lacking[path] = missing
         else:
-            scans.append(_scan(spark, members, layout, names, show_surplus))
-    if errors and not (skip_unreadable and scans):
-        raise next(iter(errors.values()))
-    reasons = {path: f"no {', '.join(error.missing)}" for path, error in errors.items()}
-    return CsvTables(union_by_name(scans), reasons)
+            readable[layout].append(path)
+    if lacking and not (skip_unreadable and readable):
+        raise MissingColumnsError(*next(iter(lacking.items())))
+
+    rows = union_by_name(
+        _scan(spark, members, layout, renames, show_surplus) for layout, members in readable.items()
+    )
+    tables = [(uri, table_name(files.path_of(uri))) for uri in layouts]
+    named = rows.join(local_frame(spark, tables, f"{_URI} STRING, {TABLE_NAME} STRING"), _URI)
+    reasons = {path: f"no {', '.join(missing)}" for path, missing in lacking.items()}
+    return CsvTables(named.drop(_URI), reasons)
 
 
-def _layouts(spark: SparkSession, paths: Sequence[str]) -> dict[_Layout, list[str]]:
-    """Group files by layout. One short row per file is collected, as in any file listing."""
+def _find_layouts(spark: SparkSession, paths: Sequence[str]) -> dict[str, _Layout]:
+    """The layout of each file that is not empty, by URI. Like a listing, it is one row per file."""
     raw = F.col("value").cast("binary")
-    in_first_split = F.col("_metadata.file_block_start") == 0
     positioned = F.struct(F.monotonically_increasing_id(), raw.alias("raw"))
     facts = (
-        spark.read.text([files.literal_path(path) for path in paths])
+        spark.read.text(list(map(files.literal_path, paths)))
         .select(
-            files.source_file().alias("path"),
+            F.col("_metadata.file_path").alias("uri"),
             csv_lines.is_utf8(raw).alias("is_utf8"),
             csv_lines.has_paired_quotes(raw).alias("has_paired_quotes"),
-            F.when(in_first_split, positioned).alias("line"),
+            F.when(F.col("_metadata.file_block_start") == 0, positioned).alias("line"),
         )
-        .groupBy("path")
+        .groupBy("uri")
         .agg(
             F.bool_and("is_utf8").alias("is_utf8"),
             F.bool_and("has_paired_quotes").alias("has_paired_quotes"),
             F.min("line")["raw"].alias("header"),
         )
     )
-    found = {}
+    layouts = {}
     for file in facts.collect():
         header = bytes(file.header).decode("utf-8-sig" if file.is_utf8 else "latin-1")
         names = tuple(next(csv.reader([header]), []))
-        found[file.path] = _Layout(names, file.is_utf8, not file.has_paired_quotes)
-    groups = defaultdict(list)
-    for path in paths:
-        groups[found.get(_as_scanned(path), _Layout((), True, False))].append(path)
-    return groups
-
-
-def _as_scanned(path: str) -> str:
-    """Listings write a URI without a host as file:///a, and scans as file:/a."""
-    return path.replace(":///", ":/", 1)
+        layouts[file.uri] = _Layout(names, file.is_utf8, not file.has_paired_quotes)
+    return layouts
 
 
 def _scan(
     spark: SparkSession,
     paths: Sequence[str],
     layout: _Layout,
-    names: Sequence[str],
+    renames: Mapping[str, str],
     show_surplus: bool,
 ) -> DataFrame:
-    usable = [
-        name if name and name.lower() not in map(str.lower, names[:index]) else f"unnamed_{index}"
-        for index, name in enumerate(names)
-    ]
-    path = files.source_file()
+    """Read files of one layout as text. Only those with line breaks in fields cannot be split."""
+    names = distinct_names(renames.get(name, name) or "unnamed" for name in layout.names)
+    declared = [*names, _SURPLUS] if show_surplus else names
     order = F.struct(
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("position"),
     )
-    name = F.concat(*[F.regexp_extract(path, _TABLE_NAME, group) for group in (1, 2)])
-    declared = [*usable, _SURPLUS] if show_surplus else usable
     rows = spark.read.csv(
         list(map(files.literal_path, paths)),
         schema=schemas.schema(**dict.fromkeys(declared, schemas.TEXT)),
@@ -138,9 +138,9 @@ def _scan(
         escape='"',
         encoding="UTF-8" if layout.is_utf8 else "ISO-8859-1",
         multiLine=layout.has_multiline_fields,
-    ).select("*", name.alias(TABLE_NAME), order.alias(FILE_ORDER))
+    ).select("*", F.col("_metadata.file_path").alias(_URI), order.alias(FILE_ORDER))
     if not show_surplus:
         return rows
-    last = as_column(usable[-1])
+    last = as_column(names[-1])
     rejoined = F.coalesce(F.concat(last, F.lit(","), _SURPLUS), last)
-    return rows.withColumn(usable[-1], rejoined).drop(_SURPLUS)
+    return rows.withColumn(names[-1], rejoined).drop(_SURPLUS)

@@ -4,8 +4,7 @@ import re
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -40,9 +39,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path from the root of its file system, without scheme or closing slash."""
-    return _qualified(spark, path).toUri().getPath().rstrip("/")
+def uri_path(spark: SparkSession, path: str) -> str:
+    """The path as it stands in URIs: from the root, percent-encoded, without a closing slash."""
+    return _qualified(spark, path).toUri().getRawPath().rstrip("/")
 
 
 def is_within(spark: SparkSession, path: str, folder: str) -> bool:
@@ -58,14 +57,14 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
 
 def input_paths(scan: DataFrame) -> list[str]:
     """The files that a scan would read, in order."""
-    return sorted(unquote(uri) for uri in scan.inputFiles())
+    return sorted(map(path_of, scan.inputFiles()))
+
+
+def path_of(uri: str) -> str:
+    """The path behind a URI. Without a host, listings write file:///a but scans file:/a."""
+    return unquote(uri).replace(":///", ":/", 1)
 
 
 def literal_path(path: str) -> str:
     """A path with its glob characters escaped, so that a reader takes exactly that file."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
-def source_file(part: str = "file_path") -> Column:
-    """The `file_path` or `file_name` of the file being scanned, without percent-encoding."""
-    return F.url_decode(F.replace(F.col(f"_metadata.{part}"), F.lit("+"), F.lit("%2B")))
