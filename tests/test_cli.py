@@ -24,6 +24,12 @@ def test_options_fill_the_jobs_dataclasses():
     }
 
 
+def test_options_may_come_from_a_file(tmp_path):
+    (tmp_path / "options").write_text("# This month's run\n--target-month 202110\n")
+    command = cli.parse([*FORECAST.split(), f"@{tmp_path}/options"])
+    assert command.arguments["window"].target_month == 202110
+
+
 @pytest.mark.parametrize(
     ("options", "message"),
     [

@@ -19,6 +19,7 @@ from tests.support import (
 )
 from tradepanel import cli
 from tradepanel.columns import MissingColumnsError
+from tradepanel.plans.submitting import InvalidSubmissionError
 from tradepanel.queries import (
     baselines_sql,
     enrichment_sql,
@@ -238,6 +239,8 @@ def test_forecasts_are_sorted_and_a_saved_model_repeats_them(run, out, small_dir
     run(f"apply-model {panel} --saved-model {out}/model")
     applied = [float(row["y_pred"]) for row in read_csv_files(out / "forecasts")]
     assert applied == pytest.approx([float(row["y_pred"]) for row in direct])
+    submitted = run(f"submit-forecasts --forecasts {out}/forecasts")["validation"]
+    assert rows_of(submitted, "n_rows", "is_valid") == [(len(direct), True)]
 
 
 def test_evaluation_reports_smape_and_writes_the_top_predictions(run, out, small_dir):
@@ -267,6 +270,7 @@ def test_submission_files_are_validated_and_scored(run, out, tmp_path):
         "QBA,XAV,0102,Export,1\nQBA,XAV,103,Export,-1\nQBA,XAV,0105,Export,1,000\n",
         "truth.csv": f"{header}\n"
         "QBA,XAV,0101,Export,1\nQBA,XAV,0101,Export,100\nQBA,XAV,0104,Export,2\n",
+        "empty.csv": f"{header}\n",
         "narrow.csv": "Country1,Country2,ProductCode,TradeFlow\n",
     }
     write_files(tmp_path / "in", files)
@@ -275,6 +279,8 @@ def test_submission_files_are_validated_and_scored(run, out, tmp_path):
     assert list(report.values())[1:] == [5, 0, 1, 0, 2, 2, 1, False]
     with pytest.raises(MissingColumnsError, match="Value"):
         run(f"validate-submission --submission {tmp_path}/in/narrow.csv")
+    with pytest.raises(InvalidSubmissionError, match="no rows"):
+        run(f"validate-submission --submission {tmp_path}/in/empty.csv")
 
     paths = f"--submission {tmp_path}/in/entry.csv --truth {tmp_path}/in/truth.csv"
     reports = run(f"score-submission {paths}")

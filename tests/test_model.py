@@ -100,6 +100,13 @@ def test_evaluation_covers_the_series_with_a_history_and_a_test_row(evaluated, m
     assert_forecasts_follow_from_base_and_delta(evaluated, tables, EVALUATION.last_month)
 
 
+def test_only_the_tested_series_take_part_in_the_fit(spark, medium_dir, evaluated):
+    panel = baselines.read_panel(spark, medium_dir)
+    tested = panel.where(F.col("month_id") == EVALUATION.target_month)
+    rerun = model.train(panel.join(tested, SERIES_KEY, "left_semi"), EVALUATION)
+    assert list(by_series(rerun.forecasts())["delta"]) == pytest.approx(list(evaluated["delta"]))
+
+
 def test_neither_the_test_month_nor_other_reporters_change_a_forecast(spark, medium_dir, evaluated):
     panel = baselines.read_panel(spark, medium_dir)
     is_visible = (F.col("reporter") == "QBB") & (F.col("month_id") <= EVALUATION.last_month)

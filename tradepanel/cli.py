@@ -1,12 +1,14 @@
 """The command line: `python -m tradepanel JOB --option ...`.
 
-A job's options are the parameters of its function, with those of a dataclass spelt out.
+A job's options are the parameters of its function, with those of a dataclass spelt out. Options
+that seldom change can be kept in a file and named as `@FILE`.
 """
 
 import argparse
 import dataclasses
 import inspect
 import logging
+import shlex
 import typing
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
@@ -38,6 +40,7 @@ JOBS = [
     forecasting.fit_model,
     forecasting.apply_model,
     submitting.submit_baseline,
+    submitting.submit_forecasts,
     submitting.raw_to_submission,
     submitting.validate_submission,
     submitting.score_submission,
@@ -90,7 +93,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def parse(argv: Sequence[str] | None) -> Command:
     """What a command line asks for."""
-    parser = argparse.ArgumentParser("tradepanel", description="Prepare and forecast trade data.")
+    parser = argparse.ArgumentParser(
+        "tradepanel", description="Prepare and forecast trade data.", fromfile_prefix_chars="@"
+    )
+    parser.convert_arg_line_to_args = lambda line: shlex.split(line, comments=True)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         text = inspect.getdoc(job)

@@ -37,7 +37,8 @@ def is_blank(raw: Column) -> Column:
 def decode_line(raw: Column, as_utf8: Column) -> Column:
     """A line as text, from UTF-8 or else Latin-1, without trailing carriage returns."""
     text = F.when(as_utf8, raw.cast("string")).otherwise(F.decode(raw, "ISO-8859-1"))
-    return F.rtrim(text, F.lit("\r"))
+    has_return = F.endswith(raw, F.lit(b"\r"))
+    return F.when(has_return, F.regexp_replace(text, r"\r+\z", "")).otherwise(text)
 
 
 def count_fields(raw: Column) -> Column:

@@ -12,6 +12,7 @@ from tradepanel.operators.rankings import JUDGED_PARTNERS
 from tradepanel.plans.output import JobOutput, Reports
 from tradepanel.sources import inputs, sinks
 from tradepanel.sources.drop_folder import read_lines
+from tradepanel.sources.inputs import ByTable
 from tradepanel.workspace import materialize
 
 
@@ -21,15 +22,15 @@ def prepare_customs(
     output: str,
     names: str | None = None,
     min_products: int = MIN_PRODUCTS,
-    reporter: str | None = None,
+    reporters: ByTable = None,
 ) -> Reports:
     """Turn detailed customs lines into named HS4 tables, one per reporter and year.
 
-    `reporter` is for files that name theirs neither in a column nor at the start of their name.
+    `reporters` maps patterns of file names to reporters, for files that do not state theirs.
     """
     out = JobOutput(spark, output, lines, names)
     trade = customs.prepare_trade(
-        inputs.CUSTOMS_LINES.read(spark, lines, reporter),
+        inputs.CUSTOMS_LINES.read(spark, lines, reporters),
         inputs.HS4_NAMES.read_if_given(spark, names),
         min_products,
     )
@@ -43,10 +44,11 @@ def rank_partners(
     output: str,
     count: int = JUDGED_PARTNERS,
     min_products: int = MIN_PRODUCTS,
+    reporters: ByTable = None,
 ) -> Reports:
     """Write the list of each reporter's largest partners over all prepared years."""
     out = JobOutput(spark, output, lines)
-    rows = inputs.CUSTOMS_LINES.read(spark, lines)
+    rows = inputs.CUSTOMS_LINES.read(spark, lines, reporters)
     largest = out.report("top_partners", rankings.top_partners_overall(rows, count, min_products))
     sinks.write_table(largest, out.path("top_partners"), ["reporter", "partner_rank"])
     return out.reports
@@ -113,11 +115,11 @@ def normalize_extracts(
     extract_rows: Sequence[str],
     output: str,
     min_products: int = MIN_PRODUCTS,
-    reporter: str | None = None,
+    reporters: ByTable = None,
 ) -> Reports:
     """Bring merged or repaired extracts to the standard schema, per reporter, year and flow."""
     out = JobOutput(spark, output, *extract_rows)
-    rows = inputs.EXTRACT_ROWS.load(spark, extract_rows, reporter=reporter).rows
+    rows = inputs.EXTRACT_ROWS.load(spark, extract_rows, reporters=reporters).rows
     normalized = extracts.normalize_extracts(rows, min_products)
     written = out.write_trade("normalized", normalized, sinks.per_year_and_flow())
     before = rows.groupBy("reporter").agg(F.count("*").alias("rows_before"))

@@ -124,8 +124,9 @@ def _scan(
     show_surplus: bool,
 ) -> DataFrame:
     """Read files of one layout as text. Only those with line breaks in fields cannot be split."""
-    names = distinct_names(renames.get(name, name) or "unnamed" for name in layout.names)
-    declared = [*names, _SURPLUS] if show_surplus else names
+    written = distinct_names(name or "unnamed" for name in layout.names)
+    names = distinct_names(renames.get(name, name) for name in written)
+    surplus = [_SURPLUS] if show_surplus else []
     order = F.struct(
         "_metadata.file_path",
         "_metadata.file_block_start",
@@ -133,12 +134,13 @@ def _scan(
     )
     rows = spark.read.csv(
         list(map(files.literal_path, paths)),
-        schema=schemas.schema(**dict.fromkeys(declared, schemas.TEXT)),
+        schema=schemas.schema(**dict.fromkeys(written + surplus, schemas.TEXT)),
         header=True,
         escape='"',
         encoding="UTF-8" if layout.is_utf8 else "ISO-8859-1",
         multiLine=layout.has_multiline_fields,
-    ).select("*", F.col("_metadata.file_path").alias(_URI), order.alias(FILE_ORDER))
+    )
+    rows = rows.select("*", "_metadata.file_path", order).toDF(*names, *surplus, _URI, FILE_ORDER)
     if not show_surplus:
         return rows
     last = as_column(names[-1])

@@ -78,6 +78,10 @@ TRADE_PANEL = schema(
     trade_value=DOUBLE,
 )
 
+FORECASTS = schema(
+    reporter=TEXT, product_id_hs4=TEXT, country_id=TEXT, trade_flow_name=TEXT, y_pred=DOUBLE
+)
+
 SUBMISSION_ROWS = schema(
     row_no=BIGINT,
     entry_name=TEXT,

@@ -84,6 +84,6 @@ def write_submission(rows: DataFrame, folder: str) -> None:
 
 
 def write_report(report: DataFrame, folder: str) -> DataFrame:
-    """Replace a folder with a report in JSON Lines, and return the report as it is stored."""
-    report.hint("rebalance").write.mode("overwrite").json(folder, ignoreNullFields=False)
+    """Replace a folder with a sorted report in JSON Lines, and return the report as stored."""
+    report.orderBy(*report.columns).write.mode("overwrite").json(folder, ignoreNullFields=False)
     return report.sparkSession.read.json(folder, schema=report.schema)

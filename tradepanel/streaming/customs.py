@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradepanel.columns import all_present
+from tradepanel.columns import all_present, local_frame
 from tradepanel.functions.codes import hs4_prefix
 from tradepanel.functions.months import month_id_of_date, month_index
 from tradepanel.functions.numbers import total
 from tradepanel.operators import customs, macro
 from tradepanel.operators.customs import LINE_KEYS, MIN_PRODUCTS
+from tradepanel.operators.joins import as_lookup, attach
+from tradepanel.sources import schemas
 from tradepanel.sources.stored_table import StoredTable, occurs_in
 from tradepanel.streaming.runner import StreamingJob, apply_changes, for_each_batch, with_batch_id
 
@@ -70,10 +72,12 @@ def start_enriched_lines(
     reason = F.concat_ws(
         ", ", *[F.when(F.col(name).isNull(), f"no {name}") for name in _ENRICHMENT_KEYS]
     )
+    code_list = names if names is not None else local_frame(spark, [], schemas.HS4_NAMES)
+    product_names = as_lookup(customs.product_names(code_list))
 
     def enrich(batch: DataFrame) -> DataFrame:
         usable = batch.where(is_usable).withColumn("product_id_hs4", hs4_prefix("product_id"))
-        named = customs.with_product_names(usable, names).select(
+        named = attach(usable, product_names, ["product_id_hs4"]).select(
             "batch_id",
             "reporter",
             *_ENRICHMENT_KEYS,
