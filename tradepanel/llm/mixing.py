@@ -94,9 +94,14 @@ def allot(
 
 
 def mix(
-    docs: DataFrame, recipe: Recipe, doc_id: str = "doc_id", text: str = "text", source: str = "source"
+    docs: DataFrame,
+    recipe: Recipe,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    numbered: bool = True,
 ) -> DataFrame:
-    """The mixed corpus, measured in words: one row per document and `epoch`, counted from 0.
+    """The mixed corpus, measured in words. If `numbered`, a document's repeats get an `epoch`.
 
     The document at a source's cut ends after its last allotted word. Documents without words, null
     texts included, are left out. Otherwise odd rows fare as in `allot`.
@@ -113,7 +118,7 @@ def mix(
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr("int((taken - 1) div size)"))))
         .withColumn("row", F.col("row").withField(text, kept))
     )
-    return unpack(copies, "epoch")
+    return unpack(copies, "epoch") if numbered else unpack(copies)
 
 
 def _sum_before(partition: Sequence[str], order: Sequence[str]) -> Column:

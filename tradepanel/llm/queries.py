@@ -5,11 +5,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradepanel.llm import mixing, pieces, secret_scan, top_k, url_filter
+from tradepanel.llm import (
+    jaccard,
+    main_text,
+    mixing,
+    pieces,
+    secret_scan,
+    substrings,
+    top_k,
+    toxicity,
+    url_filter,
+)
 from tradepanel.llm.frames import settle
 from tradepanel.llm.url_filter import Rule
 from tradepanel.llm.words import word_count
-from tradepanel.sources.tables import read_table
+from tradepanel.sources.tables import read_table, read_tables
 
 RECIPE = mixing.Recipe(mixing.repeating_weights(5, 2, 1), scale=1.5, max_epochs=2)
 MERGE_DROPOUT = 0.1
@@ -26,6 +36,12 @@ def piece_model_path(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def severity_model(spark: SparkSession, data_dir: str) -> toxicity.SeverityModel:
+    """The model of a data folder's labels, whose toxic flag is divided into three grades."""
+    docs, labels = read_tables(spark, data_dir, "documents", "labels")
+    return toxicity.fit(docs, labels, grade="toxic", levels=3)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as `kind:start:end`, counted by base kind and by verdict.
 
@@ -73,6 +89,12 @@ def piece_encoding(
     return pieces.encode(docs, piece_model_path(tokenizer_dir), MERGE_DROPOUT).drop("text")
 
 
+def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity, from 0 to 3, and whether it is judged toxic."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return severity_model(spark, data_dir).score(docs).drop("text")
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth vector, the ten others with the highest quantised inner product."""
     vectors = top_k.quantize(read_table(spark, data_dir, "embeddings"), 1024, "vec_id", "embedding")
@@ -92,3 +114,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "verdict",
         F.when(~by_site, F.col("rule")).alias("glob"),
     )
+
+
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linking those whose 4-word shingles are at least 85% alike."""
+    return jaccard.classes(read_table(spark, data_dir, "documents"), n=4, threshold=0.85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeats of 35 words, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return substrings.remove_repeats(docs, window=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, and how many of its words were its host's template."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return main_text.extract(pages).select("page_id", "url", "text", n_chars, "n_template_words")

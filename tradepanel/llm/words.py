@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tradepanel.llm.hashing import span_hashes, spread
+from tradepanel.llm.hashing import offsets_of, span_hashes, spread
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -60,3 +60,13 @@ class Words:
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the starting word, within that text, of every run of `width` words."""
         return spread(np.maximum(self.counts() - width + 1, 0))
+
+    def joined(self, chosen: np.ndarray) -> pa.Array:
+        """Each text's chosen words, joined by single spaces."""
+        # Words and the gaps between them are the alternate elements of one array over `data`.
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(self.data)]
+        parts = pa.Array.from_buffers(pa.string(), len(edges) - 1, buffers)
+        offsets = offsets_of(chosen)[self.first].astype(np.int32)
+        lists = pa.ListArray.from_arrays(offsets, parts.take(2 * np.flatnonzero(chosen)))
+        return pc.binary_join(lists, " ")
