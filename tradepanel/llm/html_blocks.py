@@ -28,7 +28,7 @@ _BLOCKS = frozenset(
 _UNSEEN = frozenset("audio button canvas iframe noscript object select svg template video".split())
 _SELF_ENDING = frozenset("dd dt li td th tr".split())
 
-# Elements, and words in class names, ids and roles, that mark what surrounds an article or holds it.
+# Elements, and words in class names, ids and roles, that mark an article or its surroundings.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments

@@ -1,8 +1,8 @@
 """Extract the main text of web pages by removing what their host repeats.
 
-The token streams of a host's distinct pages are concatenated and suffix-sorted, which lines up every
-run of tokens that several pages share. Runs on enough of the pages are the host's template. What
-they cover is removed, along with what the markup itself declares to be no part of the article.
+The token streams of a host's distinct pages are concatenated and suffix-sorted, which lines up
+every run of tokens that several pages share. Runs on enough of the pages are the host's template.
+What they cover is removed, along with what the markup itself declares to be no part of the article.
 
 A large host is dealt into shards. A run on some share of all its pages is on at least that share of
 one shard, so the shards' suffix arrays propose the runs, and a second pass counts them host-wide.
@@ -84,7 +84,7 @@ def host_templates(
     """
     hosted = pages.select(host_of(F.col(url)), html).toDF("host", "html")
     hosted = hosted.where("host != '' AND html IS NOT NULL")
-    sizes = hosted.select("host", F.xxhash64("html"), F.octet_length("html").alias("bytes")).distinct()
+    sizes = hosted.selectExpr("host", "xxhash64(html)", "octet_length(html) AS bytes").distinct()
     n_shards = F.ceil(F.sum("bytes") / settings.shard_bytes).cast("int").alias("shards")
     large = as_lookup(sizes.groupBy("host").agg(n_shards).where("shards > 1"))
     shards = (
@@ -97,7 +97,9 @@ def host_templates(
         .groupBy("host", "shard")
     )
     proposed = (
-        shards.applyInArrow(lambda shard: _propose(shard, settings), "host string, shards int, run long")
+        shards.applyInArrow(
+            lambda shard: _propose(shard, settings), "host string, shards int, run long"
+        )
         .distinct()
         .select("host", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"), "run")
     )
@@ -174,12 +176,12 @@ def _extract_slice(pages: pa.Array, outer: pa.Array, inner: pa.Array, length: in
     return [texts, n_template_words]
 
 
-def _coverage(runs: np.ndarray, template: pa.Array | None, length: int, n_tokens: int) -> np.ndarray:
+def _coverage(runs: np.ndarray, template: pa.Array | None, length: int, size: int) -> np.ndarray:
     if not template:
-        return np.zeros(n_tokens, bool)
+        return np.zeros(size, bool)
     known = template.to_numpy()
     starts = np.flatnonzero(known.take(np.searchsorted(known, runs), mode="clip") == runs)
-    return covered_by(starts, starts + length, n_tokens)
+    return covered_by(starts, starts + length, size)
 
 
 def _unique_runs(blocks: list[Block], covered: np.ndarray, length: int) -> list[list[str]]:
@@ -215,7 +217,8 @@ def _article(blocks: list[Block], around: list[list[str]], anywhere: list[list[s
     else:
         body = [at for at in prose if unique and unique[0] <= at <= unique[-1]]
     if body and not any(blocks[at].is_title for at in body):
-        body[:0] = [at for at in prose if at < body[0] and blocks[at].is_title and anywhere[at]][-1:]
+        titles = [at for at in prose if at < body[0] and blocks[at].is_title and anywhere[at]]
+        body = titles[-1:] + body
     # Where a host's pages are all near copies, the article is repeated whole; it is kept whole.
     return [anywhere[at] for at in body if anywhere[at]] or [blocks[at].words for at in body]
 

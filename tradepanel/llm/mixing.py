@@ -11,11 +11,11 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import cycle
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradepanel.llm.frames import arrow_schema, pack, settle, shuffle_partitions, unpack
+from tradepanel.columns import local_frame
+from tradepanel.llm.frames import pack, settle, shuffle_partitions, unpack
 from tradepanel.llm.words import WORD, word_count
 from tradepanel.operators.joins import as_lookup
 
@@ -36,7 +36,7 @@ def repeating_weights(*pattern: float) -> Weights:
 class Recipe:
     """The mix is `scale` times the corpus, and repeats no source more than `max_epochs` times.
 
-    A source without a weight is left out. What a source cannot supply goes to the others, by weight.
+    A source without a weight is left out. What one cannot supply goes to the others, by weight.
     """
 
     weights: Weights
@@ -122,7 +122,8 @@ def mix(
 
 
 def _sum_before(partition: Sequence[str], order: Sequence[str]) -> Column:
-    so_far = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(*partition).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return F.sum("size").over(so_far) - F.col("size")
 
 
@@ -131,10 +132,9 @@ def _budgets(totals: DataFrame, recipe: Recipe) -> DataFrame:
     sizes = dict(totals.groupBy("range.source").sum("size").take(MAX_SOURCES + 1))
     if len(sizes) > MAX_SOURCES:
         raise ValueError(f"A mix can weigh at most {MAX_SOURCES} sources; group them first")
-    schema = arrow_schema("source string, source_size long, target double, epochs long, rest long")
+    schema = "source string, source_size long, target double, epochs long, rest long"
     budgets = [
         (source, sizes[source], float(target), *divmod(math.floor(target), sizes[source] or 1))
         for source, target in recipe.targets(sizes).items()
     ]
-    records = [dict(zip(schema.names, budget)) for budget in budgets]
-    return totals.sparkSession.createDataFrame(pa.Table.from_pylist(records, schema))
+    return local_frame(totals.sparkSession, budgets, schema)

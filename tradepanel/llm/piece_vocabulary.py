@@ -83,7 +83,8 @@ class Vocabulary:
 
         scores = [-model.get_score(at) for at in range(self.none)]
         # A lower rank merges first; equal scores have equal ranks, and `none` has the last.
-        self.ranks = np.append(np.unique(scores, return_inverse=True)[1], self.none).astype(np.int32)
+        _, ranks = np.unique(scores, return_inverse=True)
+        self.ranks = np.append(ranks, self.none).astype(np.int32)
         spellings = {at: piece.encode() for piece, at in ids.items()}
         spellings.update({at: bytes([byte]) for byte, at in enumerate(byte_ids)})
         self.spellings = pa.array([spellings.get(at, b"") for at in range(self.none)])

@@ -78,9 +78,9 @@ class _Agenda:
     `pieces[i]` starts at character i, and `offered[i]` is what it would merge into with the next.
     """
 
-    def __init__(self, pieces: np.ndarray, keys: np.ndarray, vocabulary: Vocabulary, dropout: float):
+    def __init__(self, pieces: np.ndarray, keys: np.ndarray, vocabulary: Vocabulary, rate: float):
         self.pieces, self.keys, self.vocabulary = pieces, keys, vocabulary
-        self.skip_below = round(dropout * 2**32)
+        self.skip_below = round(rate * 2**32)
         self.offered = vocabulary.merges.get(pieces, np.roll(pieces, -1))
         self.previous, self.next = np.arange(-1, len(pieces) - 1), np.arange(1, len(pieces) + 1)
         self.absorbed, self.skipped = np.zeros(len(pieces), bool), np.zeros(len(pieces), np.uint8)
@@ -107,7 +107,8 @@ class _Agenda:
             runs = np.flatnonzero(least < empty)
             place = least.take(runs) & _PLACE_MASK
             if 2 * len(runs) < len(starts):
-                entries, starts, runs = entries.take(runs, axis=1), starts[runs], np.arange(len(runs))
+                entries, starts = entries.take(runs, axis=1), starts[runs]
+                runs = np.arange(len(runs))
             cells = entries.reshape(-1)
             cells[place * np.int64(len(starts)) + runs] = empty
             merged, changed = self._try_merges(starts.take(runs) + place)
@@ -152,7 +153,8 @@ def _encode(
     texts: pa.Array, row_keys: np.ndarray, vocabulary: Vocabulary, dropout: float
 ) -> tuple[pa.Array, np.ndarray]:
     # Every text is preceded by a divider that merges with nothing, and one more closes the slice.
-    spaced = [f"\0{vocabulary.prefix}{text}" if text else "\0" for text in texts.to_pylist()] + ["\0"]
+    spaced = [f"\0{vocabulary.prefix}{text}" if text else "\0" for text in texts.to_pylist()]
+    spaced.append("\0")
     lengths = np.fromiter(map(len, spaced), np.int64)
     dividers = offsets_of(lengths)[:-1]
     points = np.frombuffer("".join(spaced).encode("utf-32-le"), "<u4")

@@ -104,7 +104,7 @@ class _Scheme:
         text, place = unpack_slots(repeats)
         at = words.first[text] + place
         removed = covered_by(at, at + self.window, len(words.starts))
-        removed |= np.repeat(copied.to_numpy(zero_copy_only=False) & (counts >= self.window), counts)
+        removed |= np.repeat(np.asarray(copied) & (counts >= self.window), counts)
         return [counts, np.diff(offsets_of(removed)[words.first]), words.joined(~removed)]
 
 

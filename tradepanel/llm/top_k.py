@@ -32,7 +32,7 @@ def quantize(vectors: DataFrame, scale: float, vec_id: str, vector: str) -> Data
         F.col(vec_id).cast("long").alias("vec_id"), weights.alias("weights")
     )
     terms = F.array_compact(F.transform("weights", lambda weight, at: F.when(weight != 0, at)))
-    return dense.select("vec_id", terms.alias("terms"), F.array_remove("weights", 0).alias("weights"))
+    return dense.withColumns({"terms": terms, "weights": F.array_remove("weights", 0)})
 
 
 def search(

@@ -34,7 +34,8 @@ class Lexicon:
         text, terms, lengths = _terms(texts)
         width = len(self.terms) + 1
         column = pc.index_in(terms, pa.array(self.terms)).fill_null(-1).to_numpy()
-        cells = np.concatenate([(text * width + column)[column >= 0], width * np.arange(len(texts)) + width - 1])
+        length_cells = width * np.arange(1, len(texts) + 1) - 1
+        cells = np.concatenate([(text * width + column)[column >= 0], length_cells])
         cells, counts = np.unique(cells, return_counts=True)
         row, column = np.divmod(cells, width)
         value = np.log2(1 + counts) * np.append(self.lift, 0)[column]
@@ -62,7 +63,8 @@ class SeverityModel:
             features = self.lexicon.features(texts)
             reached = ordinal.at_least(features.times(self.weights), self.thresholds)
             reached[features.value[features.column == features.shape[1] - 1] == 0] = 0
-            return [reached.sum(axis=1), (reached > 0.5).sum(axis=1), reached[:, 0], reached[:, 0] > cutoff]
+            toxic = reached[:, 0]
+            return [reached.sum(axis=1), (reached > 0.5).sum(axis=1), toxic, toxic > cutoff]
 
         columns = "severity double, grade int, p_toxic double, is_toxic boolean"
         return add_columns(docs, [F.col(text)], compute, columns)
@@ -102,7 +104,8 @@ def fit(
     toxic = F.col("grade") > 0
     n_toxic, n_clean = examples.agg(F.count_if(toxic), F.count_if(~toxic)).first()
     if not (n_toxic and n_clean):
-        return SeverityModel(Lexicon(np.empty(0, np.int64), np.empty(0)), np.zeros(1), np.full(1, np.inf))
+        no_terms = Lexicon(np.empty(0, np.int64), np.empty(0))
+        return SeverityModel(no_terms, np.zeros(1), np.full(1, np.inf))
     lexicon = _choose_terms(examples, n_toxic, n_clean, max_terms)
     features, grades = _collect_features(examples, lexicon)
     if levels:
@@ -151,14 +154,16 @@ def _choose_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: in
     return Lexicon(chosen["term"].to_numpy(), chosen["lift"].to_numpy())
 
 
-def _collect_features(examples: DataFrame, lexicon: Lexicon) -> tuple[ordinal.SparseRows, np.ndarray]:
+def _collect_features(
+    examples: DataFrame, lexicon: Lexicon
+) -> tuple[ordinal.SparseRows, np.ndarray]:
     """The examples' sparse rows and grades, in an order that no partitioning affects."""
 
     def compute(keys: pa.Array, texts: pa.Array, grades: pa.Array) -> list:
         features = lexicon.features(texts)
         offsets = offsets_of(np.bincount(features.row)).astype(np.int32)
-        lists = (pa.ListArray.from_arrays(offsets, part) for part in (features.column, features.value))
-        return [keys, grades, *lists]
+        parts = features.column, features.value
+        return [keys, grades, *(pa.ListArray.from_arrays(offsets, part) for part in parts)]
 
     keyed = examples.select(F.xxhash64("text"), "text", "grade")
     schema = "key long, grade int, columns array<int>, values array<double>"
