@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The piece ids of every row. A document's repeats are numbered, and each is cut differently."""
+    """The piece ids of every row. A document's repeats are numbered, and cut differently."""
     epoch = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text"))) - 1
     numbered = docs.withColumn("epoch", epoch)
     encoded = pieces.encode(numbered, piece_model_path(), MERGE_DROPOUT, key=["doc_id", "epoch"])
