@@ -1,14 +1,20 @@
 """Read headered CSV files by column name, although their columns and encodings differ.
 
 Spark binds the columns of a multi-file scan by position and garbles bytes that are not in the
-stated encoding. One distributed pass therefore finds each file's header and encoding, and the
-files of each such layout are then read by a scan of their own.
+stated encoding. One distributed pass therefore finds each file's header, encoding and damaged
+lines, and the files of each such layout are then read by a scan of their own.
+
+A row is a line, so a large file is shared by many tasks, and a line with an unpaired quote cannot
+swallow its neighbours. Fields span lines only where that has been declared: for all inputs by a
+setting, or for one folder by a marker file, which this library's writers leave.
 """
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +29,24 @@ from tradepanel.columns import (
 from tradepanel.functions import csv_lines
 from tradepanel.sources import files, schemas
 
-# Added to every row: its table's name, and a value that sorts the rows in file order.
-TABLE_NAME, FILE_ORDER = "_table_name", "_file_order"
+CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
+MULTILINE_SETTING, MULTILINE_MARKER = "spark.tradepanel.csvMultiLine", "_MULTILINE"
+
+# Added to every row: its file and table, a value that sorts the rows in file order, and the
+# line's text if it has been rejected.
+FILE_PATH, TABLE_NAME, FILE_ORDER = "_file_path", "_table_name", "_file_order"
+REJECTED_LINE = "_rejected_line"
 
 _URI, _SURPLUS = "_uri", "_surplus"
+# With a separator that no text holds and without quoting, a CSV scan gives whole data lines.
+_WHOLE_LINES = {"sep": "\uffff\ufffe\uffff", "quote": ""}
+
+
+class UnreadableFileError(ValueError):
+    """A file cannot be read whole, and reading only part of it would give wrong results."""
+
+    def __init__(self, path: str, reason: str):
+        super().__init__(f"Cannot read {path}: {reason}")
 
 
 @dataclass(frozen=True)
@@ -34,11 +54,12 @@ class _Layout:
     names: tuple[str, ...] = ()
     is_utf8: bool = True
     has_multiline_fields: bool = False
+    is_damaged: bool = False
 
 
 @dataclass(frozen=True)
 class CsvTables:
-    """The rows of the readable files as text, and what each of the other files lacks."""
+    """The rows of the readable files as text, and what is wrong with each of the others."""
 
     rows: DataFrame
     unreadable: dict[str, str]
@@ -49,7 +70,7 @@ def table_name(path: str) -> str:
     *_, folder, name = path.split("/")
     if folder.startswith("table="):
         return folder.removeprefix("table=")
-    return name.removesuffix(".gz").rpartition(".")[0]
+    return re.sub(r"(?i)\.[^.]*(\.gz|\.bz2)?$", "", name)
 
 
 def read_csv_tables(
@@ -58,42 +79,48 @@ def read_csv_tables(
     required: Sequence[str],
     renames: Mapping[str, str],
     skip_unreadable: bool = False,
+    reject_lines: bool = False,
     show_surplus: bool = False,
 ) -> CsvTables:
     """Unite files by column name, after `renames`; a column that a file lacks is null there.
 
-    A file without all `required` columns is an error, unless it may be skipped and others remain.
-    Fields beyond the header are ignored; with `show_surplus`, the first stays in the last column,
-    so that an unquoted 1,000 is not mistaken for 1.
+    A file that lacks a `required` column or has a line with an unpaired quote is an error, unless
+    it may be skipped and others remain. With `reject_lines`, such a line becomes a row that has
+    only its text instead. Fields beyond the header are ignored; with `show_surplus`, the first
+    stays in the last column, so that an unquoted 1,000 is not mistaken for 1.
     """
     layouts = _find_layouts(spark, paths)
     by_path = {files.path_of(uri): layout for uri, layout in layouts.items()}
     as_written = {new: old for old, new in renames.items()}
-    readable, lacking = defaultdict(list), {}
+    readable, reasons, errors = defaultdict(list), {}, []
     for path in paths:
         layout = by_path.get(path, _Layout())
         names = {renames.get(name, name) for name in layout.names}
         if missing := [as_written.get(name, name) for name in required if name not in names]:
-            lacking[path] = missing
+            reasons[path] = f"no {', '.join(missing)}"
+            errors.append(MissingColumnsError(path, missing))
+        elif layout.is_damaged and not reject_lines:
+            hint = f"if fields span lines, set {MULTILINE_SETTING}"
+            reasons[path] = f"a line has an unpaired quote; {hint}"
+            errors.append(UnreadableFileError(path, reasons[path]))
         else:
             readable[layout].append(path)
-    if lacking and not (skip_unreadable and readable):
-        raise MissingColumnsError(*next(iter(lacking.items())))
+    if errors and not (skip_unreadable and readable):
+        raise errors[0]
 
     rows = union_by_name(
         _scan(spark, members, layout, renames, show_surplus) for layout, members in readable.items()
     )
-    tables = [(uri, table_name(files.path_of(uri))) for uri in layouts]
-    named = rows.join(local_frame(spark, tables, f"{_URI} STRING, {TABLE_NAME} STRING"), _URI)
-    reasons = {path: f"no {', '.join(missing)}" for path, missing in lacking.items()}
-    return CsvTables(named.drop(_URI), reasons)
+    origins = [(uri, path, table_name(path)) for uri, path in zip(layouts, by_path)]
+    schema = f"{_URI} STRING, {FILE_PATH} STRING, {TABLE_NAME} STRING"
+    return CsvTables(rows.join(local_frame(spark, origins, schema), _URI).drop(_URI), reasons)
 
 
 def _find_layouts(spark: SparkSession, paths: Sequence[str]) -> dict[str, _Layout]:
-    """The layout of each file that is not empty, by URI. Like a listing, it is one row per file."""
+    """The layout of each file that is not empty, by URI. Each distinct header is fetched once."""
     raw = F.col("value").cast("binary")
     positioned = F.struct(F.monotonically_increasing_id(), raw.alias("raw"))
-    facts = (
+    groups = (
         spark.read.text(list(map(files.literal_path, paths)))
         .select(
             F.col("_metadata.file_path").alias("uri"),
@@ -104,15 +131,27 @@ def _find_layouts(spark: SparkSession, paths: Sequence[str]) -> dict[str, _Layou
         .groupBy("uri")
         .agg(
             F.bool_and("is_utf8").alias("is_utf8"),
-            F.bool_and("has_paired_quotes").alias("has_paired_quotes"),
+            F.count_if(~F.col("has_paired_quotes")).alias("n_unpaired"),
             F.min("line")["raw"].alias("header"),
         )
+        .groupBy("header", "is_utf8")
+        .agg(F.collect_list(F.struct("uri", "n_unpaired")).alias("members"))
     )
+    everywhere = spark.conf.get(MULTILINE_SETTING, "false").lower() == "true"
+
+    @cache
+    def is_declared(folder: str) -> bool:
+        result = re.sub(r"/table=[^/]*$", "", folder)
+        return everywhere or files.exists(spark, f"{result}/{MULTILINE_MARKER}")
+
     layouts = {}
-    for file in facts.collect():
-        header = bytes(file.header).decode("utf-8-sig" if file.is_utf8 else "latin-1")
-        names = tuple(next(csv.reader([header]), []))
-        layouts[file.uri] = _Layout(names, file.is_utf8, not file.has_paired_quotes)
+    for header, is_utf8, members in groups.collect():
+        text = bytes(header).decode("utf-8-sig" if is_utf8 else "latin-1")
+        names = tuple(next(csv.reader([text]), []))
+        for uri, n_unpaired in members:
+            folder = files.path_of(uri).rpartition("/")[0]
+            spans_lines = n_unpaired > 0 and n_unpaired % 2 == 0 and is_declared(folder)
+            layouts[uri] = _Layout(names, is_utf8, spans_lines, n_unpaired > 0 and not spans_lines)
     return layouts
 
 
@@ -123,24 +162,28 @@ def _scan(
     renames: Mapping[str, str],
     show_surplus: bool,
 ) -> DataFrame:
-    """Read files of one layout as text. Only those with line breaks in fields cannot be split."""
+    """Read files of one layout as text. The lines of damaged ones are judged before parsing."""
     written = distinct_names(name or "unnamed" for name in layout.names)
     names = distinct_names(renames.get(name, name) for name in written)
     surplus = [_SURPLUS] if show_surplus else []
+    schema = schemas.schema(**dict.fromkeys(written + surplus, schemas.TEXT))
     order = F.struct(
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("position"),
     )
-    rows = spark.read.csv(
-        list(map(files.literal_path, paths)),
-        schema=schemas.schema(**dict.fromkeys(written + surplus, schemas.TEXT)),
-        header=True,
-        escape='"',
-        encoding="UTF-8" if layout.is_utf8 else "ISO-8859-1",
-        multiLine=layout.has_multiline_fields,
-    )
-    rows = rows.select("*", "_metadata.file_path", order).toDF(*names, *surplus, _URI, FILE_ORDER)
+    reader = spark.read.options(header=True, encoding="UTF-8" if layout.is_utf8 else "ISO-8859-1")
+    paths = list(map(files.literal_path, paths))
+    if layout.is_damaged:
+        line, is_sound = F.col("line"), csv_lines.has_paired_quotes(F.col("line"))
+        parsed = F.from_csv(F.when(is_sound, line), schema.toDDL(), {"escape": '"'})
+        rows = reader.csv(paths, "line STRING", **_WHOLE_LINES)
+        fields = F.inline_outer(F.array(parsed)), F.when(~is_sound, line)
+    else:
+        rows = reader.csv(paths, schema, escape='"', multiLine=layout.has_multiline_fields)
+        fields = "*", F.lit(None).cast("string")
+    rows = rows.select(*fields, "_metadata.file_path", order)
+    rows = rows.toDF(*names, *surplus, REJECTED_LINE, _URI, FILE_ORDER)
     if not show_surplus:
         return rows
     last = as_column(names[-1])

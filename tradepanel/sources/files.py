@@ -1,6 +1,9 @@
 """Small operations on files, through the file system that Spark uses for the path."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -17,6 +20,40 @@ def _qualified(spark: SparkSession, path: str) -> JavaObject:
     return file_system.makeQualified(location)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a glob names, without looking inside them."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def publish(spark: SparkSession, staged: str, path: str) -> None:
+    """Give a finished file its final name, in place of any earlier version."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    source, target = _qualified(spark, staged), _qualified(spark, path)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(source, target, options)
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder, hidden from scans of `parent`, that is removed again afterwards."""
+    path = f"{parent}/_staging-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or None if there is no such file."""
     file_system, location = _locate(spark, path)

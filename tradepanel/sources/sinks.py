@@ -13,6 +13,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tradepanel.columns import SUBMISSION_KEY, ColumnOrName, as_column
 from tradepanel.functions.codes import path_safe
 from tradepanel.functions.months import year_of
+from tradepanel.sources import files
+from tradepanel.sources.csv_tables import MULTILINE_MARKER
 from tradepanel.sources.inputs import SUBMISSION_HEADER
 
 # Standard CSV: quotes are doubled, and spaces around a value are part of it.
@@ -59,6 +61,7 @@ def write_tables(
         .partitionBy("table")
         .csv(folder, **_CSV_OPTIONS)
     )
+    _allow_line_breaks(rows.sparkSession, folder)
 
 
 def read_back(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -70,19 +73,41 @@ def read_back(spark: SparkSession, folder: str, schema: StructType) -> DataFrame
 def write_table(rows: DataFrame, folder: str, sort_by: Sequence[str]) -> None:
     """Replace a folder with one sorted table."""
     rows.orderBy(*sort_by).write.mode("overwrite").csv(folder, **_CSV_OPTIONS)
+    _allow_line_breaks(rows.sparkSession, folder)
+
+
+def _allow_line_breaks(spark: SparkSession, folder: str) -> None:
+    files.write_text(spark, f"{folder}/{MULTILINE_MARKER}", "Quoted fields may hold line breaks.\n")
 
 
 def write_submission(rows: DataFrame, folder: str) -> None:
     """Write the five-column submission: every field quoted, values in plain dollars and cents."""
+    fields = rows.orderBy(*SUBMISSION_KEY).select(_submission_fields())
+    fields.write.mode("overwrite").csv(folder, quoteAll=True, **_CSV_OPTIONS)
+
+
+def write_single_submissions(rows: DataFrame, folder: str, table: Column) -> None:
+    """Write each `table` of a submission as exactly one file, in a new folder."""
     (
-        rows.orderBy(*SUBMISSION_KEY)
-        .select(*SUBMISSION_KEY, F.format_string("%.2f", "trade_value"))
-        .toDF(*SUBMISSION_HEADER)
-        .write.mode("overwrite")
+        rows.select(table.alias("table"), *_submission_fields())
+        .repartition("table")
+        .sortWithinPartitions("table", *SUBMISSION_HEADER)
+        .write.option("maxRecordsPerFile", 0)
+        .partitionBy("table")
         .csv(folder, quoteAll=True, **_CSV_OPTIONS)
     )
 
 
+def write_empty_submission(spark: SparkSession, path: str) -> None:
+    """Write a submission file that has only its header."""
+    files.write_text(spark, path, ",".join(f'"{name}"' for name in SUBMISSION_HEADER) + "\n")
+
+
+def _submission_fields() -> list[Column]:
+    fields = [*map(F.col, SUBMISSION_KEY), F.format_string("%.2f", "trade_value")]
+    return [field.alias(name) for field, name in zip(fields, SUBMISSION_HEADER)]
+
+
 def write_report(report: DataFrame, folder: str) -> DataFrame:
     """Replace a folder with a sorted report in JSON Lines, and return the report as stored."""
     report.orderBy(*report.columns).write.mode("overwrite").json(folder, ignoreNullFields=False)
