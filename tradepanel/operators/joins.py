@@ -1,11 +1,12 @@
 """Join lookup tables to trade rows, whose keys may be very frequent."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from tradepanel.columns import quoted
+from tradepanel.columns import local_frame, quoted
 from tradepanel.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.tradepanel.broadcastLimitBytes"
@@ -23,7 +24,11 @@ def as_lookup(table: DataFrame) -> DataFrame:
     merge-joined; because it is read from a checkpoint, both sides are then plain shuffles,
     which is the only shape in which adaptive execution splits a hot key over many tasks.
     """
-    table = materialize(table)
+    return stored_as_lookup(materialize(table))
+
+
+def stored_as_lookup(table: DataFrame) -> DataFrame:
+    """Like `as_lookup`, for a table that is already a checkpoint, a file or local rows."""
     row_bytes = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_field_bytes, table.schema)])
     size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
@@ -41,6 +46,12 @@ def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
     return joined.selectExpr(*map(quoted, kept + added))
 
 
+def rows_of_groups(rows: DataFrame, by: Sequence[str], keys: Iterable[tuple]) -> DataFrame:
+    """The rows of one wave of groups, whose fixed size bounds what is broadcast."""
+    wanted = local_frame(rows.sparkSession, keys, rows.select(*by).schema)
+    return rows.join(F.broadcast(wanted), list(by), "left_semi")
+
+
 def _field_bytes(field: StructField) -> str:
     name = quoted(field.name)
     if isinstance(field.dataType, StringType | BinaryType):
