@@ -1,10 +1,12 @@
 """Where a job puts its results and reports."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradepanel.columns import local_frame
 from tradepanel.sources import files, sinks
 
 log = logging.getLogger(__name__)
@@ -44,6 +46,15 @@ class JobOutput:
         if count := self.report(name, problems).count():
             log.warning("%s: %d, listed in %s", name, count, self.path(f"reports/{name}"))
 
+    def warn_of_files(self, name: str, reasons: Mapping[str, str]) -> None:
+        """Like `warn`, for the files that a job passed over."""
+        self.warn(name, local_frame(self.spark, reasons.items(), "path STRING, reason STRING"))
+
+    def write_parquet(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a Parquet table, and return it as stored."""
+        rows.write.mode("overwrite").parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name))
+
     def write_trade(self, name: str, trade: DataFrame, table: Column) -> DataFrame:
         """Write trade rows as CSV tables, report what reading them back finds, and return that."""
         sinks.write_tables(trade, self.path(name), table)

@@ -12,7 +12,8 @@ from tradepanel.queries.preparation_sql import (
 )
 
 _CUSTOMS_DAYS = "BETWEEN DATE '2022-12-31' AND DATE '2024-11-30'"
-_ALL_DAYS = "BETWEEN DATE '2020-12-31' AND DATE '2025-09-30'"
+_PANEL_DAYS = "BETWEEN DATE '2020-12-31' AND DATE '2025-09-30'"
+_ALL_DAYS = "IS NOT NULL"
 
 _RATE_COLUMNS = [f"fx_{currency.lower()}" for currency in CURRENCIES]
 _INDICATOR_COLUMNS = [
@@ -28,10 +29,11 @@ def month_of(day: str) -> str:
     return f"strftime({day}, '%Y%m')::INTEGER"
 
 
-MONTHLY_RATES = f"""
+def _rates(days: str) -> str:
+    return f"""
     WITH answers AS (
         SELECT request_date, payload FROM fx_payloads
-        WHERE base_currency = 'USD' AND request_date {_CUSTOMS_DAYS}
+        WHERE base_currency = 'USD' AND request_date {days}
           AND request_date = last_day(request_date) AND http_status = 200
           AND try(json_type(payload)) = 'OBJECT'
         QUALIFY row_number() OVER (
@@ -43,7 +45,7 @@ MONTHLY_RATES = f"""
            currency, (payload -> 'rates' -> currency)::DOUBLE AS rate
     FROM entries
     WHERE json_type(payload -> 'rates' -> currency) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-"""
+    """
 
 
 def _prices(days: str) -> str:
@@ -66,13 +68,13 @@ def _prices(days: str) -> str:
     """
 
 
-def _wide_rates() -> str:
+def _wide_rates(days: str) -> str:
     columns = [
         f"max(rate) FILTER (currency = '{currency}') AS {column}"
         for currency, column in zip(CURRENCIES, _RATE_COLUMNS)
     ]
     return f"""
-    SELECT month_id_join AS month_id, {", ".join(columns)} FROM ({MONTHLY_RATES}) GROUP BY 1
+    SELECT month_id_join AS month_id, {", ".join(columns)} FROM ({_rates(days)}) GROUP BY 1
     """
 
 
@@ -81,17 +83,19 @@ def _wide_prices(days: str) -> str:
     return f"SELECT month_id_join AS month_id, {columns} FROM ({_prices(days)}) GROUP BY 1"
 
 
-def _with_market(trade: str) -> str:
+def _with_market(trade: str, days: str) -> str:
     return f"""
     SELECT * FROM ({trade})
-    LEFT JOIN ({_wide_rates()}) USING (month_id)
-    LEFT JOIN ({_wide_prices(_CUSTOMS_DAYS)}) USING (month_id)
+    LEFT JOIN ({_wide_rates(days)}) USING (month_id)
+    LEFT JOIN ({_wide_prices(days)}) USING (month_id)
     """
 
 
+MONTHLY_RATES = _rates(_CUSTOMS_DAYS)
+
 MONTHLY_PRICES = _prices(_CUSTOMS_DAYS)
 
-TRADE_WITH_MARKET = _with_market(PREPARED_TRADE)
+TRADE_WITH_MARKET = _with_market(PREPARED_TRADE, _CUSTOMS_DAYS)
 
 IS_SELECTED_INDICATOR = """(
     price_type = 'Constant prices' AND s_adjustment = 'Seasonally adjusted (SA)'
@@ -155,7 +159,7 @@ TRADE_WITH_MACRO = with_macro(f"""
     SELECT 'customs' AS feed, * FROM ({PREPARED_TRADE})
 """)
 
-FULLY_ENRICHED_TRADE = _with_market(TRADE_WITH_MACRO)
+FULLY_ENRICHED_TRADE = _with_market(TRADE_WITH_MACRO, _ALL_DAYS)
 
 ENRICHMENT_COVERAGE = f"""
     SELECT feed, reporter, month_id, count(*) AS n_rows,
@@ -187,7 +191,7 @@ MODELLING_PANEL = f"""
                {", ".join([*_INDICATOR_COLUMNS, "reer", *COMMODITIES])}
         FROM trade
         JOIN largest USING (reporter, month_id, trade_flow_name, country_name, country_id)
-        LEFT JOIN ({_wide_prices(_ALL_DAYS)}) USING (month_id)
+        LEFT JOIN ({_wide_prices(_PANEL_DAYS)}) USING (month_id)
     )
     SELECT * FROM observed
     UNION BY NAME
