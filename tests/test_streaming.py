@@ -8,11 +8,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_data import extract_files
-from tests.support import assert_same_table, duckdb_views, rows_of, write_files, write_parquet
+from tests.support import (
+    assert_same_table,
+    data_files,
+    duckdb_views,
+    rows_of,
+    write_files,
+    write_parquet,
+)
 from tradepanel.plans import watching
 from tradepanel.plans.enrichment import MacroSources
 from tradepanel.queries import preparation_sql, streams_sql
 from tradepanel.sources import schemas
+from tradepanel.sources.csv_tables import UnreadableFileError
 
 # Each job with the table that arrives, its other arguments and the SQL of its final result.
 JOBS = [
@@ -89,6 +97,48 @@ def test_restarts_and_a_replayed_batch_change_nothing(
         assert set_aside.count() == len(rows) - result.count()
 
 
+@pytest.mark.parametrize(
+    ("at", "stored", "n_batches", "n_folders"),
+    [(0, "sums", 9, 8), (3, "rows", 20, 9), (5, "history", 9, 8)],
+)
+def test_batches_are_folded_even_if_the_folding_one_is_replayed(
+    spark, awkward_dir, tmp_path, at, stored, n_batches, n_folders
+):
+    job, table, arguments, sql = JOBS[at]
+    arrivals, folder = tmp_path / "arrivals", tmp_path / "job"
+    arrivals.mkdir()
+    rows = pq.read_table(f"{awkward_dir}/{table}.parquet")
+    part_of = np.random.default_rng(7).integers(0, n_batches, len(rows))
+    for parts in (range(8), range(8, n_batches)):
+        for part in parts:
+            pq.write_table(rows.filter(part_of == part), arrivals / f"{part}.parquet")
+        reports = job(
+            spark, str(arrivals), str(folder), files_per_batch=1, **arguments(awkward_dir)
+        )
+        forget_last_commit(folder)
+    (result,) = reports.values()
+    assert_same_table(result.toArrow(), duckdb_views(awkward_dir).sql(sql).to_arrow_table())
+    assert (folder / stored / "_batches").read_text() == str(n_batches)
+    assert sum(path.is_dir() for path in (folder / stored).iterdir()) == n_folders
+
+
+def test_one_arriving_row_writes_one_row_and_one_forecast(spark, small_dir, tmp_path):
+    arrivals, folder = tmp_path / "arrivals", tmp_path / "job"
+    arrivals.mkdir()
+    rows = pq.read_table(f"{small_dir}/trade_panel.parquet").sort_by([("month_id", "descending")])
+    for name, part in (("backlog", rows[1:]), ("latest", rows[:1])):
+        earlier = set(data_files(folder))
+        pq.write_table(part, arrivals / f"{name}.parquet")
+        watching.watch_panel(spark, str(arrivals), str(folder), 202101)
+    assert [pq.read_metadata(path).num_rows for path in set(data_files(folder)) - earlier] == [1, 1]
+
+
+def test_a_folder_of_csv_files_is_refused_before_the_stream_starts(spark, tmp_path):
+    write_files(tmp_path / "arrivals", {"QBA_2023.csv": "month_id\n"})
+    with pytest.raises(UnreadableFileError, match="QBA_2023.csv: this job watches Parquet"):
+        watching.watch_deliveries(spark, f"{tmp_path}/arrivals", f"{tmp_path}/job")
+
+
 def test_dropped_files_are_loaded_once_and_bad_ones_recorded(spark, awkward_dir, tmp_path):
     drop_folder, folder = tmp_path / "drop", tmp_path / "job"
     for part in range(2):

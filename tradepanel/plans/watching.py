@@ -1,7 +1,9 @@
 """Jobs that watch a folder of arriving files and keep a stored table current.
 
 With an `interval`, such as "5 minutes", a job runs until it is stopped. Without one it takes in
-what has arrived since its last run in the same `folder`, and ends.
+what has arrived since its last run in the same `folder`, and ends. A backlog is worked off in
+batches of `files_per_batch`, so a failure repeats only one of them. The drop folder holds CSV
+extracts; all other jobs watch Parquet files and refuse anything else.
 """
 
 from collections.abc import Sequence
@@ -17,6 +19,8 @@ from tradepanel.sources.commodities import read_catalog
 from tradepanel.sources.tables import stream_files
 from tradepanel.streaming import customs, extracts, forecasts, prices
 
+FILES_PER_BATCH = 1000
+
 
 def watch_customs(
     spark: SparkSession,
@@ -25,9 +29,10 @@ def watch_customs(
     names: str | None = None,
     min_products: int = MIN_PRODUCTS,
     interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> Reports:
     """Keep the prepared HS4 table current as customs lines arrive."""
-    lines = stream_files(spark, arrivals, schemas.CUSTOMS_LINES)
+    lines = stream_files(spark, arrivals, schemas.CUSTOMS_LINES, files_per_batch)
     code_list = inputs.HS4_NAMES.read_if_given(spark, names)
     job = customs.start_prepared_trade(lines, code_list, folder, min_products, interval)
     return {"prepared": job.finish()}
@@ -40,19 +45,24 @@ def watch_and_enrich_lines(
     sources: MacroSources,
     names: str | None = None,
     interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> Reports:
     """Append arriving customs lines with names and macro figures; quarantine the unusable."""
-    lines = stream_files(spark, arrivals, schemas.CUSTOMS_LINES)
+    lines = stream_files(spark, arrivals, schemas.CUSTOMS_LINES, files_per_batch)
     code_list, figures = inputs.HS4_NAMES.read_if_given(spark, names), macro_figures(spark, sources)
     enriched = customs.start_enriched_lines(lines, code_list, figures, folder, interval).finish()
     return {"enriched": enriched, "quarantine": customs.quarantine(spark, folder).read()}
 
 
 def watch_deliveries(
-    spark: SparkSession, arrivals: str, folder: str, interval: str | None = None
+    spark: SparkSession,
+    arrivals: str,
+    folder: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> Reports:
     """Keep daily counts of all, late and incomplete customs lines."""
-    lines = stream_files(spark, arrivals, schemas.CUSTOMS_LINES)
+    lines = stream_files(spark, arrivals, schemas.CUSTOMS_LINES, files_per_batch)
     return {"days": customs.start_delivery_monitor(lines, folder, interval).finish()}
 
 
@@ -62,19 +72,24 @@ def watch_drop_folder(
     folder: str,
     years: Sequence[int] = EXTRACT_YEARS,
     interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> Reports:
     """Load each monthly CSV extract once, as it lands, into the yearly tables."""
-    lines = extracts.watch_drop_folder(spark, drop_folder)
+    lines = extracts.watch_drop_folder(spark, drop_folder, files_per_batch)
     loaded = extracts.start_file_loader(lines, folder, years, interval).finish()
     skipped = extracts.skipped_files(spark, folder).read()
     return {"tables": extracts.describe_tables(loaded), "skipped_files": skipped}
 
 
 def watch_extract_rows(
-    spark: SparkSession, arrivals: str, folder: str, interval: str | None = None
+    spark: SparkSession,
+    arrivals: str,
+    folder: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> Reports:
     """Append each arriving extract row once, however often it is re-sent."""
-    rows = stream_files(spark, arrivals, schemas.EXTRACT_ROWS)
+    rows = stream_files(spark, arrivals, schemas.EXTRACT_ROWS, files_per_batch)
     return {"rows": extracts.start_distinct_rows(rows, folder, interval).finish()}
 
 
@@ -84,27 +99,38 @@ def watch_prices(
     folder: str,
     catalog: str | None = None,
     interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> Reports:
     """Keep the catalogued commodities' month-end prices current."""
-    observations = stream_files(spark, arrivals, schemas.COMMODITY_OBS)
+    observations = stream_files(spark, arrivals, schemas.COMMODITY_OBS, files_per_batch)
     series = read_catalog(spark, catalog)
     job = prices.start_month_end_prices(observations, series, folder, interval)
     return {"prices": job.finish()}
 
 
 def watch_panel(
-    spark: SparkSession, arrivals: str, folder: str, first_month: int, interval: str | None = None
+    spark: SparkSession,
+    arrivals: str,
+    folder: str,
+    first_month: int,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> Reports:
     """Keep every series' next-month baseline current as its panel rows arrive."""
-    rows = stream_files(spark, arrivals, schemas.TRADE_PANEL)
+    rows = stream_files(spark, arrivals, schemas.TRADE_PANEL, files_per_batch)
     return {"baselines": forecasts.start_baselines(rows, folder, first_month, interval).finish()}
 
 
 def watch_actuals(
-    spark: SparkSession, arrivals: str, submissions: str, folder: str, interval: str | None = None
+    spark: SparkSession,
+    arrivals: str,
+    submissions: str,
+    folder: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> Reports:
     """Keep the submissions' scores current as figures and corrections are published."""
-    published = stream_files(spark, arrivals, schemas.PUBLISHED_ACTUALS)
+    published = stream_files(spark, arrivals, schemas.PUBLISHED_ACTUALS, files_per_batch)
     entries = inputs.SUBMISSION.read(spark, submissions)
     job = forecasts.start_submission_scores(published, entries, folder, interval)
     return {"scores": job.finish()}

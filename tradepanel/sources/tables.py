@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tradepanel.sources.files import literal_path
+from tradepanel.sources.csv_tables import UnreadableFileError
+from tradepanel.sources.files import list_files, literal_path
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,7 +32,14 @@ def file_watcher(spark: SparkSession, files_per_batch: int | None = None) -> Dat
 def stream_files(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with a declared schema."""
+    """The Parquet files that arrive in a folder, as a stream with a declared schema.
+
+    Other formats are refused: a stream would bind CSV columns by position, whatever their names.
+    """
+    for file in list_files(spark, path):
+        if not file.lower().endswith(".parquet"):
+            hint = "convert it first; load-customs-files does that for customs lines"
+            raise UnreadableFileError(file, f"this job watches Parquet files only, so {hint}")
     return file_watcher(spark, files_per_batch).schema(schema).parquet(path)
 
 

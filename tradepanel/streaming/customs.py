@@ -11,7 +11,8 @@ from tradepanel.operators import customs, macro
 from tradepanel.operators.customs import LINE_KEYS, MIN_PRODUCTS
 from tradepanel.operators.joins import as_lookup, attach
 from tradepanel.sources import schemas
-from tradepanel.sources.stored_table import StoredTable, occurs_in
+from tradepanel.sources.stored_table import StoredTable
+from tradepanel.streaming.batch_log import BatchLog
 from tradepanel.streaming.runner import StreamingJob, apply_changes, for_each_batch, with_batch_id
 
 # A line is late if it lands at least this many calendar months after the month it reports.
@@ -31,23 +32,22 @@ def start_prepared_trade(
     """Keep the prepared HS4 table current.
 
     Each batch stores its own HS4 sums, for all partners, so that one who passes the threshold late
-    enters with every earlier line. The months that it touched are then prepared from the sums of
-    all batches. As operator state, these sums would be as large as the table and never expire.
+    enters with every earlier line. The months that it touched are then prepared from their
+    stored sums. As operator state, these sums would be as large as the table and never expire.
     """
     spark, month = lines.sparkSession, ["reporter", "month_id"]
-    sums = StoredTable(spark, f"{folder}/sums", [*month, "batch_id"])
-    sums.create(with_batch_id(customs.aggregate_hs4(lines), 0).schema)
+    schema = customs.aggregate_hs4(lines).schema
+    sums = BatchLog(spark, f"{folder}/sums", schema, month, customs.sum_per_key)
 
-    def prepare(parts: DataFrame) -> DataFrame:
-        return customs.prepare_totals(customs.sum_per_key(parts), names, min_products)
+    def prepare(totals: DataFrame) -> DataFrame:
+        return customs.prepare_totals(totals, names, min_products)
 
-    prepared = StoredTable(spark, f"{folder}/prepared", month).create(prepare(sums.read()).schema)
+    prepared = StoredTable(spark, f"{folder}/prepared", month)
+    prepared.create(prepare(local_frame(spark, [], schema)).schema)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        sums.replace_partitions(with_batch_id(customs.aggregate_hs4(batch), batch_id))
-        parts = sums.read()
-        touched = occurs_in(parts.where(F.col("batch_id") == batch_id), month)
-        prepared.replace_partitions(prepare(parts.where(touched)))
+        sums.add(customs.aggregate_hs4(batch), batch_id)
+        prepared.replace_partitions(prepare(sums.related(batch, batch_id + 1)))
 
     return StreamingJob(for_each_batch(lines, folder, interval, on_batch), prepared.read)
 

@@ -12,8 +12,9 @@ from tradepanel.operators import extract_files, extracts
 from tradepanel.operators.extract_files import EXTRACT_YEARS, MONTHLY
 from tradepanel.sources import drop_folder, schemas
 from tradepanel.sources.schemas import BIGINT, INT, TEXT
-from tradepanel.sources.stored_table import StoredTable, occurs_in
+from tradepanel.sources.stored_table import StoredTable
 from tradepanel.sources.tables import file_watcher
+from tradepanel.streaming.batch_log import BatchLog
 from tradepanel.streaming.runner import StreamingJob, for_each_batch, with_batch_id
 
 YEARLY_TABLE = ["reporter", "file_year", "flow"]
@@ -84,36 +85,31 @@ def start_distinct_rows(rows: DataFrame, folder: str, interval: str | None = Non
     batches stored for its reporters and months. A stream's own `dropDuplicates` would send every
     copy of a much-repeated row to one task, and keep a second copy of the table as state.
     """
-    month = ["reporter", "stored_month"]
     cleaned = (
         extracts.to_standard_schema(rows)
         .withColumns(
             {
                 "trade_flow_name": normalize_flow("trade_flow_name"),
                 "country_id": F.upper("country_id"),
-                "stored_month": F.coalesce("month_id", F.lit(0)),
             }
         )
         .where(is_single_partner("country_id"))
-        .select(*FACT_KEY, "trade_value", "quantity", "stored_month")
+        .select(*FACT_KEY, "trade_value", "quantity")
     )
-    table = StoredTable(rows.sparkSession, f"{folder}/rows", [*month, "batch_id"])
-    table.create(with_batch_id(cleaned, 0).schema)
+    log = BatchLog(rows.sparkSession, f"{folder}/rows", cleaned.schema, ["reporter", "month_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = table.read().where(occurs_in(batch, month) & (F.col("batch_id") < batch_id))
-        table.replace_partitions(with_batch_id(_not_in(batch, earlier), batch_id))
+        log.add(_not_in(batch, log.related(batch, batch_id)), batch_id)
 
-    query = for_each_batch(cleaned, folder, interval, on_batch)
-    return StreamingJob(query, lambda: table.read().drop("stored_month", "batch_id"))
+    return StreamingJob(for_each_batch(cleaned, folder, interval, on_batch), log.read)
 
 
 def _not_in(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     """Like `subtract`, but as one aggregate, so that copies are merged before they are shuffled."""
     return (
-        union_by_name([batch, earlier])
+        union_by_name([batch, earlier.withColumn("is_stored", F.lit(True))])
         .groupBy(*batch.columns)
-        .agg(F.max("batch_id").alias("stored_by"))
-        .where(F.col("stored_by").isNull())
-        .drop("stored_by")
+        .agg(F.count("is_stored").alias("n_stored"))
+        .where(F.col("n_stored") == 0)
+        .drop("n_stored")
     )

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradepanel.columns import SERIES_KEY, SUBMISSION_KEY
-from tradepanel.functions.months import next_month_id, year_of
+from tradepanel.functions.months import next_month_id
 from tradepanel.operators import baseline, series, submissions
+from tradepanel.operators.rankings import top_rows
 from tradepanel.settings import DEFAULT_SETTINGS, ForecastSettings
 from tradepanel.sources.stored_table import StoredTable, occurs_in
-from tradepanel.streaming.runner import StreamingJob, apply_changes, for_each_batch
-from tradepanel.workspace import materialize
+from tradepanel.streaming.batch_log import BatchLog
+from tradepanel.streaming.runner import StreamingJob, apply_changes, for_each_batch, with_batch_id
 
 
 def start_baselines(
@@ -21,15 +22,12 @@ def start_baselines(
 ) -> StreamingJob:
     """Keep each series' baseline for the month after its last one current.
 
-    The histories are a stored table of one row per series and month, not operator state, so they
-    can be inspected and the batch formulas apply to them as they are. A batch merges its rows in,
-    the lowest `row_no` winning, and forecasts again only the series that it touched.
+    The histories are stored rows, not operator state, so the batch formulas apply to them as they
+    are. A batch appends its rows, reads those of its own partners, and appends new forecasts of the
+    series that it touched. A month's lowest `row_no` counts, and a series' latest forecast.
     """
     spark = panel.sparkSession
 
-    def with_year(rows: DataFrame) -> DataFrame:
-        return rows.select(*series.CORE_COLUMNS, year_of("month_id").alias("year"))
-
     def forecast(rows: DataFrame) -> DataFrame:
         latest = series.with_last_observation(series.with_length(series.collect_histories(rows)))
         cases = latest.withColumn("month_id", next_month_id("last_obs_month"))
@@ -38,18 +36,24 @@ def start_baselines(
         )
 
     coerced = series.coerce_panel(panel, settings)
-    arrivals = with_year(coerced.where(F.col("month_id") >= first_month))
-    history = StoredTable(spark, f"{folder}/history", ["reporter", "year"]).create(arrivals.schema)
-    forecasts = StoredTable(spark, f"{folder}/forecasts", ["reporter"])
-    forecasts.create(forecast(history.read()).schema)
-
-    def on_batch(rows: DataFrame, _: int) -> None:
-        history.merge(rows, lambda old, new: with_year(series.first_rows(old.unionByName(new))))
-        of_reporters = history.read().where(occurs_in(rows, ["reporter"]))
-        touched = of_reporters.join(rows.select(*SERIES_KEY).distinct(), SERIES_KEY, "left_semi")
-        forecasts.upsert(materialize(forecast(touched)), SERIES_KEY)
-
-    return StreamingJob(for_each_batch(arrivals, folder, interval, on_batch), forecasts.read)
+    arrivals = coerced.where(F.col("month_id") >= first_month).select(*series.CORE_COLUMNS)
+    partner = ["reporter", "country_id"]
+    history = BatchLog(spark, f"{folder}/history", arrivals.schema, partner, series.first_rows)
+    schema = with_batch_id(forecast(arrivals), 0).schema
+    forecasts = BatchLog(spark, f"{folder}/forecasts", schema, ["reporter"], _latest_per_series)
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        history.add(series.first_rows(rows), batch_id)
+        keys = rows.select(*SERIES_KEY).distinct()
+        touched = history.related(rows, batch_id + 1).join(keys, SERIES_KEY, "left_semi")
+        forecasts.add(with_batch_id(forecast(touched), batch_id), batch_id)
+
+    query = for_each_batch(arrivals, folder, interval, on_batch)
+    return StreamingJob(query, lambda: forecasts.read().drop("batch_id"))
+
+
+def _latest_per_series(forecasts: DataFrame) -> DataFrame:
+    return top_rows(forecasts, SERIES_KEY, [F.desc("batch_id")], 1, "age").drop("age")
 
 
 def start_submission_scores(
