@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_same_rows, rows_of
 from tradepanel.functions import batches
-from tradepanel.operators import rank_correlation
+from tradepanel.operators import rank_correlation, rank_sketches
 from tradepanel.operators.correlation_matrix import correlation_matrix
 from tradepanel.queries import modelling
 
@@ -65,13 +65,25 @@ def test_spearman_is_exact_when_ties_span_tasks(scattered, observations):
     assert_same_rows(rows_of(result), brute_force_spearman(observations))
 
 
-def test_approximate_spearman_keeps_its_bound_even_where_the_grid_is_too_coarse(
-    scattered, observations
+def test_sketches_keep_their_bound_on_tied_and_clustered_values(
+    scattered, observations, monkeypatch
 ):
-    result = rows_of(rank_correlation.approximate_spearman(scattered, ["group"], 0.02))
+    monkeypatch.setattr(rank_sketches, "GROUPS_PER_WAVE", 3)
+    result = rows_of(rank_sketches.approximate_spearman(scattered, ["group"]))
     assert_within_tolerance(result, list(brute_force_spearman(observations)))
 
 
+def test_sketches_see_the_few_values_outside_an_overwhelming_tie(spark):
+    rows = spark.range(60_000, numPartitions=3).selectExpr(
+        "'all' AS group",
+        "double(IF(id < 12, id - 3, 0)) AS y",
+        "array(double(IF(id BETWEEN 6 AND 20, -id, 0)), double(id), double(id = 7)) AS xs",
+        "xxhash64(id) AS row_hash",
+    )
+    estimates = rows_of(rank_sketches.approximate_spearman(rows, ["group"]))
+    assert_within_tolerance(estimates, rows_of(rank_correlation.spearman(rows, ["group"])))
+
+
 def test_screening_query_is_close_to_the_exact_one(spark, data_dir):
     estimates = rows_of(modelling.approx_lagged_spearman(spark, data_dir))
     assert_within_tolerance(estimates, rows_of(modelling.lagged_spearman(spark, data_dir)))

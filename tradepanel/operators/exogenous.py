@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tradepanel.columns import SERIES_KEY, quoted
 from tradepanel.functions import arrays
-from tradepanel.operators import rank_correlation
+from tradepanel.operators import rank_correlation, rank_sketches
 from tradepanel.operators.joins import as_lookup
 from tradepanel.operators.rankings import top_rows
 from tradepanel.operators.series import exogenous_columns
 from tradepanel.settings import DEFAULT_SETTINGS, ForecastSettings
+from tradepanel.workspace import materialize
 
 # The columns that say which series share a selection and a model, unless a job names others.
 PER_REPORTER = ("reporter",)
@@ -68,11 +69,11 @@ def lagged_spearman(
     columns: Sequence[str],
     settings: ForecastSettings = DEFAULT_SETTINGS,
     by: Sequence[str] = PER_REPORTER,
-    tolerance: float | None = None,
+    approximate: bool = False,
 ) -> DataFrame:
     """The rank correlation of trade with each column at each lag, pooled over a group's series.
 
-    It is exact unless a `tolerance` is given. Pairs with too few observations or a constant side
+    It is exact unless it may be `approximate`. Pairs with too few observations or a constant side
     are left out. `histories` is read more than once and should be materialized.
     """
     lags, width = settings.exogenous_lags, len(columns)
@@ -81,11 +82,12 @@ def lagged_spearman(
         types |= {"n_pairs": "BIGINT", "rho": "DOUBLE"}
         empty = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in types.items()]
         return histories.selectExpr(*by, *empty).where("false")
-    rows = lagged_pairs(histories, width, lags, by)
-    if tolerance is None:
-        slots = rank_correlation.spearman(rows, by)
-    else:
-        slots = rank_correlation.approximate_spearman(rows, by, tolerance)
+    if approximate:
+        # A task sketches every group that it meets, so it should meet few.
+        in_ranges = histories.repartitionByRange(*by, F.xxhash64(*SERIES_KEY))
+        histories = materialize(in_ranges.sortWithinPartitions(*by))
+    correlate = rank_sketches.approximate_spearman if approximate else rank_correlation.spearman
+    slots = correlate(lagged_pairs(histories, width, lags, by), by)
     position, lag_no = F.col("slot") % width, (F.col("slot") / width).cast("int")
     return slots.where((F.col("n_pairs") >= settings.min_pairs) & F.col("rho").isNotNull()).select(
         *by,

@@ -15,9 +15,6 @@ from tradepanel.settings import ForecastWindow
 from tradepanel.sources.model_store import load_model, save_model
 from tradepanel.workspace import materialize, new_work_folder
 
-# An approximate rank correlation is at most this far from the exact one.
-SCREENING_TOLERANCE = 0.02
-
 BLEND_PERCENTAGES = (0, 20, 40, 60, 80, 100)
 
 
@@ -34,7 +31,7 @@ def lagged_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_lagged_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those correlations to within 0.02, for screening a panel that is too large to sort."""
     cases, columns = _cases_with_exogenous(spark, data_dir)
-    estimates = exogenous.lagged_spearman(cases, columns, tolerance=SCREENING_TOLERANCE)
+    estimates = exogenous.lagged_spearman(cases, columns, approximate=True)
     return estimates.drop("column_no").withColumnRenamed("rho", "approx_rho")
 
 
