@@ -25,9 +25,11 @@ from tradepanel.queries import (
     enrichment_sql,
     preparation_sql,
     reporting_sql,
+    submitting,
     submitting_sql,
 )
 from tradepanel.sources import inputs
+from tradepanel.sources.csv_tables import UnreadableFileError
 
 FORECAST = "--first-month 202101 --last-month 202509 --target-month 202510"
 EVALUATION = "--first-month 202101 --last-month 202508 --target-month 202509"
@@ -103,6 +105,37 @@ def test_customs_files_are_prepared_and_get_market_figures(
     assert_written("with_market", small_dir, enrichment_sql.TRADE_WITH_MARKET)
 
 
+def test_customs_lines_are_loaded_or_quarantined(run, spark, out, tmp_path):
+    header = "month_id,trade_flow_name,country_id,country_name,product_id,trade_value\n"
+    lines = '202301,Exports,xav,"Av,0101,1\n202301,Exports,xav,Avia,010121,5\n,,,,,\n'
+    write_files(tmp_path / "in", {"QBA_2023.csv": header + lines, "notes.txt": "sent twice"})
+    load = f"load-customs-files --lines {tmp_path}/in"
+    reports = run(load)
+    assert rows_of(reports["loaded_files"], "n_loaded", "n_rejected") == [(2, 1)]
+    assert reports["unreadable_files"].first().path.endswith("/notes.txt")
+    (rejected,) = spark.read.parquet(f"{out}/rejected_lines").collect()
+    assert rejected.file_name.endswith("/QBA_2023.csv") and rejected.reason == "unpaired quote"
+    run(f"prepare-customs --lines {out}/customs_lines --min-products 0")
+    assert [row["trade_value"] for row in read_csv_files(out / "prepared")] == ["5.0"]
+
+    with pytest.raises(UnreadableFileError, match="QBA_2023.csv"):
+        run(f"{load} --strict")
+    write_files(tmp_path / "in", {"QBB_2023.csv": header.replace("trade_value", "value")})
+    with pytest.raises(MissingColumnsError, match="QBB_2023.csv: trade_value"):
+        run(load)
+
+
+def test_every_dropped_line_is_enriched_or_quarantined(run, spark, out, drop_folder, awkward_dir):
+    losses = run(f"quarantine-extract-lines --drop-folder {drop_folder}")["lost_by_file"].collect()
+    audit = run(f"audit-drop-folder --drop-folder {drop_folder}")["file_audit"].collect()
+    n_enriched = len(duckdb_views(awkward_dir).sql(enrichment_sql.ENRICHED_EXTRACT_FILES))
+    n_lost = spark.read.parquet(f"{out}/quarantine").count()
+    assert sum(
+        row.n_lines for row in losses
+    ) == n_lost == sum(f.data_lines for f in audit) - n_enriched
+    assert len({row.reason for row in losses}) == 5
+
+
 def test_market_and_macro_tables_are_written_wide(run, out, awkward_dir):
     december = "--start 2023-12-01 --end 2023-12-31"
     reports = run(f"tabulate-market {price_options(awkward_dir)} {december}")
@@ -289,6 +322,61 @@ def test_submission_files_are_validated_and_scored(run, out, tmp_path):
     assert unmatched == [("0102", "extra"), ("0104", "missing")]
 
 
+def test_only_valid_files_are_delivered_and_others_stay(run, tmp_path):
+    lines = "reporter,month_id,trade_flow_name,country_id,country_name,product_id,trade_value\n"
+    lines += "QBA,202401,Exports,xav,A,0101,5\nQBA,202401,Imports,xav,A,0101,5\n"
+    lines += "QBB,202401,Exports,xav,A,0101,5\n"
+    forecasts = "reporter,product_id_hs4,country_id,trade_flow_name,y_pred\nQBA,0101,XBB,Export,1\n"
+    folder, stem = tmp_path / "hand in", "submission_2025-10-31_team-demo"
+    scope = f"--lines {tmp_path}/lines.csv --ranked-from 202401 --ranked-to 202412"
+    scope += " --required-products 1"
+    write_files(tmp_path, {"lines.csv": lines, "hand in/earlier.csv": "kept"})
+
+    def deliver(rows, option=""):
+        write_files(tmp_path, {"forecasts.csv": forecasts + rows})
+        name = f"--folder '{folder}' --deadline 2025-10-31 --team demo"
+        run(f"deliver-submission --forecasts {tmp_path}/forecasts.csv {scope} {name} {option}")
+
+    def delivered():
+        return {path.stem: path.read_text().splitlines() for path in folder.glob("[!.]*")}
+
+    header = '"Country1","Country2","ProductCode","TradeFlow","Value"'
+    one, two = '"QBA","XAV","0101","Export","2.50"', '"QBB","XAV","0101","Export","3.00"'
+    deliver("")
+    assert delivered() == {"earlier": ["kept"], stem: [header]}
+    for option in ("", "--per-reporter"):
+        deliver("QBB,0101,XAV,Export,3\nQBA,0101,XAV,Export,2.5\n", option)
+    with pytest.raises(InvalidSubmissionError):
+        deliver("QBA,0101,XAV,Export,1\n" * 2)
+    singles = {f"{stem}_QBA": [header, one], f"{stem}_QBB": [header, two]}
+    assert delivered() == {"earlier": ["kept"], stem: [header, one, two], **singles}
+
+    submission = f"--submission '{folder}/{stem}_QBA.csv'"
+    assert run(f"validate-submission {submission}")["validation"].first().is_valid
+    omitted = run(f"check-coverage {submission} {scope}")["lanes_without_forecasts"]
+    assert rows_of(omitted, "country1", "trade_flow") == [("QBA", "Import"), ("QBB", "Export")]
+
+
+def test_the_delivered_baseline_is_that_of_the_required_partners(spark, small_dir):
+    delivered = submitting.deliver_submission(spark, small_dir)
+    expected = duckdb_views(small_dir).sql(f"""
+        FROM ({submitting_sql.BASELINE_SUBMISSION}) SEMI JOIN ({reporting_sql.SUBMISSION_SCOPE})
+        ON (country1, trade_flow, country2) = (reporter, trade_flow_name, country_id)
+    """)
+    assert_same_table(
+        delivered.drop("file_name", "value_text").toArrow(), expected.to_arrow_table()
+    )
+    assert delivered.where("abs(double(value_text) - trade_value) > 0.0051").isEmpty()
+    assert set(rows_of(delivered, "file_name")) == {("submission_2025-10-31_team-demo.csv",)}
+
+
+def test_deadlines_are_replayed_for_the_months_named(run, small_dir):
+    feeds = options(small_dir, lines="customs_lines", extract_rows="extract_rows")
+    replayed = run(f"replay-deadlines {feeds} --first-month 202101 --target-months 202411 202503")
+    expected = f"FROM ({submitting_sql.REPLAYED_DEADLINES}) WHERE month_id IN (202411, 202503)"
+    assert_same_rows(rows_of(replayed["replay"]), duckdb_views(small_dir).sql(expected).fetchall())
+
+
 def test_raw_inputs_become_a_submission_after_a_stop_too(run, out, small_dir):
     write_files(out / "submission", {"part-9.csv": '"Country1","Coun'})
     sources = f"{feed_options(small_dir)} {macro_options(small_dir)} {price_options(small_dir)}"

@@ -28,6 +28,7 @@ QUERIES_AND_SQL = [
     (preparation.merge_monthly_extracts, preparation_sql.MONTHLY_EXTRACT_ROWS),
     (preparation.repair_combined_extract, preparation_sql.COMBINED_EXTRACT_ROWS),
     (preparation.audit_extract_files, preparation_sql.FILE_AUDIT),
+    (preparation.quarantine_extract_lines, preparation_sql.LOST_EXTRACT_LINES),
     (preparation.normalize_extracts, preparation_sql.NORMALIZED_EXTRACTS),
     (preparation.harmonize_feeds, preparation_sql.HARMONIZED_FEEDS),
     (preparation.upsert_extract_revisions, preparation_sql.CURRENT_EXTRACT_FIGURES),
@@ -94,6 +95,8 @@ QUERIES_AND_SQL = [
     (submitting.score_submission, submitting_sql.ENTRY_SCORES),
     (submitting.compare_to_naive, submitting_sql.BASELINE_AGAINST_NAIVE),
     (submitting.submission_leaderboard, submitting_sql.LEADERBOARD),
+    (submitting.submission_coverage, submitting_sql.LANE_COVERAGE),
+    (submitting.replay_deadlines, submitting_sql.REPLAYED_DEADLINES),
     (streams.stream_prepare_trade, preparation_sql.PREPARED_TRADE),
     (streams.stream_enrich_lines, streams_sql.ENRICHED_LINES),
     (streams.stream_delivery_monitor, streams_sql.DAILY_DELIVERIES),

@@ -22,9 +22,11 @@ from tradepanel.plans.output import Reports
 from tradepanel.session import build_session
 
 JOBS = [
+    preparation.load_customs_files,
     preparation.prepare_customs,
     preparation.rank_partners,
     preparation.audit_drop_folder,
+    preparation.quarantine_extract_lines,
     preparation.merge_monthly_extracts,
     preparation.repair_combined_extracts,
     preparation.normalize_extracts,
@@ -42,7 +44,10 @@ JOBS = [
     submitting.submit_baseline,
     submitting.submit_forecasts,
     submitting.raw_to_submission,
+    submitting.deliver_submission,
     submitting.validate_submission,
+    submitting.check_coverage,
+    submitting.replay_deadlines,
     submitting.score_submission,
     upkeep.merge_extract_delivery,
     upkeep.refresh_prepared_trade,

@@ -14,6 +14,7 @@ from tradepanel.functions.codes import hs4_prefix
 from tradepanel.functions.numbers import total
 from tradepanel.operators import customs
 from tradepanel.operators.customs import MIN_PRODUCTS
+from tradepanel.operators.joins import as_lookup
 
 # How many partners enter the modelling panel, and on how many the forecasts are judged.
 PANEL_PARTNERS = 30
@@ -64,18 +65,8 @@ def submission_scope(
 
     A partner qualifies with at least `min_products` products in the period, both flows pooled.
     """
-    flow, value = F.col("trade_flow_name"), F.coalesce("trade_value", F.lit(0.0))
     partners = (
-        lines.where(
-            F.col("month_id").between(first_month, last_month)
-            & flow.isin("Exports", "Imports")
-            & all_present(["country_id", "product_id"])
-        )
-        .groupBy("reporter", F.upper("country_id").alias("country_id"), hs4_prefix("product_id"))
-        .agg(
-            F.sum(F.when(flow == "Exports", value)).alias("Export"),
-            F.sum(F.when(flow == "Imports", value)).alias("Import"),
-        )
+        _product_totals(lines, first_month, last_month)
         .groupBy("reporter", "country_id")
         .agg(
             F.count("*").alias("nb_product"),
@@ -92,6 +83,37 @@ def submission_scope(
     return _largest(totals, ["reporter", "trade_flow_name"], count)
 
 
+def products_in_scope(
+    lines: DataFrame, scope: DataFrame, first_month: int, last_month: int
+) -> DataFrame:
+    """The `trade_value` of each product behind the totals of a `submission_scope`."""
+    totals = _product_totals(lines, first_month, last_month).unpivot(
+        ["reporter", "country_id", "product_id_hs4"], None, "trade_flow_name", "trade_value"
+    )
+    lane = ["reporter", "trade_flow_name", "country_id"]
+    required = as_lookup(scope.select(*lane))
+    return totals.dropna(subset="trade_value").join(required, lane, "left_semi")
+
+
+def _product_totals(lines: DataFrame, first_month: int, last_month: int) -> DataFrame:
+    """Each partner's `Export` and `Import` of each product; null for a flow without lines."""
+    flow, value = F.col("trade_flow_name"), F.coalesce("trade_value", F.lit(0.0))
+    return (
+        lines.where(
+            F.col("month_id").between(first_month, last_month)
+            & flow.isin("Exports", "Imports")
+            & all_present(["country_id", "product_id"])
+        )
+        .withColumn("country_id", F.upper("country_id"))
+        .withColumn("product_id_hs4", hs4_prefix("product_id"))
+        .groupBy("reporter", "country_id", "product_id_hs4")
+        .agg(
+            F.sum(F.when(flow == "Exports", value)).alias("Export"),
+            F.sum(F.when(flow == "Imports", value)).alias("Import"),
+        )
+    )
+
+
 def _totals(rows: DataFrame, key: Sequence[str], value: str = "trade_value") -> DataFrame:
     return rows.groupBy(*key).agg(total(value).alias("total_value"))
 

@@ -5,17 +5,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradepanel.operators import customs, extract_files, extracts, rankings
+from tradepanel.operators import customs, extract_files, extracts, lost_lines, rankings
 from tradepanel.operators.customs import MIN_PRODUCTS
 from tradepanel.operators.extract_files import BULK_QUANTITY, COMBINED, EXTRACT_YEARS, MONTHLY
 from tradepanel.operators.rankings import JUDGED_PARTNERS
 from tradepanel.plans.output import JobOutput, Reports
 from tradepanel.sources import inputs, sinks
+from tradepanel.sources.csv_tables import UnreadableFileError
 from tradepanel.sources.drop_folder import read_lines
 from tradepanel.sources.inputs import ByTable
 from tradepanel.workspace import materialize
 
 
+def load_customs_files(
+    spark: SparkSession, lines: str, output: str, strict: bool = False, reporters: ByTable = None
+) -> Reports:
+    """Load customs CSV files, plain or compressed, so that every line is loaded or reported.
+
+    The sound lines become the Parquet table `customs_lines`, which the other jobs accept. A line
+    with an unpaired quote goes to `rejected_lines`, or stops the job if it is `strict`. Files of
+    other formats are reported by name, and one that lacks a required column is an error.
+    """
+    out, reason = JobOutput(spark, output, lines), "unpaired quote"
+    read = inputs.CUSTOMS_LINES.load(spark, [lines], reporters=reporters, reject_lines=True)
+    if strict and (first := read.rejected.first()):
+        raise UnreadableFileError(first.file_name, f"{reason} in {first.line_text!r}")
+    out.warn_of_files("unreadable_files", read.unreadable)
+    loaded = out.write_parquet("customs_lines", read.rows)
+    explained = read.rejected.withColumn("reason", F.lit(reason))
+    rejected = out.write_parquet("rejected_lines", explained)
+    counts = (
+        loaded.unionByName(rejected, allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(F.expr("count_if(reason IS NULL) AS n_loaded"), F.expr("count(reason) AS n_rejected"))
+    )
+    out.report("loaded_files", counts)
+    return out.reports
+
+
 def prepare_customs(
     spark: SparkSession,
     lines: str,
@@ -63,6 +90,20 @@ def audit_drop_folder(
     return out.reports
 
 
+def quarantine_extract_lines(
+    spark: SparkSession,
+    drop_folder: str,
+    output: str,
+    years: Sequence[int] = EXTRACT_YEARS,
+    min_products: int = MIN_PRODUCTS,
+) -> Reports:
+    """Store the dropped lines that never reach the enriched tables, and report what they cost."""
+    out = JobOutput(spark, output, drop_folder)
+    lost = lost_lines.lost_lines(read_lines(spark, drop_folder), years, min_products)
+    out.report("lost_by_file", lost_lines.losses(out.write_parquet("quarantine", lost)))
+    return out.reports
+
+
 def merge_monthly_extracts(
     spark: SparkSession,
     drop_folder: str,

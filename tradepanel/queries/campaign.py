@@ -15,6 +15,9 @@ TEST_MONTH = 202509
 FORECAST = ForecastWindow.before(FORECAST_MONTH, FIRST_MONTH)
 EVALUATION = ForecastWindow.before(TEST_MONTH, FIRST_MONTH)
 
+# The day on which submissions are due, and the name under which ours is handed in.
+DEADLINE, TEAM = date(2025, 10, 31), "demo"
+
 # The last month that has been published when submissions are due.
 LAST_PUBLISHED_MONTH = 202507
 

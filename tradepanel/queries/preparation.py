@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradepanel.operators import customs, extract_files, extracts, feeds
+from tradepanel.operators import customs, extract_files, extracts, feeds, lost_lines
 from tradepanel.operators.extract_files import COMBINED, MONTHLY, ROW_COLUMNS
 from tradepanel.plans import upkeep
 from tradepanel.plans.preparation import prepare_customs
@@ -60,6 +60,14 @@ def audit_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_files.audit_files(read_table(spark, data_dir, "extract_lines"))
 
 
+def quarantine_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dropped data line that never reaches the enriched tables, with the reason.
+
+    The job with file inputs, outputs and reports is `plans.preparation.quarantine_extract_lines`.
+    """
+    return lost_lines.lost_lines(read_table(spark, data_dir, "extract_lines"))
+
+
 def normalize_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract rows in the standard schema, of partners with more than 200 products in the flow.
 

@@ -104,7 +104,7 @@ _SPLIT_LINES = """
                    AND bool_and((length(line) - length(replace(line, '"', ''))) % 2 = 0) AS readable
         FROM split GROUP BY file_name
     ), data AS (
-        SELECT file_name, line_no, fields FROM split WHERE line_no <> 1 AND line <> ''
+        SELECT file_name, line_no, line, fields FROM split WHERE line_no <> 1 AND line <> ''
     )
 """
 
@@ -144,6 +144,28 @@ FILE_AUDIT = f"""
     GROUP BY file_name, is_utf8, readable, header
 """
 
+LOST_EXTRACT_LINES = f"""
+    WITH {_SPLIT_LINES}, typed AS (
+        SELECT file_name, line_no, {_row_columns(0)}, qty >= 0 AS has_quantity, true AS has_year
+        FROM data JOIN files USING (file_name) WHERE {_IS_MONTHLY}
+        UNION ALL
+        SELECT file_name, line_no, {_row_columns(1)},
+               qty > 200 OR NOT list_contains(header[2:], 'qty'),
+               TRY_CAST({_number("refYear", 1)} AS INTEGER) IS NOT NULL
+        FROM data JOIN files USING (file_name) WHERE {_IS_COMBINED}
+    ), judged AS (
+        SELECT *, CASE WHEN status <> 'admitted' THEN status || '_file'
+                       WHEN has_quantity IS NOT TRUE THEN 'quantity'
+                       WHEN NOT (has_year AND {IS_KEYED_EXTRACT}) THEN 'missing_key' END AS fault
+        FROM data JOIN ({FILE_AUDIT}) USING (file_name) LEFT JOIN typed USING (file_name, line_no)
+    )
+    SELECT file_name, line_no, coalesce(fault, 'few_products') AS reason, line AS line_text,
+           CASE WHEN status = 'admitted' THEN primary_value END AS trade_value
+    FROM judged
+    QUALIFY fault IS NOT NULL OR count(DISTINCT {padded("cmd_code")})
+        OVER (PARTITION BY fault, file_name[1:3], period_id, flow_desc, partner_iso) <= 200
+"""
+
 
 def normalized_from(rows: str) -> str:
     """The normalized table of a relation of extract rows."""
@@ -161,17 +183,20 @@ def normalized_from(rows: str) -> str:
 
 NORMALIZED_EXTRACTS = normalized_from("(SELECT * FROM extract_rows WHERE qty >= 0)")
 
-HARMONIZED_FEEDS = f"""
+
+def harmonized_from(lines: str, rows: str) -> str:
+    """The harmonized table of a relation of customs lines and one of extract rows."""
+    return f"""
     WITH offers AS (
         SELECT reporter, month_id, {singular("trade_flow_name")} AS trade_flow_name,
                upper(country_id) AS country_id, {padded("left(product_id, 4)")} AS product_id_hs4,
                'customs' AS feed, coalesce(sum(trade_value), 0) AS trade_value,
                NULL::TIMESTAMP AS landed_at
-        FROM customs_lines GROUP BY 1, 2, 3, 4, 5
+        FROM {lines} GROUP BY 1, 2, 3, 4, 5
         UNION ALL
         SELECT reporter, period_id, {singular("flow_desc")}, upper(partner_iso),
                {padded("cmd_code")}, 'extract', primary_value, landed_at
-        FROM extract_rows WHERE qty >= 0
+        FROM {rows} WHERE qty >= 0
     )
     SELECT * EXCLUDE (landed_at) FROM offers
     WHERE month_id IS NOT NULL AND trade_flow_name IS NOT NULL
@@ -179,7 +204,10 @@ HARMONIZED_FEEDS = f"""
     QUALIFY row_number() OVER (
         PARTITION BY reporter, month_id, trade_flow_name, country_id, product_id_hs4
         ORDER BY feed, landed_at DESC, trade_value DESC NULLS LAST) = 1
-"""
+    """
+
+
+HARMONIZED_FEEDS = harmonized_from("customs_lines", "extract_rows")
 
 CURRENT_EXTRACT_FIGURES = f"""
     SELECT reporter, period_id AS month_id, flow_desc AS trade_flow_name,

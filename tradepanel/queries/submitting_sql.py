@@ -1,6 +1,9 @@
 """The results of `submitting` that need no fit, in DuckDB SQL over views named like the tables."""
 
-from tradepanel.queries.baselines_sql import BASELINE_FORECASTS, FIRST_ROWS, error
+from tradepanel.functions.months import month_range
+from tradepanel.queries.baselines_sql import BASELINE_FORECASTS, FIRST_ROWS, KEY, baseline_of, error
+from tradepanel.queries.preparation_sql import HARMONIZED_FEEDS, harmonized_from
+from tradepanel.queries.reporting_sql import SUBMISSION_SCOPE
 
 SUBMISSION_KEY = "country1, country2, product_code, trade_flow"
 
@@ -88,3 +91,57 @@ LEADERBOARD = f"""
     END AS place
     FROM judged
 """
+
+LANE_COVERAGE = f"""
+    WITH lanes AS (
+        SELECT reporter AS country1, trade_flow_name AS trade_flow, country_id AS country2
+        FROM ({SUBMISSION_SCOPE})
+    ), traded AS (
+        SELECT reporter AS country1, trade_flow_name[:-2] AS trade_flow,
+               upper(country_id) AS country2, left(product_id, 4) AS product_code,
+               coalesce(sum(trade_value), 0) AS amount
+        FROM customs_lines
+        WHERE month_id // 100 = 2024 AND trade_flow_name IN ('Exports', 'Imports')
+          AND {_GOOD_PRODUCT}
+        GROUP BY ALL
+    ), owed AS (
+        SELECT *, true AS required
+        FROM (FROM (SELECT DISTINCT entry_name FROM submission_rows), lanes)
+        LEFT JOIN traded USING (country1, trade_flow, country2)
+    )
+    SELECT entry_name, country1, trade_flow, country2, count(required) > 0 AS in_scope,
+           count(p) AS n_forecast,
+           CASE WHEN in_scope THEN count(amount) END AS n_traded,
+           CASE WHEN in_scope THEN count(amount) FILTER (p >= 0) END AS n_covered,
+           CASE WHEN in_scope THEN coalesce(sum(amount), 0) END AS traded_value,
+           CASE WHEN in_scope THEN coalesce(sum(amount) FILTER (p >= 0), 0) END AS covered_value
+    FROM owed FULL JOIN ({ENTRY_FORECASTS}) USING (entry_name, {SUBMISSION_KEY})
+    GROUP BY 1, 2, 3, 4
+"""
+
+
+def _known_at_deadline(target: int) -> str:
+    landed = f"WHERE strftime(landed_at, '%Y%m')::INTEGER <= {target}"
+    known = harmonized_from(f"(FROM customs_lines {landed})", f"(FROM extract_rows {landed})")
+    return f"""
+    SELECT {KEY}, {target} AS target, month_id, trade_value FROM ({known})
+    WHERE month_id >= 202101 AND month_id < {target}
+    """
+
+
+REPLAYED_DEADLINES = f"""
+    WITH known AS MATERIALIZED (
+        {" UNION ALL ".join(map(_known_at_deadline, month_range(202410, 202509)))}
+    ), latest AS (
+        SELECT {KEY}, target, max(month_id) AS last_month, arg_max(trade_value, month_id) AS naive
+        FROM known GROUP BY ALL
+    ), final AS (
+        SELECT {KEY}, month_id AS target, trade_value AS y FROM ({HARMONIZED_FEEDS})
+    )
+    SELECT reporter, target AS month_id, max(last_month) AS known_through, count(*) AS n_series,
+           avg({error("base", "y")}) AS smape_baseline, avg({error("naive", "y")}) AS smape_naive,
+           coalesce(smape_naive - smape_baseline > 1e-6, false) AS beats_naive
+    FROM ({baseline_of("FROM known")})
+    JOIN latest USING ({KEY}, target) JOIN final USING ({KEY}, target)
+    WHERE naive IS NOT NULL AND y IS NOT NULL GROUP BY 1, 2
+"""
