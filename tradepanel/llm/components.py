@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tradepanel.llm.frames import settle
 
+_EDGES_PER_TASK = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From a table of two node columns: each `node` with the smallest node that it reaches, `root`.
@@ -12,20 +14,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves have no row. The steps only aggregate and join, so a node with very many
     neighbours is spread over tasks, and their number grows with the logarithm of a chain's length.
     """
-    edges = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
-    edges = settle(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")))
-    while not _only_stars(edges):
-        both_ways = edges.union(edges.select("root", "node"))
-        larger = _with_lowest(both_ways).where(F.col("root") > F.col("node"))
-        edges = settle(larger.select("root", "lowest").toDF("node", "root"))
-        ends = _with_lowest(edges).select(F.explode(F.array("node", "root")), "lowest")
-        edges = settle(ends.toDF("node", "root").where(F.col("node") != F.col("root")).distinct())
-    return edges
+    downwards = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
+    edges = settle(edges.toDF("a", "b").where("a != b").select(*downwards))
+    # No step adds edges.
+    tasks = edges.count() / _EDGES_PER_TASK
 
+    def with_lowest(pairs: DataFrame) -> DataFrame:
+        lowest = pairs.groupBy("node").agg(F.least(F.min("root"), "node").alias("lowest"))
+        return pairs.join(settle(lowest, tasks).hint("merge"), "node")
 
-def _with_lowest(edges: DataFrame) -> DataFrame:
-    lowest = edges.groupBy("node").agg(F.least(F.min("root"), "node").alias("lowest"))
-    return edges.join(settle(lowest).hint("merge"), "node")
+    while not _only_stars(edges):
+        larger = with_lowest(edges.union(edges.select("root", "node"))).where("root > node")
+        edges = settle(larger.select("root", "lowest").toDF("node", "root"), tasks)
+        ends = with_lowest(edges).select(F.explode(F.array("node", "root")), "lowest")
+        edges = settle(ends.toDF("node", "root").where("node != root").distinct(), tasks)
+    return edges
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -1,5 +1,6 @@
 """How the corpus operators carry rows through Spark and through their Arrow steps."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -79,16 +80,22 @@ def unpack(frame: DataFrame, *results: str) -> DataFrame:
     return frame.select(*(F.col("row")[name].alias(name) for name in names), *results)
 
 
-def settle(frame: DataFrame) -> DataFrame:
-    """Checkpoint a frame, and have Spark release the shuffle files that it no longer needs."""
+def settle(frame: DataFrame, tasks: float | None = None) -> DataFrame:
+    """Checkpoint a frame, and have Spark release the shuffle files that it no longer needs.
+
+    Partitions are set for the largest table. A small one is read back by only as many `tasks` as it
+    has work for, but by no fewer than there are cores.
+    """
     settings = frame.sparkSession.conf
     earlier = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         # Spark reads the setting when a frame is made, hence the new frame.
-        return materialize(frame.select("*"))
+        stored = materialize(frame.select("*"))
     finally:
         settings.set(_SHUFFLE_CLEANUP, earlier)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return stored if tasks is None else stored.coalesce(max(math.ceil(tasks), cores))
 
 
 def shuffle_partitions(frame: DataFrame) -> int:

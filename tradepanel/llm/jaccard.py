@@ -9,23 +9,20 @@ it is sure to meet every partner. It spends them where the inverted lists are sh
 1. Equal texts become one node.
 2. Sets that can spend all units on segments that nobody shares have no partner, and leave.
 3. The others are indexed with their deletion neighbourhoods, and allocate their units by cost.
-4. Candidates pass a size and a parity bound, and are verified on their words.
+4. Candidates pass some cheap bounds, and are verified on their words.
+
+Steps 3 and 4 are in `segment_index`.
 """
 
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradepanel.llm.components import connected_components
 from tradepanel.llm.frames import map_slices, pack, settle, unpack
-from tradepanel.llm.postings import Postings, shared_postings, slot_masks
-from tradepanel.llm.shingles import PARITY_WORDS, Bands, Segments, ShingleSets, shingle_set
-
-_GUEST_SLOTS = 2**30
-_LIST = ["signature", "deleted"]
+from tradepanel.llm.postings import shared_postings, slot_masks
+from tradepanel.llm.segment_index import SegmentIndex, with_component
+from tradepanel.llm.shingles import GUEST_SLOTS, Bands, Shingler
 
 
 def classes(
@@ -35,17 +32,18 @@ def classes(
 
     Two documents are linked if the Jaccard similarity of their sets of `n`-word shingles reaches
     `threshold`. `component_id` is the smallest id that links lead to. A text without words, null
-    included, is linked with nothing; one of fewer than `n` words is a single shingle, and a long one
-    counts whole. Repeated rows are copies, and each has its result. A row without an id links like
-    any other but names no component. An empty table gives an empty result. Other columns are ignored.
+    included, is linked with nothing; one of fewer than `n` words is a single shingle, and a long
+    one counts whole. Repeated rows are copies, and each has its result. A row without an id links
+    like any other but names no component. An empty table gives an empty result. Other columns are
+    ignored.
     """
-    join = _Join(docs, n, threshold, doc_id, text)
-    nodes = join.components()
+    corpus = _Corpus(docs, n, threshold, doc_id, text)
+    nodes = corpus.components()
     totals = nodes.groupBy("component").agg(
         F.min("first_id").alias("component_id"), F.sum("copies").alias("component_size")
     )
-    named = settle(nodes.join(settle(totals).hint("merge"), "component"))
-    return join.rows.join(named.hint("merge"), "digest", "left").select(
+    named = nodes.join(settle(totals).hint("merge"), "component")
+    return corpus.rows.join(named.hint("merge"), "digest", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -61,10 +59,8 @@ def links(
     A text goes by its smallest id. The result is quadratic in a group of near copies; `classes`
     finds the groups without that cost. Odd rows fare as they do there.
     """
-    join = _Join(docs, n, threshold, doc_id, text)
-    index = join.index()
-    pairs = join.verified(join.across(index.withColumn("component", F.col("node"))))
-    ids = join.nodes.select("node", "first_id").hint("merge")
+    corpus = _Corpus(docs, n, threshold, doc_id, text)
+    pairs, ids = corpus.index().links(), corpus.nodes.select("node", "first_id").hint("merge")
     named = pairs.join(ids.toDF("a", "a_id"), "a").join(ids.toDF("b", "b_id"), "b")
     ends = F.least("a_id", "b_id").alias("left_id"), F.greatest("a_id", "b_id").alias("right_id")
     return named.select(*ends, "jaccard")
@@ -77,31 +73,34 @@ def deduplicate(
 
     Texts without words all stay. Of repeated rows one stays.
     """
-    join = _Join(docs, n, threshold, doc_id, text)
-    first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "digest"))
-    keepers = settle(join.components().groupBy("component").agg(first.alias("k")).select("k.*"))
-    rows = pack(docs, key=F.struct(_digest(text).alias("digest"), F.col(doc_id).alias("id")))
-    wordless = ~F.coalesce(F.col("row")[text].rlike(r"\S"), F.lit(False))
-    keys = keepers.select(F.struct("digest", F.col("first_id").alias("id")).alias("key"))
+    nodes = _Corpus(docs, n, threshold, doc_id, text).components()
+    key = F.struct(F.col("first_id").alias("id"), "digest").alias("key")
+    first = F.min(F.struct(F.col("first_id").isNull(), key))["key"].alias("key")
+    keepers = settle(nodes.groupBy("component").agg(first).select("key"))
+    own_key = F.struct(F.col(doc_id).cast("long").alias("id"), _digest(text).alias("digest"))
+    rows = pack(docs, key=own_key, has_words=F.coalesce(F.col(text).rlike(r"\S"), F.lit(False)))
     turn = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    kept = rows.where(~wordless).join(keys.hint("merge"), "key", "left_semi")
-    once = kept.withColumn("turn", turn).where(F.col("turn") == 1).drop("turn")
-    return unpack(once.unionByName(rows.where(wordless)))
+    kept = (
+        rows.where("has_words")
+        .withColumn("turn", turn)
+        .where(F.col("turn") == 1)
+        .join(keepers.hint("merge"), "key", "left_semi")
+    )
+    return unpack(kept.select("row").union(rows.where("NOT has_words").select("row")))
 
 
-class _Join:
-    """The steps of one join. Making it profiles the corpus and sets the contested texts aside."""
+class _Corpus:
+    """A profile of the documents: their `rows` without texts, and one of `nodes` per text."""
 
     def __init__(self, docs: DataFrame, n: int, threshold: float, doc_id: str, text: str):
         if n < 1 or not 0 < threshold <= 1:
             raise ValueError("Need n >= 1 and 0 < threshold <= 1")
         self.threshold = Fraction(threshold).limit_denominator(10**6)
-        self.kernel = _Kernel(n, Bands(self.threshold))
-        texts = docs.select(
-            F.col(doc_id).cast("long").alias("doc_id"), _digest(text).alias("digest"), F.col(text)
-        ).toDF("doc_id", "digest", "text")
+        self.shingler = Shingler(n, Bands(self.threshold))
+        keyed = docs.select(F.col(doc_id).cast("long"), _digest(text), text)
+        self.texts = keyed.toDF("doc_id", "digest", "text")
         profile = "doc_id long, digest binary, size long, at_home long, as_guest long"
-        self.rows = settle(map_slices(texts, self.kernel.profile, profile))
+        self.rows = settle(map_slices(self.texts, self.shingler.profile, profile))
         # The numbers are stored with the checkpoint, so they survive a lost executor.
         self.nodes = settle(
             self.rows.where(F.col("size") > 0)
@@ -109,29 +108,32 @@ class _Join:
             .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        contested = settle(self._contested(texts))
-        self.n_contested_shingles = contested.agg(F.sum("size")).first()[0] or 0
-        same_row = (texts["digest"] == contested["digest"]) & texts["doc_id"].eqNullSafe(
-            contested["first_id"]
-        )
-        self.texts = settle(
-            texts.join(contested.hint("merge"), same_row).select("node", "oddity", "text")
-        )
-        self.sketches = settle(
-            map_slices(self.texts, self.kernel.sketches, "node long, parity array<long>")
-        )
 
-    def _contested(self, texts: DataFrame) -> DataFrame:
+    def components(self) -> DataFrame:
+        """The nodes, each with the smallest node of its `component`."""
+        nodes = self.nodes.select("node", "digest", "first_id", "copies")
+        return settle(with_component(nodes, self.index().roots()))
+
+    def index(self) -> SegmentIndex:
+        """An index of the nodes that may have a partner. Copies go by id, so no key is hot."""
+        contested = settle(self._contested())
+        wanted = contested.withColumnRenamed("digest", "wanted").hint("merge")
+        texts = self.texts.join(wanted, F.expr("digest = wanted AND doc_id <=> first_id"))
+        n_shingles = contested.agg(F.sum("size")).first()[0] or 0
+        distinct = texts.select("node", "oddity", "text").distinct()
+        return SegmentIndex(distinct, n_shingles, self.shingler)
+
+    def _contested(self) -> DataFrame:
         """The nodes that share enough segments with others to have a partner.
 
-        `oddity` is lowest for the text that a group of near copies has most in common with.
+        `oddity` is lowest for the texts that a group of near copies has most in common with.
         """
         n_shingles = self.nodes.agg(F.sum("size")).first()[0] or 0
-        owned = texts.select(F.xxhash64("digest"), "text")
-        shared = shared_postings(owned, self.kernel.subsets, 2 * n_shingles * (1 / self.threshold - 1))
-        is_guest, bits = F.col("block") >= _GUEST_SLOTS // 64, F.bit_count("mask")
+        n_segments = 2 * n_shingles * (1 / self.threshold - 1)
+        owned = self.texts.select(F.xxhash64("digest"), "text")
+        is_guest, bits = F.col("block") >= GUEST_SLOTS // 64, F.bit_count("mask")
         counts = (
-            slot_masks(shared)
+            slot_masks(shared_postings(owned, self.shingler.subsets, n_segments))
             .groupBy("owner")
             .agg(
                 F.sum(F.when(~is_guest, bits).otherwise(0)).alias("home_shared"),
@@ -144,185 +146,6 @@ class _Join:
             .select("node", "digest", "first_id", "size", (-F.col("home_shared")).alias("oddity"))
         )
 
-    def index(self) -> DataFrame:
-        """Each node's part in the inverted lists: whether it `is_entry`, and whether it `probes`.
-
-        A list is a `signature` and a flag: the subsets that have it, or that have it once a
-        shingle is `deleted`. Deletions that lead to nobody's subset are not kept.
-        """
-        variants = settle(
-            shared_postings(self.texts, self.kernel.deletions, 2 * self.n_contested_shingles)
-            .select(F.col("owner").alias("signature"), F.col("key").alias("reduced"))
-            .distinct()
-        )
-        is_subset = F.col("signature") == F.col("reduced")
-        deletions = variants.where(~is_subset).join(
-            variants.where(is_subset).select("reduced").hint("merge"), "reduced", "left_semi"
-        )
-        columns = "node long, oddity long, size long, guest boolean, n_segments int, signature long"
-        segments = settle(map_slices(self.texts, self.kernel.segments, columns))
-        priced = segments.join(settle(_list_costs(segments, deletions)).hint("merge"), "signature")
-        return settle(self._allocate(priced))
-
-    def _allocate(self, priced: DataFrame) -> DataFrame:
-        """Spend a set's units on the cheapest lists. Its segments without a row here are free."""
-        over, under = self.threshold.as_integer_ratio()
-        in_band = Window.partitionBy("node", "guest")
-        # Enough to meet every partner that is no larger; larger ones find this set in their turn.
-        units = F.expr(f"2 * size * {under - over} div {under + over} + 1")
-        free = 2 * F.col("n_segments") - F.count("*").over(in_band)
-        # A segment's second unit is never cheaper than its first, so it is never spent alone.
-        cost = F.when(F.col("second"), F.greatest("n_equal", "n_near")).otherwise(F.col("n_equal"))
-        turn = F.row_number().over(in_band.orderBy(cost, "second", "signature"))
-        spent = (
-            priced.repartition("node")
-            .withColumn("second", F.explode(F.array(F.lit(False), F.lit(True))))
-            .withColumn("spent", turn <= units - free)
-        )
-
-        def part(signature: Column, deleted: bool, is_entry: Column, probes: Column) -> Column:
-            fields = signature, F.lit(deleted), is_entry, probes
-            names = *_LIST, "is_entry", "probes"
-            return F.struct(*(field.alias(name) for field, name in zip(fields, names)))
-
-        own, yes, no, probes = F.col("signature"), F.lit(True), F.lit(False), F.col("spent")
-        equal = F.array(part(own, False, yes, probes & (F.col("n_equal") > 0)))
-        near = F.concat(
-            F.array(part(own, True, no, probes & (F.col("n_near") > 0))),
-            F.transform("reductions", lambda reduced: part(reduced, False, no, probes)),
-            F.transform("reductions", lambda reduced: part(reduced, True, yes, no)),
-        )
-        parts = F.inline(F.when(F.col("second"), near).otherwise(equal))
-        return spent.select("node", "oddity", "size", parts).where("is_entry OR probes")
-
-    def components(self) -> DataFrame:
-        """The nodes, each with the smallest node of its `component`.
-
-        A list is first checked against its most central entry only, which joins a group of near
-        copies in linear time. Then every pair that is still apart is checked, so no link is lost.
-        """
-        index = self.index()
-        centre = F.min_by("node", F.col("oddity") * 2**32 + F.hash("node")).alias("centre")
-        centres = settle(index.where("is_entry").groupBy(*_LIST).agg(centre))
-        spokes = index.where("probes").join(centres.hint("merge"), _LIST).where("node != centre")
-        pairs = spokes.select(F.greatest("node", "centre"), F.least("node", "centre")).distinct()
-        stars = connected_components(self.verified(pairs).select("a", "b"))
-        rest = self.verified(self.across(settle(_with_component(index, stars))))
-        roots = connected_components(stars.union(rest.select("a", "b")))
-        return settle(_with_component(self.nodes.select("node", "digest", "first_id", "copies"), roots))
-
-    def across(self, index: DataFrame) -> DataFrame:
-        """The distinct candidate pairs of nodes in different components, the larger set first."""
-        probed = F.when(F.col("probes"), F.col("component"))
-        entered = F.when(F.col("is_entry"), F.col("component"))
-        differ = (F.min(probed) < F.max(entered)) | (F.max(probed) > F.min(entered))
-        mixed = settle(index.groupBy(*_LIST).agg(differ.alias("mixed")).where("mixed"))
-        members = settle(
-            index.join(mixed.hint("merge"), _LIST, "left_semi").join(self.sketches.hint("merge"), "node")
-        )
-
-        def side(flag: str, name: str) -> DataFrame:
-            member = F.struct("size", "node", "parity").alias(name)
-            return members.where(flag).select(*_LIST, F.col("component").alias(f"{name}_in"), member)
-
-        probes, entries = side("probes", "x"), side("is_entry", "y")
-        # Going through a list's components keeps the pairs within one from being looked at.
-        groups = settle(entries.select(*_LIST, "y_in").distinct())
-        visits = probes.join(groups.hint("merge"), _LIST).where("x_in != y_in")
-        over, under = self.threshold.as_integer_ratio()
-        apart = " + ".join(f"bit_count(x.parity[{i}] ^ y.parity[{i}])" for i in range(PARITY_WORDS))
-        return (
-            visits.join(entries.hint("merge"), [*_LIST, "y_in"])
-            .where("(x.size, x.node) > (y.size, y.node)")
-            .where(f"y.size * {under} >= x.size * {over}")
-            .where(f"({apart}) * {under + over}L <= (x.size + y.size) * {under - over}")
-            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-            .distinct()
-        )
-
-    def verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of nodes `a` and `b` that are linked, with their `jaccard` similarity."""
-        texts = self.texts.select("node", F.col("text").cast("binary")).hint("merge")
-        both = pairs.toDF("a", "b").join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
-        rows = both.select("a", "b", "x", "y")
-        return map_slices(rows, self.kernel.verify, "a long, b long, jaccard double")
-
 
 def _digest(text: str) -> Column:
     return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
-
-
-def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots.hint("merge"), "node", "left")
-    return joined.withColumn("component", F.coalesce("root", "node")).drop("root")
-
-
-def _list_costs(segments: DataFrame, deletions: DataFrame) -> DataFrame:
-    """Per subset that meets others: how many equal it, how many are near, and its `reductions`."""
-    sizes = settle(segments.groupBy("signature").count()).hint("merge")
-    sized = deletions.join(sizes.toDF("reduced", "n_reduced"), "reduced").join(sizes, "signature")
-    neighbours = sized.selectExpr(
-        "stack(2, signature, 0L, n_reduced, reduced, reduced, 0L, count, null)"
-    )
-    return (
-        sizes.selectExpr("signature", "count - 1 AS n_equal", "0L AS n_near", "bigint(null) AS reduced")
-        .where("n_equal > 0")
-        .union(neighbours)
-        .groupBy("signature")
-        .agg(
-            F.sum("n_equal").alias("n_equal"),
-            F.sum("n_near").alias("n_near"),
-            F.collect_list("reduced").alias("reductions"),
-        )
-    )
-
-
-class _Kernel:
-    """What the tasks compute from slices of texts."""
-
-    def __init__(self, n: int, bands: Bands):
-        self.n, self.bands = n, bands
-
-    def profile(self, ids: pa.Array, digests: pa.Array, texts: pa.Array) -> list:
-        sizes = ShingleSets.of(texts, self.n).sizes
-        return [ids, digests, sizes, *(self.bands.agreements(sizes, g) for g in (False, True))]
-
-    def subsets(self, owners: pa.Array, texts: pa.Array) -> Postings:
-        parts = [
-            (part.signature, owners.to_numpy()[part.text], part.place + guest * _GUEST_SLOTS)
-            for guest, part in enumerate(self._divided(ShingleSets.of(texts, self.n)))
-        ]
-        return tuple(map(np.concatenate, zip(*parts)))
-
-    def deletions(self, _nodes: pa.Array, _oddities: pa.Array, texts: pa.Array) -> Postings:
-        """Each subset owns its signature and those of its deletions; equal subsets are one owner."""
-        keys, owners = [], []
-        for part in self._divided(ShingleSets.of(texts, self.n)):
-            whole = part.signature[part.segment]
-            keys += [part.signature, whole - part.hashes]
-            owners += [part.signature, whole]
-        keys = np.concatenate(keys)
-        return keys, np.concatenate(owners), np.zeros(len(keys), np.int32)
-
-    def segments(self, nodes: pa.Array, oddities: pa.Array, texts: pa.Array) -> list:
-        sets, parts = ShingleSets.of(texts, self.n), []
-        for guest, part in enumerate(self._divided(sets)):
-            of_set = [values[part.text] for values in (nodes.to_numpy(), oddities.to_numpy(), sets.sizes)]
-            band = np.full(len(part.text), bool(guest)), np.bincount(part.text)[part.text]
-            parts.append([*of_set, *band, part.signature.view(np.int64)])
-        return list(map(np.concatenate, zip(*parts)))
-
-    def sketches(self, nodes: pa.Array, _oddities: pa.Array, texts: pa.Array) -> list:
-        return [nodes, list(ShingleSets.of(texts, self.n).parities())]
-
-    def verify(self, a: pa.Array, b: pa.Array, a_texts: pa.Array, b_texts: pa.Array) -> list:
-        common, either = np.zeros((2, len(a)), np.int64)
-        for row, texts in enumerate(zip(a_texts.to_pylist(), b_texts.to_pylist())):
-            one, other = (shingle_set(text, self.n) for text in texts)
-            common[row] = len(one & other)
-            either[row] = len(one) + len(other) - common[row]
-        linked = common * self.bands.under >= either * self.bands.over
-        return [a.filter(linked), b.filter(linked), common[linked] / either[linked]]
-
-    def _divided(self, sets: ShingleSets) -> list[Segments]:
-        return [self.bands.divide(sets, guest) for guest in (False, True)]

@@ -8,9 +8,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tradepanel.llm.hashing import GOLDEN, mix, offsets_of, run_starts, spread, window_hashes
+from tradepanel.llm.postings import Postings
 from tradepanel.llm.words import Words
 
 PARITY_WORDS = 8
+# A set's segments in its guest band are numbered from here.
+GUEST_SLOTS = 2**30
 _BAND_GROWTH = Fraction(8, 5)
 _LARGEST_SET = 2**31
 
@@ -114,3 +117,70 @@ class Bands:
     def _differences(self, smaller: np.ndarray) -> np.ndarray:
         """The most shingles in which two linked sets differ, given the size of the smaller."""
         return smaller * (self.under - self.over) // self.over
+
+
+@dataclass(frozen=True)
+class Shingler:
+    """What the join's tasks compute from slices of texts."""
+
+    n: int
+    bands: Bands
+
+    def profile(self, ids: pa.Array, digests: pa.Array, texts: pa.Array) -> list:
+        """Each set's size, and the segments that it must share at home and as a guest."""
+        sizes = ShingleSets.of(texts, self.n).sizes
+        return [ids, digests, sizes, *(self.bands.agreements(sizes, g) for g in (False, True))]
+
+    def subsets(self, owners: pa.Array, texts: pa.Array) -> Postings:
+        """The signature of every segment."""
+        parts = [
+            (part.signature, owners.to_numpy()[part.text], part.place + guest * GUEST_SLOTS)
+            for guest, part in self._divided(ShingleSets.of(texts, self.n))
+        ]
+        return tuple(map(np.concatenate, zip(*parts)))
+
+    def deletions(self, texts: pa.Array) -> Postings:
+        """Each subset owns its signature and those of its deletions; equal ones are one owner."""
+        keys, owners = [], []
+        for _, part in self._divided(ShingleSets.of(texts, self.n)):
+            whole = part.signature[part.segment]
+            keys += [part.signature, whole - part.hashes]
+            owners += [part.signature, whole]
+        keys = np.concatenate(keys)
+        return keys, np.concatenate(owners), np.zeros(len(keys), np.int32)
+
+    def segments(self, nodes: pa.Array, oddities: pa.Array, texts: pa.Array) -> list:
+        """One row per segment, with the units that its set can spare.
+
+        A set has two units a segment, and must spend one more than it can have differences.
+        """
+        sets, parts = ShingleSets.of(texts, self.n), []
+        for guest, part in self._divided(sets):
+            n_segments = np.bincount(part.text, minlength=len(texts))
+            spare = n_segments + self.bands.agreements(sets.sizes, guest) - 1
+            of_set = nodes.to_numpy(), oddities.to_numpy(), np.full(len(texts), guest), spare
+            parts.append([*(values[part.text] for values in of_set), part.signature.view(np.int64)])
+        return list(map(np.concatenate, zip(*parts)))
+
+    def shingles(self, nodes: pa.Array, texts: pa.Array) -> Postings:
+        """Every shingle of every set."""
+        sets = ShingleSets.of(texts, self.n)
+        return sets.hashes, nodes.to_numpy()[sets.text], spread(sets.sizes)[1]
+
+    def sketches(self, nodes: pa.Array, texts: pa.Array) -> list:
+        """Each set's size and parity words."""
+        sets = ShingleSets.of(texts, self.n)
+        return [nodes, sets.sizes, list(sets.parities())]
+
+    def verify(self, a: pa.Array, b: pa.Array, a_texts: pa.Array, b_texts: pa.Array) -> list:
+        """The pairs that are linked, judged on their words and not on hashes."""
+        common, either = np.zeros((2, len(a)), np.int64)
+        for row, texts in enumerate(zip(a_texts.to_pylist(), b_texts.to_pylist())):
+            one, other = (shingle_set(text, self.n) for text in texts)
+            common[row] = len(one & other)
+            either[row] = len(one) + len(other) - common[row]
+        linked = common * self.bands.under >= either * self.bands.over
+        return [a.filter(linked), b.filter(linked), common[linked] / either[linked]]
+
+    def _divided(self, sets: ShingleSets) -> list[tuple[bool, Segments]]:
+        return [(guest, self.bands.divide(sets, guest)) for guest in (False, True)]
