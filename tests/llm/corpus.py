@@ -12,8 +12,9 @@ DOCUMENTS = "doc_id long, text string, source string"
 
 # Names that the operators use for their working columns and results, and two that need quoting.
 CLASHING_NAMES = (
-    "row", "key", "owner", "size", "Size2", "digest", "node", "range", "count", "epoch", "host", "c0",
+    "row", "key", "owner", "size", "Size2", "digest", "node", "range", "count", "epoch", "host",
     "secrets", "taken", "severity", "n_words", "rule", "fingerprint", "token_ids", "a.b", "a `b",
+    "c0",
 )
 
 

@@ -19,8 +19,12 @@ def corpus_dir(spark, tmp_path_factory):
     texts = {at: " ".join(prose(at, 80) + ["grr"] * 2 * (at in TOXIC)) for at in range(60)}
     texts |= {60: texts[1], 61: f"{texts[2]} more", 62: "login password=made-up now"}
     texts |= {63: None, 64: "", 65: " ".join(prose(65, 40_000, vocabulary=9)), None: "no id"}
-    rows = [(at, text, "long" if at == 65 else [None, "a"][(at or 0) % 2]) for at, text in texts.items()]
-    docs = frame(spark, [*rows, rows[3]], DOCUMENTS).selectExpr("*", "bigint(length(text)) AS n_chars")
+    rows = [
+        (at, text, "long" if at == 65 else [None, "a"][(at or 0) % 2]) for at, text in texts.items()
+    ]
+    docs = frame(spark, [*rows, rows[3]], DOCUMENTS).selectExpr(
+        "*", "bigint(length(text)) AS n_chars"
+    )
     with_clashes(docs).write.parquet(f"{folder}/documents.parquet")
     labels = frame(spark, [(at, int(at in TOXIC)) for at in range(40)], "doc_id long, toxic int")
     labels.write.parquet(f"{folder}/labels.parquet")
@@ -41,12 +45,18 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, corpus_dir):
     assert sorted(at for at, _ in (clean - distinct).elements()) == [3, 60, 61]
     assert redacted - distinct == Counter([(62, "login password=[REDACTED] now")])
     assert redacted.total() == distinct.total()
-    before, after = (sum(len((t or "").split()) for _, t in rows.elements()) for rows in (redacted, mixed))
+    before, after = (
+        sum(len((t or "").split()) for _, t in rows.elements()) for rows in (redacted, mixed)
+    )
     assert after == pytest.approx(1.5 * before, abs=3)
-    assert Counter(rows_of(pieces.decode(encoded, queries.piece_model_path()), "doc_id", "text")) == mixed
+    assert Counter(
+        rows_of(pieces.decode(encoded, queries.piece_model_path()), "doc_id", "text")
+    ) == mixed
     assert encoded.where("doc_id = 1").select("token_ids").distinct().count() == 2
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, corpus_dir, name, stage):
-    assert stage(spark, read_table(spark, corpus_dir, "documents").limit(0), corpus_dir).count() == 0
+    assert stage(
+        spark, read_table(spark, corpus_dir, "documents").limit(0), corpus_dir
+    ).count() == 0

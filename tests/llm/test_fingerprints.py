@@ -18,7 +18,9 @@ def text_of(seed, n_words):
 
 def test_rolling_entropy_is_that_of_each_window():
     data = ("a" * 40 + text_of(0, 50) + "".join(map(chr, range(40, 400)))).encode()
-    shares = [[n / 32 for n in Counter(data[at : at + 32]).values()] for at in range(len(data) - 31)]
+    shares = [
+        [n / 32 for n in Counter(data[at : at + 32]).values()] for at in range(len(data) - 31)
+    ]
     expected = [-200 * sum(share * math.log2(share) for share in window) for window in shares]
     levels = fingerprints.entropy_levels(np.frombuffer(data, np.uint8), 32)
     np.testing.assert_allclose(levels, expected, atol=1.001)
@@ -35,8 +37,13 @@ def test_a_fingerprint_depends_on_its_text_alone(spark):
 @pytest.mark.parametrize("n_words", [300, 20_000])
 def test_likeness_estimates_the_shared_part(spark, n_words):
     text, other = text_of(0, n_words), text_of(1, n_words)
-    rows = [(part / 4, text, other[: len(text) * (4 - part) // 4] + text[: len(text) * part // 4]) for part in range(5)]
-    pairs = frame(spark, [*rows, (1.0, text, other + text + other)], "shared double, text string, new string")
+    rows = [
+        (part / 4, text, other[: len(text) * (4 - part) // 4] + text[: len(text) * part // 4])
+        for part in range(5)
+    ]
+    pairs = frame(
+        spark, [*rows, (1.0, text, other + text + other)], "shared double, text string, new string"
+    )
     digests = fingerprints.fingerprint(pairs, versions={"new": F.col("new")})
     compared = fingerprints.compare(digests, "new_fingerprint", "fingerprint").collect()
     assert len(compared) == 6

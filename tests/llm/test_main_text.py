@@ -44,7 +44,9 @@ def test_suffixes_are_sorted(tokens):
 def test_repeats_are_counted_by_distinct_pages(pages, length, min_pages):
     stream = "".join(pages)
     tokens, lengths = np.frombuffer(stream.encode(), np.uint8), np.array(list(map(len, pages)))
-    found = [stream[at : at + length] for at in repeated_across_pages(tokens, lengths, length, min_pages)]
+    found = [
+        stream[at : at + length] for at in repeated_across_pages(tokens, lengths, length, min_pages)
+    ]
     runs = [{page[at : at + length] for at in range(len(page) - length + 1)} for page in pages]
     holders = Counter(run for own in runs for run in own)
     assert found == sorted(run for run, count in holders.items() if count >= min_pages)
@@ -59,7 +61,9 @@ def test_repetition_alone_finds_the_template_however_the_host_is_split(spark, sh
         inner = [quote] * (at % 3 == 0)
         # The offer is on exactly a tenth of the pages, and the rare line on one page fewer.
         tail = [offer] * (at < 20) + [rare] * (at > 180)
-        pages.append((f"https://A.example/{at}", bare_page(menu, first, *inner, plug, last, *tail, legal)))
+        pages.append(
+            (f"https://A.example/{at}", bare_page(menu, first, *inner, plug, last, *tail, legal))
+        )
         expected.append("\n\n".join([first, *inner, last] + [rare] * (at > 180)))
     pages.append(("https://b.example/", bare_page(menu, legal)))
     found = texts_of(spark, pages, settings=main_text.TemplateSettings(shard_bytes=shard_bytes))
@@ -83,15 +87,21 @@ def test_markup_entities_and_odd_pages(spark):
         "<nav>only a menu</nav>": "",
         "plain 1 < 2": "plain 1 < 2",
         f"<p>{long_text}": long_text,
-        "<p>a&amp;b &lt;i&gt; &#233;&#xE9;\n\t c<br>d<p>un<b>clo</b>sed</i>": "a&b <i> éé c d\n\nunclosed",
+        "<p>a&amp;b &lt;i&gt; &#233;&#xE9;\n\t c<br>d<p>un<b>clo</b>sed</i>": (
+            "a&b <i> éé c d\n\nunclosed"
+        ),
         "<title>t</title><style>p{}</style><SCRIPT>'</p>'</SCRIPT><!-- <p>x -->kept<!-- y": "kept",
-        '<p title="a>b">one <a href=x>two</a> three<span class="ad">buy</span><p hidden>no': "one two three",
+        '<p title="a>b">one <a href=x>two</a> three<span class="ad">buy</span><p hidden>no': (
+            "one two three"
+        ),
         f"&#{'9' * 5000};": "�",
         """<header><h1>Site</h1></header><div class="cookie-notice">We use cookies</div>
            <article><header><h1>Title</h1>by someone</header><p>Body</p><ul><li>a<li>b</ul>
            <form>Sign up</form><div id="userComments">Nice</div><article>Reply</article></article>
            <aside><article>Teaser</article></aside><div>Imprint</div>""": "Title\n\nBody\n\na\n\nb",
-        "<div><a href=/>Home</a></div><h1>Title</h1><div class='post has-sidebar'>Body</div>": "Title\n\nBody",
+        "<div><a href=/>Home</a></div><h1>Title</h1><div class='post has-sidebar'>Body</div>": (
+            "Title\n\nBody"
+        ),
     }
     assert texts_of(spark, [(None, page) for page in cases]) == list(cases.values())
 

@@ -11,7 +11,9 @@ from tradepanel.llm import pieces, queries
 from tradepanel.llm.hashing import GOLDEN, mix
 from tradepanel.sources.tables import read_table
 
-ODD_TEXTS = ["", " ", "  two  spaces ", "a\0b\r\n\t", "梦𝒳😀 e\u0301", "<s><0x41>", "the" * 50, " " * 99]
+ODD_TEXTS = [
+    "", " ", "  two  spaces ", "a\0b\r\n\t", "梦𝒳😀 e\u0301", "<s><0x41>", "the" * 50, " " * 99
+]
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +61,9 @@ def test_merges_are_skipped_as_the_agenda_offers_them(spark, path, model, rate):
 
 
 def test_segmentations_vary_by_key_and_seed_but_not_by_partitioning(spark, path):
-    docs = documents(spark, ["Segmentations differ between otherwise identical documents. " * 9] * 9)
+    docs = documents(
+        spark, ["Segmentations differ between otherwise identical documents. " * 9] * 9
+    )
     first, again, other = (
         dict(pieces.encode(rows, path, seed=seed).select("doc_id", "token_ids").collect())
         for rows, seed in [(docs, 0), (docs.repartition(5), 0), (docs, 1)]
@@ -81,7 +85,9 @@ def test_ids_that_spell_no_text(spark, path, model):
     stray_byte = model.piece_to_id("<0xFF>")
     lists = [None, [], [None], [-1], [32000], [1, *model.encode("hi"), 2], [stray_byte]]
     decoded = pieces.decode(frame(spark, enumerate(lists), "no int, token_ids array<int>"), path)
-    assert [row.text for row in decoded.orderBy("no").collect()] == [None, "", None, None, None, "hi", "�"]
+    assert [row.text for row in decoded.orderBy("no").collect()] == [
+        None, "", None, None, None, "hi", "�"
+    ]
 
 
 def test_the_query_encodes_every_document(spark, small_dir):

@@ -33,13 +33,17 @@ def test_a_cover_aligns_any_two_positions(period):
 def test_repeats_go_at_every_alignment_and_shorter_ones_stay(spark, window, period):
     fresh = (f"u{number}" for number in range(10**6))
     lists = [
-        [next(fresh) for _ in range(lead)] + prose(1000 * length + 30 * a + b, length) + [next(fresh)] * (a % 2)
+        [next(fresh) for _ in range(lead)]
+        + prose(1000 * length + 30 * a + b, length)
+        + [next(fresh)] * (a % 2)
         for length in (window - 1, window)
         for a in range(period)
         for b in range(period)
         for lead in (a, b)
     ]
-    lists += [prose(1, 40) * 2, ["la"] * (window + 1), ["lo"] * window, prose(2, 50_000), prose(2, 90)]
+    lists += [
+        prose(1, 40) * 2, ["la"] * (window + 1), ["lo"] * window, prose(2, 50_000), prose(2, 90)
+    ]
     texts = [" ".join(words) for words in lists]
     texts += [None, "", " \n", "short  copy", "short  copy", "\t".join(prose(2, 60)), "é x\x0by"]
     cut = substrings.remove_repeats(documents(spark, texts), window, period).orderBy("doc_id")

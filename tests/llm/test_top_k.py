@@ -21,7 +21,10 @@ def quantized(spark, rows, scale=4):
 @pytest.mark.parametrize("block_postings", [60, 10**6])
 def test_every_candidate_is_scored_and_ties_go_to_the_smaller_id(spark, block_postings):
     draws = random.Random(0)
-    rows = [(at, draws.choices([0, 0, 0.1, -0.1, 0.6, -2.0], k=draws.randrange(9))) for at in range(-50, 250)]
+    rows = [
+        (at, draws.choices([0, 0, 0.1, -0.1, 0.6, -2.0], k=draws.randrange(9)))
+        for at in range(-50, 250)
+    ]
     rows += rows[:12]
     unusable = [(300, None), (310, [None]), (320, [math.nan]), (330, [-math.inf]), (None, [9.0])]
     vectors = with_clashes(quantized(spark, rows + unusable))
@@ -41,8 +44,12 @@ def test_every_candidate_is_scored_and_ties_go_to_the_smaller_id(spark, block_po
 
 def test_few_candidates_wide_terms_and_scores_beyond_doubles(spark):
     big = 2**30 + 1
-    rows = frame(spark, [(1, [10**9, 5, 5], [big, 1, 1]), (2, [5, 10**9], [3, big]), (3, [], [])], SPARSE)
-    assert rows_of(top_k.search(rows.where("vec_id = 1"), rows)) == [(1, 1, 2, big**2 + 6), (1, 2, 3, 0)]
+    rows = frame(
+        spark, [(1, [10**9, 5, 5], [big, 1, 1]), (2, [5, 10**9], [3, big]), (3, [], [])], SPARSE
+    )
+    assert rows_of(top_k.search(rows.where("vec_id = 1"), rows)) == [
+        (1, 1, 2, big**2 + 6), (1, 2, 3, 0)
+    ]
     assert top_k.search(rows, rows.limit(0)).count() == 0
     assert top_k.search(rows.limit(0), rows).count() == 0
 

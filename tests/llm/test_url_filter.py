@@ -17,7 +17,9 @@ def fits(rule, host, path):
     def pattern(glob):
         return re.escape(glob).replace(r"\*", ".*").replace(r"\?", ".").replace(r"\$", "$")
 
-    return re.fullmatch(rf"(.*\.)?{pattern(rule.host)}", host) and re.match(pattern(rule.path), path)
+    return re.fullmatch(rf"(.*\.)?{pattern(rule.host)}", host) and re.match(
+        pattern(rule.path), path
+    )
 
 
 def test_hundreds_of_globs_at_once(spark):
@@ -27,17 +29,26 @@ def test_hundreds_of_globs_at_once(spark):
         return "".join(draws.choices(letters, k=draws.randint(least, most)))
 
     rules = [
-        Rule(draws.choice(["allow", "block"]), some("aab.é*?", 3, 5), some("/aBé*?", 0, 6) + some("$", 0, 1))
+        Rule(
+            draws.choice(["allow", "block"]),
+            some("aab.é*?", 3, 5),
+            some("/aBé*?", 0, 6) + some("$", 0, 1),
+        )
         for _ in range(300)
     ]
     rules.append(Rule("block", "ab" * 70, "/", priority=1))
-    urls = [f"s://{some('ab.é', 0, 6)}{some('/', 0, 1) and '/' + some('/aBé', 0, 6)}" for _ in range(500)]
+    urls = [
+        f"s://{some('ab.é', 0, 6)}{some('/', 0, 1) and '/' + some('/aBé', 0, 6)}"
+        for _ in range(500)
+    ]
     pages = frame(spark, enumerate([*urls, f"s://{'ab' * 70}/"]), PAGES)
     rows = url_filter.judge(pages, rules, default="block").collect()
     for row in rows:
         fitting = [rule for rule in rules if fits(rule, row.host, row.path)]
         fitting.sort(key=lambda r: (-r.priority, -len(r.name), r.verdict == "allow", r.name))
-        assert (row.rule, row.verdict) == ((fitting[0].name, fitting[0].verdict) if fitting else (None, "block"))
+        assert (row.rule, row.verdict) == (
+            (fitting[0].name, fitting[0].verdict) if fitting else (None, "block")
+        )
     assert len({row.rule for row in rows}) > 40
 
 
@@ -47,7 +58,9 @@ def test_the_query_on_hand_worked_urls(spark, tmp_path):
         None: ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         "example.net/en/": ("", "", None, "allow"),
-        "http://WWW.Example.NET/en/A?x=/de/#y": ("www.example.net", "/en/A", "example.net/en/", "allow"),
+        "http://WWW.Example.NET/en/A?x=/de/#y": (
+            "www.example.net", "/en/A", "example.net/en/", "allow"
+        ),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://example.net?q=/": ("example.net", "", None, "allow"),
