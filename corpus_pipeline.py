@@ -39,9 +39,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The piece ids of every row. A document's repeats are numbered, and cut differently."""
-    epoch = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text"))) - 1
-    numbered = docs.withColumn("epoch", epoch)
+    """The piece ids of every row in place of its text; a null or empty text has none.
+
+    A document's repeats are numbered by `epoch`, and cut differently. Without an id, it is known by
+    its text.
+    """
+    document = Window.partitionBy("doc_id", F.when(F.isnull("doc_id"), F.xxhash64("text")))
+    numbered = docs.withColumn("epoch", F.row_number().over(document.orderBy(F.desc("text"))) - 1)
     encoded = pieces.encode(numbered, piece_model_path(), MERGE_DROPOUT, key=["doc_id", "epoch"])
     return encoded.drop("text")
 
