@@ -70,6 +70,16 @@ def test_repetition_alone_finds_the_template_however_the_host_is_split(spark, sh
     assert found == [*expected, f"{menu}\n\n{legal}"]
 
 
+def test_unmarked_comments_outside_the_element_of_the_title_go(spark):
+    def page(at):
+        article = f"<h1>Title {at}</h1><p>{sentence(at)}</p><ul><li>{sentence(100 + at)}</ul>"
+        comments = bare_page(sentence(200 + at, 9), sentence(300 + at, 9))
+        return bare_page(sentence(999), sentence(400 + at, 9), article, comments, sentence(998))
+
+    found = texts_of(spark, [("http://a.example", page(at)) for at in range(4)])
+    assert found == [f"Title {at}\n\n{sentence(at)}\n\n{sentence(100 + at)}" for at in range(4)]
+
+
 def test_a_repeated_run_is_cut_out_of_a_block_but_copies_are_kept(spark):
     plug = sentence(99, 8)
     pages = [("http://a.example", bare_page(f"{sentence(at)} {plug} end{at}")) for at in range(6)]

@@ -3,4 +3,7 @@
 The rest of the library does not depend on this package. Every operator keeps one rule for
 columns: those that it does not read are passed on or left out, as its docstring says, and a column
 named like one of its results is replaced by that result.
+
+Operators that compare rows read their input several times, and again when an executor is lost.
+Give them a stored table or a checkpoint, whose rows and their order cannot change in between.
 """

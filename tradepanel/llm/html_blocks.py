@@ -40,13 +40,17 @@ _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 
 class Block(NamedTuple):
-    """`label` names the enclosing element, and `container` numbers its article, or is 0."""
+    """`label` names the enclosing element, and `container` numbers its article, or is 0.
+
+    `shared_depth` counts the elements that enclose both this block and the one before it.
+    """
 
     label: str
     words: list[str]
     n_linked: int
     furniture: bool
     container: int
+    shared_depth: int
 
     @property
     def is_title(self) -> bool:
@@ -83,7 +87,7 @@ class _Reader:
     def __init__(self):
         self.blocks, self.parts, self.n_linked = [], [], 0
         self.stack, self.open_tags = [_Element()], Counter()
-        self.holder = self.stack[0]
+        self.holder, self.shared_depth = self.stack[0], 0
 
     def text(self, raw: str) -> None:
         if raw and not self.stack[-1].unseen:
@@ -95,7 +99,9 @@ class _Reader:
     def end_block(self) -> None:
         if words := "".join(self.parts).split():
             _, label, _, _, furniture, _, container = self.holder
-            self.blocks.append(Block(label, words, self.n_linked, furniture, container))
+            block = Block(label, words, self.n_linked, furniture, container, self.shared_depth)
+            self.blocks.append(block)
+            self.shared_depth = len(self.stack)
         self.parts, self.n_linked = [], 0
 
     def open(self, tag: str, attributes: str, position: int) -> None:
@@ -116,6 +122,7 @@ class _Reader:
         while ended != tag and self.open_tags.get(tag):
             ended = self.stack.pop().tag
             self.open_tags[ended] -= 1
+            self.shared_depth = min(self.shared_depth, len(self.stack))
 
 
 def _child(parent: _Element, tag: str, attributes: str, position: int) -> _Element:

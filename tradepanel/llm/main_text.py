@@ -215,6 +215,7 @@ def _article(blocks: list[Block], around: list[list[str]], anywhere: list[list[s
     if container := _main_container(blocks, prose, unique):
         body = [at for at in prose if blocks[at].container == container]
     else:
+        unique = _around_title(blocks, unique)
         body = [at for at in prose if unique and unique[0] <= at <= unique[-1]]
     if body and not any(blocks[at].is_title for at in body):
         titles = [at for at in prose if at < body[0] and blocks[at].is_title and anywhere[at]]
@@ -232,3 +233,20 @@ def _main_container(blocks: list[Block], prose: list[int], unique: list[int]) ->
     enough = sum(len(blocks[at].words) for at in unique) / 4
     eligible = [part for part in n_words if part and (part in titled or n_words[part] >= enough)]
     return max(eligible, key=n_words.get, default=0)
+
+
+def _around_title(blocks: list[Block], unique: list[int]) -> list[int]:
+    """The unique blocks of the smallest element that has the title and most of their words.
+
+    Comments and teasers are unique text too, but lie outside that element.
+    """
+    title = next((at for at in unique if blocks[at].is_title), None)
+    others = [at for at in unique if at != title]
+    if title is None or not others:
+        return unique
+    depths = np.array([block.shared_depth for block in blocks])
+    before = np.minimum.accumulate(depths[title:0:-1])[::-1]
+    shared = np.concatenate([before, [depths.max()], np.minimum.accumulate(depths[title + 1 :])])
+    n_words = [len(blocks[at].words) for at in others]
+    depth = np.quantile(shared[others], 0.5, weights=n_words, method="inverted_cdf")
+    return [at for at in unique if shared[at] >= depth]
