@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import duckdb_views, panel_of, rows_of
 from tradepanel.columns import SERIES_KEY
-from tradepanel.operators import features, model, series
+from tradepanel.operators import evaluation, features, model, series
 from tradepanel.operators.submissions import SUBMISSION_NAMES
 from tradepanel.queries import (
     baselines,
@@ -29,9 +29,28 @@ def by_series(rows):
     return rows.set_index(SERIES_KEY).sort_index()
 
 
-def assert_forecasts_follow_from_base_and_delta(forecasts, tables, last_month):
+def histories_until(tables, last_month):
     history = tables.sql(f"FROM ({baselines_sql.HISTORY}) WHERE month_id <= {last_month}").df()
-    values = history.sort_values("month_id").groupby(SERIES_KEY)["trade_value"].agg(list)
+    return history.sort_values("month_id").groupby(SERIES_KEY)["trade_value"].agg(list)
+
+
+def terms_of(coefficients):
+    return coefficients.toPandas().set_index(["reporter", "term"])["coefficient"]
+
+
+def assert_deltas_follow_from_terms(forecasts, terms, feature_rows, tolerance=1e-7):
+    expected = pd.Series(0.0, forecasts.index)
+    for key, row in by_series(feature_rows.query("k == 0")).iterrows():
+        if key[0] in terms and key in expected:
+            slopes = terms[key[0]].drop(["intercept", "scale"])
+            expected[key] = terms[key[0], "intercept"] + row[slopes.index] @ slopes
+    assert expected.abs().max() > 0.05
+    assert list(forecasts["delta"]) == pytest.approx(list(expected), rel=1e-5, abs=tolerance)
+
+
+def assert_forecasts_follow_from_base_and_delta(forecasts, tables, last_month):
+    values = histories_until(tables, last_month)
+    assert forecasts["delta"].abs().max() > 0.05
     for key, row in forecasts.iterrows():
         expected = brute_force.final_forecast(values[key], row.base, row.delta)
         assert row.y_pred == pytest.approx(expected)
@@ -49,8 +68,8 @@ def feature_rows(data_dir):
 
 
 @pytest.fixture(scope="module")
-def terms(run):
-    return run.model.coefficients.toPandas().set_index(["reporter", "term"])["coefficient"]
+def terms(spark, data_dir):
+    return terms_of(modelling.fit_residual_model(spark, data_dir))
 
 
 @pytest.fixture(scope="module")
@@ -67,19 +86,19 @@ def test_each_reporter_with_enough_rows_gets_a_near_optimal_fit(terms, feature_r
             brute_force.assert_near_optimal(terms[reporter], rows)
 
 
-def test_forecast_applies_the_fit_to_the_latest_features(run, terms, feature_rows, data_dir):
-    tables, forecasts = duckdb_views(data_dir), by_series(run.forecasts())
-    expected = by_series(tables.sql(baselines_sql.BASELINE_FORECASTS).df()).assign(delta=0.0)
-    for key, row in by_series(feature_rows.query("k == 0")).iterrows():
-        if key[0] in terms:
-            slopes = terms[key[0]].drop(["intercept", "scale"])
-            expected.loc[key, "delta"] = terms[key[0], "intercept"] + row[slopes.index] @ slopes
-    pd.testing.assert_frame_equal(forecasts[["base", "delta"]], expected[["base", "delta"]])
+def test_forecast_applies_the_fit_to_the_latest_features(spark, terms, feature_rows, data_dir):
+    tables = duckdb_views(data_dir)
+    forecasts = by_series(modelling.forecast_next_month(spark, data_dir))
+    expected = by_series(tables.sql(baselines_sql.BASELINE_FORECASTS).df())
+    pd.testing.assert_series_equal(forecasts["base"], expected["base"])
+    assert_deltas_follow_from_terms(forecasts, terms, feature_rows)
     assert_forecasts_follow_from_base_and_delta(forecasts, tables, FORECAST.last_month)
 
 
-def test_importance_is_the_mean_effect_on_the_forecasts(run, terms, feature_rows):
-    for reporter, ranked in model.feature_importance(run).toPandas().groupby("reporter"):
+def test_importance_is_the_mean_effect_on_the_forecasts(spark, terms, feature_rows, data_dir):
+    importance = modelling.feature_importance(spark, data_dir).toPandas()
+    assert set(importance["reporter"]) == set(terms.index.get_level_values("reporter")) != set()
+    for reporter, ranked in importance.groupby("reporter"):
         ranked = ranked.sort_values("importance_rank").set_index("term")
         rows = feature_rows[feature_rows["reporter"] == reporter]
         distances = rows.query("k == 0")[ranked.index] - rows.query("k > 0")[ranked.index].mean()
@@ -120,18 +139,24 @@ def test_neither_the_test_month_nor_other_reporters_change_a_forecast(spark, med
 
 
 def test_smape_is_that_of_the_evaluated_rows(spark, medium_dir, evaluated):
-    for score in modelling.forecast_smape(spark, medium_dir).collect():
+    scores = modelling.forecast_smape(spark, medium_dir).collect()
+    assert len(scores) == 2 * len(evaluated.groupby("reporter")) > 0
+    for score in scores:
         rows = evaluated.loc[score.reporter]
         rows = rows if score.scope == "all" else rows[rows["in_top20"]]
         assert score.n_series == len(rows)
         assert score.smape == pytest.approx(brute_force.smape(rows["y_pred"], rows["y_true"]))
 
 
-def test_backtest_of_the_last_month_scores_the_evaluation(spark, medium_dir, evaluated):
-    scores = modelling.rolling_model_backtest(spark, medium_dir).toPandas()
-    assert sorted(set(scores["month_id"])) == [202507, 202508, 202509]
-    for score in scores.query("month_id == 202509").itertuples():
-        rows = evaluated.loc[score.reporter].dropna(subset="y_true")
+def test_the_backtest_scores_each_month_like_an_evaluation_of_it(spark, medium_dir, evaluated):
+    panel, by_month = baselines.read_panel(spark, medium_dir), {202509: evaluated}
+    for month in (202507, 202508):
+        alone = model.train_held_out(panel, [ForecastWindow.before(month, 202101)]).forecasts()
+        by_month[month] = by_series(evaluation.with_top_partner_flag(alone, panel, [month]))
+    scores = modelling.rolling_model_backtest(spark, medium_dir).collect()
+    assert len({score[:3] for score in scores}) == 6 * len(evaluated.groupby("reporter")) > 0
+    for score in scores:
+        rows = by_month[score.month_id].loc[score.reporter].dropna(subset="y_true")
         rows = rows if score.scope == "all" else rows[rows["in_top20"]]
         assert score.n_series == len(rows)
         expected = [brute_force.smape(rows[name], rows["y_true"]) for name in ("base", "y_pred")]
@@ -140,10 +165,16 @@ def test_backtest_of_the_last_month_scores_the_evaluation(spark, medium_dir, eva
 
 def test_blend_weights_run_from_the_baseline_to_the_correction(spark, medium_dir, evaluated):
     tuned = modelling.tune_blend_weight(spark, medium_dir).toPandas()
+    values = histories_until(duckdb_views(medium_dir), EVALUATION.last_month)
+    assert len(tuned) == 6 * len(evaluated.groupby("reporter")) > 0
     for reporter, scores in tuned.groupby("reporter"):
-        rows, scores = evaluated.loc[reporter], scores.set_index("weight_pct")
-        for weight, column in ((0, "base"), (60, "y_pred")):
-            expected = brute_force.smape(rows[column], rows["y_true"])
+        rows, scores = evaluated.loc[[reporter]], scores.set_index("weight_pct")
+        for weight in range(0, 101, 20):
+            blended = [
+                brute_force.final_forecast(values[key], row.base, row.delta, weight / 100)
+                for key, row in rows.iterrows()
+            ]
+            expected = brute_force.smape(pd.Series(blended, rows.index), rows["y_true"])
             assert scores.loc[weight, "smape"] == pytest.approx(expected)
         assert list(scores.index[scores["is_best"]]) == [scores["smape"].idxmin()]
 
@@ -164,6 +195,12 @@ def test_last_months_model_corrects_this_months_baseline(spark, small_dir):
     forecasts = by_series(modelling.score_saved_model(spark, small_dir))
     expected = by_series(tables.sql(baselines_sql.BASELINE_FORECASTS).df())
     pd.testing.assert_series_equal(forecasts["base"], expected["base"])
+    panel = baselines.read_panel(spark, small_dir)
+    earlier, columns = model.train(panel, EVALUATION).model, series.exogenous_columns(panel)
+    cases = series.open_cases(panel, FORECAST, columns)
+    rows = features.feature_rows(cases, columns, earlier.encodings, earlier.pairs).where("is_long")
+    rows = rows.select(*SERIES_KEY, "k", *features.feature_columns())
+    assert_deltas_follow_from_terms(forecasts, terms_of(earlier.coefficients), rows.toPandas())
     assert_forecasts_follow_from_base_and_delta(forecasts, tables, FORECAST.last_month)
 
 
@@ -195,8 +232,8 @@ def test_the_correction_learns_a_bias_of_the_baseline(spark):
     assert errors[0] < 0.6 * errors[1]
 
 
-def test_raw_feeds_give_the_forecasts_of_their_panel_within_scope(spark, small_dir):
-    tables = duckdb_views(small_dir)
+def test_raw_feeds_give_the_forecasts_of_their_panel_within_scope(spark, medium_dir):
+    tables = duckdb_views(medium_dir)
     tables.sql(f"""
         CREATE TABLE built AS
         SELECT row_number() OVER (ORDER BY trade_value NULLS LAST) AS row_no, *
@@ -209,7 +246,11 @@ def test_raw_feeds_give_the_forecasts_of_their_panel_within_scope(spark, small_d
         WHERE country_id SIMILAR TO '[A-Z]{{3}}' AND product_id_hs4 SIMILAR TO '[0-9]{{4}}'
     """)
     series_names = {new: old for old, new in SUBMISSION_NAMES.items()} | {"trade_value": "y_pred"}
-    submitted = submitting.raw_to_submission(spark, small_dir)
+    submitted = submitting.raw_to_submission(spark, medium_dir)
     forecasts = by_series(submitted.withColumnsRenamed(series_names))
     pd.testing.assert_series_equal(forecasts["base"], by_series(expected.df())["base"])
+    built = series.coerce_panel(spark.createDataFrame(tables.sql("FROM built").to_arrow_table()))
+    terms = terms_of(model.train(built, FORECAST).model.coefficients)
+    feature_rows = tables.sql(modelling_sql.FEATURE_TABLE).df()
+    assert_deltas_follow_from_terms(forecasts, terms, feature_rows, tolerance=1e-4)
     assert_forecasts_follow_from_base_and_delta(forecasts, tables, FORECAST.last_month)
