@@ -89,6 +89,13 @@ def test_a_repeated_run_is_cut_out_of_a_block_but_copies_are_kept(spark):
     assert texts_of(spark, pages) == expected
 
 
+def test_near_copies_of_one_article_are_no_template(spark):
+    articles = [["Same title", sentence(99, 80), sentence(at)] for at in range(8)]
+    markup = "<article><h1>{}</h1><p>{}<p>{}</article>"
+    found = texts_of(spark, [("http://a.example", markup.format(*parts)) for parts in articles])
+    assert found == ["\n\n".join(parts) for parts in articles]
+
+
 def test_markup_entities_and_odd_pages(spark):
     long_text = sentence(0, 200_000)
     cases = {

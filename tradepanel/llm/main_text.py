@@ -220,8 +220,11 @@ def _article(blocks: list[Block], around: list[list[str]], anywhere: list[list[s
     if body and not any(blocks[at].is_title for at in body):
         titles = [at for at in prose if at < body[0] and blocks[at].is_title and anywhere[at]]
         body = titles[-1:] + body
-    # Where a host's pages are all near copies, the article is repeated whole; it is kept whole.
-    return [anywhere[at] for at in body if anywhere[at]] or [blocks[at].words for at in body]
+    # Where a host's pages are near copies, what they repeat is the article, its title included.
+    kept, whole = [anywhere[at] for at in body if anywhere[at]], [blocks[at].words for at in body]
+    title_repeats = any(blocks[at].is_title and not anywhere[at] for at in body)
+    is_copy = not kept or (title_repeats and 2 * sum(map(len, kept)) < sum(map(len, whole)))
+    return whole if is_copy else kept
 
 
 def _main_container(blocks: list[Block], prose: list[int], unique: list[int]) -> int:

@@ -43,7 +43,7 @@ def shared_postings(frame: DataFrame, post: Callable[..., Postings], expected: f
         # Settled postings pass through groups of their own, with negative numbers.
         free_group = -(TaskContext.get().partitionId() + 1) * 2**32
         for chunk in _chunks(post(*batch.columns) for batch in slices(batches)):
-            shared, witness = _survey(chunk)
+            shared, witness = _find_shared(chunk)
             yield _blocks(chunk[witness], chunk["key"][witness] % buckets)
             groups = free_group + np.arange(shared.sum()) // _SETTLED_BLOCK
             yield _blocks(chunk[shared], groups)
@@ -52,7 +52,7 @@ def shared_postings(frame: DataFrame, post: Callable[..., Postings], expected: f
     def sift(blocks: pa.Table) -> pa.Table:
         postings = utf8_bytes(blocks["postings"].combine_chunks())[0].view(_POSTING)
         if blocks["bucket"][0].as_py() >= 0:
-            postings = postings[_survey(postings)[0]]
+            postings = postings[_find_shared(postings)[0]]
         return pa.table({name: postings[name].copy() for name in _POSTING.names})
 
     blocks = frame.mapInArrow(send, "bucket long, postings binary")
@@ -92,7 +92,7 @@ def _chunks(parts: Iterable[Postings]) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
-def _survey(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _find_shared(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which postings have a shared key; and one posting of each key, or two that differ."""
     order = np.argsort(postings["key"])
     key, owner, slot = (postings[name][order] for name in _POSTING.names)
