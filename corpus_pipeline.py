@@ -5,12 +5,15 @@ but the last return the columns that they were given, so extra columns pass thro
 table stays empty, and long texts are processed whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradepanel.llm import jaccard, mixing, pieces, secret_scan
 from tradepanel.llm.frames import pack, unpack
 from tradepanel.llm.queries import MERGE_DROPOUT, RECIPE, piece_model_path, severity_model
+from tradepanel.session import build_session
 from tradepanel.sources.tables import read_table
 from tradepanel.workspace import new_work_folder
 
@@ -71,3 +74,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the encoded corpus")
+    paths = parser.parse_args()
+    run(build_session("corpus-pipeline"), paths.data).write.parquet(paths.output)
