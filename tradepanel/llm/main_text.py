@@ -33,8 +33,8 @@ class TemplateSettings:
 
     A run of `min_tokens` is removed from around an article if it is on `min_pages` distinct pages
     and on `min_share` of its host's. Articles quote and copy each other, so a run inside one must
-    reach `inner_pages` and `inner_share`. A shard has about `shard_bytes` of HTML; that changes no
-    result as long as a shard holds more than 1 / `min_share` distinct pages.
+    reach `inner_pages` and `inner_share`. A host is dealt into shards of about `shard_pages` pages
+    or `shard_bytes` of HTML; that changes no result while a shard has over 1 / `min_share` pages.
     """
 
     min_tokens: int = 6
@@ -42,6 +42,7 @@ class TemplateSettings:
     min_share: float = 0.1
     inner_pages: int = 5
     inner_share: float = 0.75
+    shard_pages: int = 500
     shard_bytes: int = 8 * 2**20
 
 
@@ -85,7 +86,8 @@ def host_templates(
     hosted = pages.select(host_of(F.col(url)), html).toDF("host", "html")
     hosted = hosted.where("host != '' AND html IS NOT NULL")
     sizes = hosted.selectExpr("host", "xxhash64(html)", "octet_length(html) AS bytes").distinct()
-    n_shards = F.ceil(F.sum("bytes") / settings.shard_bytes).cast("int").alias("shards")
+    filling = F.greatest(F.sum("bytes") / settings.shard_bytes, F.count("*") / settings.shard_pages)
+    n_shards = F.ceil(filling).cast("int").alias("shards")
     large = as_lookup(sizes.groupBy("host").agg(n_shards).where("shards > 1"))
     shards = (
         map_slices(hosted, _distinct_streams, "host string, stream string")
