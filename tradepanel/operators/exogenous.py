@@ -3,8 +3,12 @@
 The operators take histories whose `exog` arrays hold `columns`, in that order.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +68,21 @@ def lagged_pairs(
     )
 
 
+def _lagged_slots(column_count: int, lags: Sequence[int], histories: pa.Table) -> Iterator[tuple]:
+    """The slots of `lagged_pairs`, paired inside a task so that no figure is sent once per lag."""
+    y, figures = (pc.list_flatten(histories[name]).to_numpy() for name in ("amounts", "figures"))
+    by_column = figures.reshape(-1, column_count).T.copy()
+    lengths = pc.list_value_length(histories["amounts"]).to_numpy()
+    position = np.arange(len(y)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    known = np.flatnonzero(~np.isnan(y))
+    in_order = known[np.argsort(y[known])]
+    for lag_no, lag in enumerate(lags):
+        later = in_order[position[in_order] >= lag]
+        earlier, amounts = later - lag, y[later]
+        for slot, column in enumerate(by_column, lag_no * column_count):
+            yield slot, column.take(earlier), amounts
+
+
 def lagged_spearman(
     histories: DataFrame,
     columns: Sequence[str],
@@ -85,9 +104,11 @@ def lagged_spearman(
     if approximate:
         # A task sketches every group that it meets, so it should meet few.
         in_ranges = histories.repartitionByRange(*by, F.xxhash64(*SERIES_KEY))
-        histories = materialize(in_ranges.sortWithinPartitions(*by))
-    correlate = rank_sketches.approximate_spearman if approximate else rank_correlation.spearman
-    slots = correlate(lagged_pairs(histories, width, lags, by), by)
+        flat = in_ranges.select(*by, "amounts", F.flatten("exog").alias("figures"))
+        rows = materialize(flat.sortWithinPartitions(*by))
+        slots = rank_sketches.approximate_spearman(rows, by, partial(_lagged_slots, width, lags))
+    else:
+        slots = rank_correlation.spearman(lagged_pairs(histories, width, lags, by), by)
     position, lag_no = F.col("slot") % width, (F.col("slot") / width).cast("int")
     return slots.where((F.col("n_pairs") >= settings.min_pairs) & F.col("rho").isNotNull()).select(
         *by,
