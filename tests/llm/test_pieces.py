@@ -46,7 +46,7 @@ def plain_dropout(model, text, key, rate):
 
 def test_without_dropout_the_ids_are_those_of_sentencepiece(spark, small_dir, path, model):
     texts = [row.text for row in read_table(spark, small_dir, "documents").collect()]
-    texts += [*ODD_TEXTS, " ".join(texts * 3)]
+    texts += [*ODD_TEXTS, " ".join(texts * 3), "a" * 100_000 + "=" * 50_000]
     encoded = pieces.encode(documents(spark, texts), path, dropout=0).orderBy("doc_id")
     assert encoded.toArrow()["token_ids"].to_pylist() == model.encode(texts)
 
@@ -54,16 +54,15 @@ def test_without_dropout_the_ids_are_those_of_sentencepiece(spark, small_dir, pa
 @pytest.mark.parametrize("rate", [0.1, 0.5, 1.0])
 def test_merges_are_skipped_as_the_agenda_offers_them(spark, path, model, rate):
     texts = ["The international   committee reconsidered their übernahme."] * 20
-    texts += ["information" * length for length in range(1, 12)]
+    texts += ["information" * length for length in range(1, 12)] + ["a" * 150, " " * 150]
     encoded = pieces.encode(documents(spark, texts), path, rate, seed=5)
     for row in encoded.withColumn("key", F.xxhash64(F.lit(5), "doc_id")).collect():
         assert (row.token_ids, row.n_skipped) == plain_dropout(model, row.text, row.key, rate)
 
 
 def test_segmentations_vary_by_key_and_seed_but_not_by_partitioning(spark, path):
-    docs = documents(
-        spark, ["Segmentations differ between otherwise identical documents. " * 9] * 9
-    )
+    text = "Segmentations differ between otherwise identical documents. " * 9
+    docs = documents(spark, [text] * 9)
     first, again, other = (
         dict(pieces.encode(rows, path, seed=seed).select("doc_id", "token_ids").collect())
         for rows, seed in [(docs, 0), (docs.repartition(5), 0), (docs, 1)]

@@ -3,10 +3,12 @@
 import numpy as np
 
 # The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_INCREMENT = 0x9E3779B97F4A7C15
+_MULTIPLIERS = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+GOLDEN = np.uint64(_INCREMENT)
 
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_ALL_BITS = 2**64 - 1
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -19,6 +21,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def mix_one(value: int) -> int:
+    """`mix` for a single integer."""
+    value = (value + _INCREMENT) & _ALL_BITS
+    value = (value ^ value >> 30) * _MULTIPLIERS[0] & _ALL_BITS
+    value = (value ^ value >> 27) * _MULTIPLIERS[1] & _ALL_BITS
+    return value ^ value >> 31
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where consecutive groups of these sizes begin, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

@@ -23,7 +23,7 @@ class PairTable:
         rights = defaultdict(list)
         for left, right in pairs:
             rights[left].append(right)
-        self.missing = np.int32(missing)
+        self.missing = missing
         self.offsets = np.zeros(missing + 1, np.int64)
         used, room, draws = set(), missing, np.random.default_rng(0)
         for left in sorted(rights, key=lambda left: -len(rights[left])):
@@ -42,6 +42,10 @@ class PairTable:
         slots = self.offsets.take(left) + right
         return np.where(self.lefts.take(slots) == left, self.values.take(slots), self.missing)
 
+    def get_one(self, left: int, right: int) -> int:
+        slot = self.offsets.item(left) + right
+        return self.values.item(slot) if self.lefts.item(slot) == left else self.missing
+
 
 class Vocabulary:
     """What encoding and decoding need of a model. The id `none` stands for no piece.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tradepanel.llm.frames import add_columns
-from tradepanel.llm.hashing import GOLDEN, mix, offsets_of
+from tradepanel.llm.hashing import GOLDEN, mix, mix_one, offsets_of
 from tradepanel.llm.piece_vocabulary import Vocabulary
 
 # Runs of up to this many characters are merged in step with others of about their length.
@@ -94,7 +94,7 @@ class _Agenda:
             fitting = np.flatnonzero((lengths > narrower) & (lengths <= width))
             self._work_off_in_step(starts[fitting], lengths[fitting], width)
         for run in np.flatnonzero(lengths > _WIDTHS[-1]):
-            self._work_off_by_heap(starts[run], starts[run] + lengths[run])
+            self._work_off_by_heap(*borders[run : run + 2].tolist())
 
     def _work_off_in_step(self, starts: np.ndarray, lengths: np.ndarray, width: int) -> None:
         """Each run is a column of entries, rank then place; every turn takes each one's least."""
@@ -121,16 +121,33 @@ class _Agenda:
                 cells[place * len(starts) + runs] = entry
 
     def _work_off_by_heap(self, start: int, end: int) -> None:
-        """The same order for a run so long that scanning it at every turn would be quadratic."""
-        ranks, none = self.vocabulary.ranks, self.vocabulary.none
-        offered = self.offered[start:end]
-        heap = sorted(zip(ranks[offered].tolist(), range(start, end), offered.tolist()))
-        while heap and heap[0][2] != none:
-            _, at, piece = heapq.heappop(heap)
-            if self.offered[at] == piece:
-                for changed in np.concatenate(self._try_merges(np.array([at]))[1]).tolist():
-                    piece = int(self.offered[changed])
-                    heapq.heappush(heap, (int(ranks[piece]), changed, piece))
+        """The same order for a run so long that scanning it at every turn would be quadratic.
+
+        Its merges come one at a time, so the arrays are read and written as plain integers.
+        """
+        merges, none = self.vocabulary.merges, self.vocabulary.none
+        arrays = self.vocabulary.ranks, self.pieces, self.offered, self.previous, self.next
+        ranks, pieces, offered, previous, following = map(memoryview, arrays)
+
+        def entry(at: int) -> int:
+            return (ranks[offered[at]] * end + at) * none + offered[at]
+
+        heap = sorted(entry(at) for at in range(start, end) if offered[at] != none)
+        while heap:
+            at, piece = divmod(heapq.heappop(heap) % (end * none), none)
+            if offered[at] != piece:
+                continue
+            if mix_one(self.keys.item(at) + piece) >> 32 < self.skip_below:
+                self.skipped[at] += 1
+                continue
+            second = following[at]
+            after = following[second]
+            pieces[at], offered[second], self.absorbed[second] = piece, none, True
+            following[at], previous[after] = after, at
+            for left, right in (previous[at], at), (at, after):
+                offered[left] = merges.get_one(pieces[left], pieces[right])
+                if offered[left] != none:
+                    heapq.heappush(heap, entry(left))
 
     def _try_merges(self, at: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """Make or skip one merge per run. Returns which were made and where offers changed."""
