@@ -32,8 +32,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret but the examples that many sources share. All rows stay."""
     scanned = secret_scan.scan(pack(docs), "row.doc_id", "row.source", "row.text")
-    masked = secret_scan.redacted(F.col("row.text"), F.col("secrets"))
-    return _measured(unpack(scanned.withColumn("row", F.col("row").withField("text", masked))))
+    masked = F.col("row").withField("text", F.col("redacted_text"))
+    return _measured(unpack(secret_scan.redact(scanned, "row.text").withColumn("row", masked)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
