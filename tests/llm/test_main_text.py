@@ -44,9 +44,8 @@ def test_suffixes_are_sorted(tokens):
 def test_repeats_are_counted_by_distinct_pages(pages, length, min_pages):
     stream = "".join(pages)
     tokens, lengths = np.frombuffer(stream.encode(), np.uint8), np.array(list(map(len, pages)))
-    found = [
-        stream[at : at + length] for at in repeated_across_pages(tokens, lengths, length, min_pages)
-    ]
+    starts = repeated_across_pages(tokens, lengths, length, min_pages)
+    found = [stream[at : at + length] for at in starts]
     runs = [{page[at : at + length] for at in range(len(page) - length + 1)} for page in pages]
     holders = Counter(run for own in runs for run in own)
     assert found == sorted(run for run, count in holders.items() if count >= min_pages)
@@ -61,9 +60,8 @@ def test_repetition_alone_finds_the_template_however_the_host_is_split(spark, sh
         inner = [quote] * (at % 3 == 0)
         # The offer is on exactly a tenth of the pages, and the rare line on one page fewer.
         tail = [offer] * (at < 20) + [rare] * (at > 180)
-        pages.append(
-            (f"https://A.example/{at}", bare_page(menu, first, *inner, plug, last, *tail, legal))
-        )
+        page = bare_page(menu, first, *inner, plug, last, *tail, legal)
+        pages.append((f"https://A.example/{at}", page))
         expected.append("\n\n".join([first, *inner, last] + [rare] * (at > 180)))
     pages.append(("https://b.example/", bare_page(menu, legal)))
     found = texts_of(spark, pages, settings=main_text.TemplateSettings(shard_bytes=shard_bytes))
@@ -123,6 +121,18 @@ def test_markup_entities_and_odd_pages(spark):
     assert texts_of(spark, [(None, page) for page in cases]) == list(cases.values())
 
 
+def test_an_article_survives_a_wrapper_that_looks_like_furniture(spark):
+    body = "<header><h1>Title</h1></header><p>Body</p><form>Sign up</form><p class=comment>Nice"
+    cases = {
+        f"<form><nav>Menu</nav><article>{body}</article>Search</form>": "Title\n\nBody",
+        f"<div class=content-sidebar><article>{body}</article><p>Links</div>": "Title\n\nBody",
+        f"<article class='post category-social'>{body}</article><p>Imprint": "Title\n\nBody",
+        f"<aside><article>{body}</article></aside>": "",
+        f"<div class=related><article>{body}</article></div><main>Brief</main>": "Brief",
+    }
+    assert texts_of(spark, [(None, page) for page in cases]) == list(cases.values())
+
+
 def test_empty_tables_and_clashing_columns(spark):
     assert main_text.extract(frame(spark, [], PAGES)).count() == 0
     pages = with_clashes(frame(spark, [(None, "http://a.example", "")], PAGES))

@@ -29,7 +29,8 @@ _UNSEEN = frozenset("audio button canvas iframe noscript object select svg templ
 _SELF_ENDING = frozenset("dd dt li td th tr".split())
 
 # Elements, and words in class names, ids and roles, that mark an article or its surroundings.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_LANDMARK_TAGS = frozenset("aside dialog footer header menu nav".split())
+_FURNITURE_TAGS = _LANDMARK_TAGS | {"form"}
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar
@@ -68,8 +69,20 @@ class _Element(NamedTuple):
 
 
 def blocks_of(page: str) -> list[Block]:
-    """The blocks in page order. Unclosed and stray tags are tolerated."""
-    reader, at = _Reader(), 0
+    """The blocks in page order. Unclosed and stray tags are tolerated.
+
+    Some sites wrap a whole page in a form, or in a class like `content-sidebar`. If that leaves no
+    title and no marked content, the first titled article is read as the page's main part.
+    """
+    reader = _read(page)
+    found = any(block.container or block.is_title for block in reader.blocks if not block.furniture)
+    if reader.titled_article and not found:
+        reader = _read(page, main=reader.titled_article)
+    return reader.blocks
+
+
+def _read(page: str, main: int = 0) -> "_Reader":
+    reader, at = _Reader(main), 0
     for markup in _MARKUP.finditer(page):
         reader.text(page[at : markup.start()])
         at = markup.end()
@@ -80,11 +93,14 @@ def blocks_of(page: str) -> list[Block]:
             reader.open(tag.lower(), attributes, at)
     reader.text(page[at:])
     reader.end_block()
-    return reader.blocks
+    return reader
 
 
 class _Reader:
-    def __init__(self):
+    """Elements go by the position at which their opening tag ends; 0 stands for none."""
+
+    def __init__(self, main: int):
+        self.main, self.article, self.titled_article = main, 0, 0
         self.blocks, self.parts, self.n_linked = [], [], 0
         self.stack, self.open_tags = [_Element()], Counter()
         self.holder, self.shared_depth = self.stack[0], 0
@@ -111,8 +127,13 @@ class _Reader:
             self.close(tag)
         if tag == "br":
             self.text(" ")
+        elif tag == "article":
+            self.article = 0 if any(map(self.open_tags.get, _LANDMARK_TAGS)) else position
+        elif tag == "h1" and self.open_tags["article"]:
+            self.titled_article = self.titled_article or self.article
         if tag not in _VOID and not (tag in _UNSEEN and attributes.endswith("/")):
-            self.stack.append(_child(self.stack[-1], tag, attributes, position))
+            is_main = tag == "main" or position == self.main
+            self.stack.append(_child(self.stack[-1], tag, attributes, position, is_main))
             self.open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -125,7 +146,7 @@ class _Reader:
             self.shared_depth = min(self.shared_depth, len(self.stack))
 
 
-def _child(parent: _Element, tag: str, attributes: str, position: int) -> _Element:
+def _child(parent: _Element, tag: str, attributes: str, position: int, is_main: bool) -> _Element:
     _, label, unseen, linked, furniture, in_article, container = parent
     names = set()
     if attributes and tag not in ("html", "body"):
@@ -138,7 +159,7 @@ def _child(parent: _Element, tag: str, attributes: str, position: int) -> _Eleme
         unseen = unseen or tag in _UNSEEN or bool(marked and not furniture)
         return _Element(tag, label, unseen, linked or tag == "a", furniture, in_article, container)
     # Neither a page's main part nor an article's title is furniture, whatever is wrapped around it.
-    furniture = bool(furniture or marked) and not (tag == "main" or tag == "h1" and in_article)
+    furniture = bool(furniture or marked) and not (is_main or tag == "h1" and in_article)
     if not furniture and tag == "article":
         in_article, container = True, position
     elif not (furniture or container) and (tag == "main" or names & _CONTENT_WORDS):
