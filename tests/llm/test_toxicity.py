@@ -23,18 +23,16 @@ def sparse(dense):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    labels = [(at, at % 4) for at in range(400)] + [
-        (3, 0), (None, 3), (4, None), (400, 2), (999, 1)
-    ]
+    labels = [(at, at % 4) for at in range(400)]
+    labels += [(3, 0), (None, 3), (4, None), (400, 2), (999, 1)]
     docs = with_clashes(documents(spark, [*map(graded_text, range(400)), None]))
     return toxicity.fit(docs, with_clashes(frame(spark, labels, LABELS)))
 
 
 def test_the_gradient_is_that_of_the_likelihood():
     draws = np.random.default_rng(0)
-    features, grades, point = sparse(
-        draws.normal(size=(50, 3))
-    ), np.arange(50) % 4, draws.normal(size=6)
+    features, grades = sparse(draws.normal(size=(50, 3))), np.arange(50) % 4
+    point = draws.normal(size=6)
     loss, gradient = ordinal.objective(point, features, grades, 0.5)
     moved = [ordinal.objective(point + step, features, grades, 0.5)[0] for step in 1e-7 * np.eye(6)]
     np.testing.assert_allclose((np.array(moved) - loss) / 1e-7, gradient, rtol=1e-4)
@@ -54,15 +52,20 @@ def test_unseen_texts_get_their_grades(spark, model):
     assert all(row.grade == round(row.severity) == row.doc_id % 4 for row in scored)
 
 
+def test_an_unseen_form_of_a_rude_word_counts(spark, model):
+    clean = graded_text(1000)
+    scored = model.score(documents(spark, [f"{clean} blörgish", f"{clean} blösome"]))
+    assert rows_of(scored, "doc_id", "is_toxic") == [(0, True), (1, False)]
+
+
 def test_odd_texts(spark, model):
     clean = graded_text(0)
     texts = [None, "", "?!", clean * 9000, f"{clean} “BLÖRG”!", f"{clean} blörg", f"{clean} blörg"]
     scored = model.score(with_clashes(documents(spark, texts))).orderBy("doc_id")
     rows = scored.collect()
     assert [row.is_toxic for row in rows] == [False] * 4 + [True] * 3
-    assert [
-        row.severity for row in rows[:3]
-    ] == [0, 0, 0] and len({r.severity for r in rows[4:]}) == 1
+    assert [row.severity for row in rows[:3]] == [0, 0, 0]
+    assert len({row.severity for row in rows[4:]}) == 1
     assert_clashes_survive(scored, "severity")
     assert model.score(documents(spark, [])).count() == 0
 
@@ -70,9 +73,8 @@ def test_odd_texts(spark, model):
 @pytest.mark.parametrize("labels", [[], [(0, 0)], [(0, 1)]])
 def test_without_both_kinds_of_example_nothing_is_toxic(spark, labels):
     docs = documents(spark, ["grr"])
-    assert rows_of(
-        toxicity.fit(docs, frame(spark, labels, LABELS)).score(docs), "severity"
-    ) == [(0,)]
+    fitted = toxicity.fit(docs, frame(spark, labels, LABELS))
+    assert rows_of(fitted.score(docs), "severity") == [(0,)]
 
 
 def test_held_out_accuracy_on_generated_documents(spark, large_dir):
@@ -85,8 +87,7 @@ def test_held_out_accuracy_on_generated_documents(spark, large_dir):
 
 
 def test_the_query_scores_every_document(spark, medium_dir):
-    scores = [
-        score for (score,) in rows_of(queries.toxicity_severity(spark, medium_dir), "severity")
-    ]
+    scored = queries.toxicity_severity(spark, medium_dir)
+    scores = [score for (score,) in rows_of(scored, "severity")]
     assert len(scores) == read_table(spark, medium_dir, "documents").count()
     assert 0 <= scores[0] < 0.1 and 2.5 < scores[-1] <= 3

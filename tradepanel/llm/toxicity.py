@@ -1,4 +1,4 @@
-"""Grade the toxicity of texts with an ordinal regression on their words.
+"""Grade the toxicity of texts with an ordinal regression on their words and word stems.
 
 All grades share one weight per term and differ only in their threshold, so the few severe examples
 and the many mild ones inform each other, and a text's grade probabilities are always in order.
@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from tradepanel.llm import ordinal
 from tradepanel.llm.frames import add_columns, map_slices, settle
-from tradepanel.llm.hashing import mix, offsets_of, spread
+from tradepanel.llm.hashing import mix, offsets_of, span_hashes, spread
 from tradepanel.llm.words import Words
 
 # A term must be in this many toxic examples, and at least this many times as common in them.
 _MIN_EXAMPLES = 3
 _MIN_LIFT = 3.0
+# A word's first bytes are a term of their own, so that its rare forms pool their evidence.
+_STEM_BYTES = 6
 
 
 @dataclass(frozen=True)
@@ -124,9 +126,15 @@ def _is_letter(data: np.ndarray) -> np.ndarray:
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text and the hash of every lower-cased word, and the number of words in each text."""
+    """The text and the hash of every lower-cased word and stem, and each text's number of words."""
     words = Words.of(pc.utf8_lower(texts), _is_letter)
-    return spread(words.counts())[0], words.hashes().view(np.int64), words.counts()
+    text, _ = spread(words.counts())
+    has_stem = words.ends - words.starts >= _STEM_BYTES
+    starts = words.starts[has_stem]
+    # Inverting the hash tells a stem from the word of the same spelling.
+    stems = ~span_hashes(words.data, starts, starts + _STEM_BYTES)
+    terms = np.concatenate([words.hashes(), stems]).view(np.int64)
+    return np.concatenate([text, text[has_stem]]), terms, words.counts()
 
 
 def _count_terms(texts: pa.Array, grades: pa.Array) -> list[np.ndarray]:
