@@ -22,10 +22,9 @@ def corpus_dir(spark, tmp_path_factory):
     rows = [
         (at, text, "long" if at == 65 else [None, "a"][(at or 0) % 2]) for at, text in texts.items()
     ]
-    docs = frame(spark, [*rows, rows[3]], DOCUMENTS).selectExpr(
-        "*", "bigint(length(text)) AS n_chars"
-    )
-    with_clashes(docs).write.parquet(f"{folder}/documents.parquet")
+    docs = frame(spark, [*rows, rows[3]], DOCUMENTS)
+    measured = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
+    with_clashes(measured).write.parquet(f"{folder}/documents.parquet")
     labels = frame(spark, [(at, int(at in TOXIC)) for at in range(40)], "doc_id long, toxic int")
     labels.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
@@ -49,14 +48,12 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, corpus_dir):
         sum(len((t or "").split()) for _, t in rows.elements()) for rows in (redacted, mixed)
     )
     assert after == pytest.approx(1.5 * before, abs=3)
-    assert Counter(
-        rows_of(pieces.decode(encoded, queries.piece_model_path()), "doc_id", "text")
-    ) == mixed
+    decoded = pieces.decode(encoded, queries.piece_model_path())
+    assert Counter(rows_of(decoded, "doc_id", "text")) == mixed
     assert encoded.where("doc_id = 1").select("token_ids").distinct().count() == 2
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, corpus_dir, name, stage):
-    assert stage(
-        spark, read_table(spark, corpus_dir, "documents").limit(0), corpus_dir
-    ).count() == 0
+    no_docs = read_table(spark, corpus_dir, "documents").limit(0)
+    assert stage(spark, no_docs, corpus_dir).count() == 0

@@ -14,12 +14,10 @@ from tradepanel.llm import mixing, queries
 def test_an_excess_is_reshared_until_no_source_is_above_its_cap():
     # Of 1,500, a can give only 20. That lifts null above its 780, and b and c share the rest.
     sizes = {"b": 300, None: 390, "c": 300, "a": 10}
-    assert queries.RECIPE.targets(sizes) == pytest.approx(
-        {"a": 20, None: 780, "b": 1400 / 3, "c": 700 / 3}
-    )
-    assert mixing.Recipe({"a": 1, "x": 1}, max_epochs=3).targets({"a": 10, "b": 90}) == {
-        "a": 30, "b": 0
-    }
+    expected = {"a": 20, None: 780, "b": 1400 / 3, "c": 700 / 3}
+    assert queries.RECIPE.targets(sizes) == pytest.approx(expected)
+    without_b = mixing.Recipe({"a": 1, "x": 1}, max_epochs=3)
+    assert without_b.targets({"a": 10, "b": 90}) == {"a": 30, "b": 0}
     with pytest.raises(ValueError, match="negative"):
         mixing.Recipe({"a": -1}).targets({"a": 1})
 
@@ -65,7 +63,6 @@ def test_the_query_meets_every_target(spark, medium_dir):
     allotted = queries.source_mix(spark, medium_dir)
     sources = allotted.groupBy("source", "source_size", "target").sum("size", "taken").collect()
     assert all(size == total and taken == int(target) for _, total, target, size, taken in sources)
-    assert sum(s.target for s in sources) == pytest.approx(
-        1.5 * sum(s.source_size for s in sources)
-    )
+    corpus_size = sum(source.source_size for source in sources)
+    assert sum(source.target for source in sources) == pytest.approx(1.5 * corpus_size)
     assert sources and allotted.where("taken NOT BETWEEN 0 AND 2 * size").isEmpty()

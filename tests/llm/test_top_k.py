@@ -44,12 +44,10 @@ def test_every_candidate_is_scored_and_ties_go_to_the_smaller_id(spark, block_po
 
 def test_few_candidates_wide_terms_and_scores_beyond_doubles(spark):
     big = 2**30 + 1
-    rows = frame(
-        spark, [(1, [10**9, 5, 5], [big, 1, 1]), (2, [5, 10**9], [3, big]), (3, [], [])], SPARSE
-    )
-    assert rows_of(top_k.search(rows.where("vec_id = 1"), rows)) == [
-        (1, 1, 2, big**2 + 6), (1, 2, 3, 0)
-    ]
+    vectors = [(1, [10**9, 5, 5], [big, 1, 1]), (2, [5, 10**9], [3, big]), (3, [], [])]
+    rows = frame(spark, vectors, SPARSE)
+    found = top_k.search(rows.where("vec_id = 1"), rows)
+    assert rows_of(found) == [(1, 1, 2, big**2 + 6), (1, 2, 3, 0)]
     assert top_k.search(rows, rows.limit(0)).count() == 0
     assert top_k.search(rows.limit(0), rows).count() == 0
 
