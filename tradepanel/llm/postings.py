@@ -109,10 +109,13 @@ def _find_shared(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _blocks(postings: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket. Postings keep their order, in which owners repeat and compress well."""
+    """One row per bucket. Postings keep their order, in which owners repeat and compress well.
+
+    A large corpus has more buckets than a chunk has postings, so the blocks share one buffer.
+    """
     order = np.argsort(buckets, kind="stable")
     starts = run_starts(buckets[order])
-    blocks = [block.tobytes() for block in np.split(postings[order], starts)[1:]]
-    return pa.record_batch(
-        [buckets[order[starts]], pa.array(blocks, pa.binary())], names=["bucket", "postings"]
-    )
+    offsets = pa.array(np.append(starts, len(order)) * _POSTING.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(postings.take(order).view(np.uint8))]
+    blocks = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+    return pa.record_batch([buckets[order[starts]], blocks], names=["bucket", "postings"])
