@@ -44,6 +44,24 @@ def test_each_source_is_cut_where_a_sequential_pass_would_cut_it(spark, configur
     assert_clashes_survive(allotted, "size", "taken")
 
 
+@pytest.mark.parametrize("scale", [0, 0.25, 0.5, 1, 1.75])
+def test_a_budget_may_end_exactly_between_rows_or_epochs(spark, scale):
+    rows = spark.range(8).selectExpr("id", "'web' AS source", "5 * (id % 2) AS length")
+    allotted = mixing.allot(rows, mixing.Recipe({"web": 1}, scale), F.col("length"), ["id"])
+    taken = sorted(row.taken for row in allotted.collect())
+    epochs, extra_rows = divmod(int(4 * scale), 4)
+    assert taken == [0] * 4 + [5 * epochs] * (4 - extra_rows) + [5 * epochs + 5] * extra_rows
+
+
+def test_only_the_rows_around_the_cut_leave_their_partition(spark):
+    rows = spark.range(0, 20_000, numPartitions=4).withColumn("source", F.lit("hot"))
+    allotted = mixing.allot(rows, mixing.Recipe({"hot": 1}, scale=1.5), F.lit(3), ["id"])
+    partitions = allotted.rdd.glom().collect()
+    moved = sum(row.id // 5000 != at for at, held in enumerate(partitions) for row in held)
+    assert sum(row.taken for held in partitions for row in held) == 90_000
+    assert 0 < moved < 500
+
+
 def test_the_mix_repeats_whole_epochs_and_ends_at_a_word(spark):
     long_text = " ".join(prose(0, 100_000))
     rows = [(1, " one\ttwo\nthree four ", "a"), (2, None, "a"), (3, "", "a"), (4, long_text, "b")]

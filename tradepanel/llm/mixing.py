@@ -2,7 +2,8 @@
 
 The rows of a source are put in the order of a seeded hash. Whole epochs are taken while the budget
 allows, and the rest of it comes from the front of that order. The running totals that find the
-cut are summed per hash range, so a large source is spread over many tasks.
+cut are summed per hash range, so a large source is spread over many tasks. They show in which range
+the budget ends. Only that range's rows are shuffled and sorted; all others stay where they are.
 """
 
 import math
@@ -78,18 +79,18 @@ def allot(
         source=F.col(source).cast("string"),
         size=F.coalesce(size.cast("long"), F.lit(0)),
         draw=F.xxhash64(F.lit(recipe.seed), *key),
-    ).withColumn("range", F.struct("source", F.shiftright("draw", 64 - range_bits).alias("no")))
-    totals = settle(sized.groupBy("range").agg(F.sum("size").alias("size")))
-    budgets = _budgets(totals, recipe)
-    ranges = (
-        totals.withColumn("earlier", _sum_before(["range.source"], ["range.no"]))
-        .join(F.broadcast(budgets), F.col("range.source").eqNullSafe(budgets["source"]))
-        .drop("source", "size")
+    ).withColumn("range", F.shiftright("draw", 64 - range_bits))
+    totals = settle(sized.groupBy("source", "range").agg(F.sum("size").alias("size")))
+    placed = sized.join(as_lookup(_cuts(totals, recipe)), F.expr("source <=> name"))
+    whole = F.when(F.col("range") < F.col("cut"), F.col("size")).otherwise(0)
+    room = F.col("room") - _sum_before(["source", "range"], ["draw", "size"])
+    part = F.least(F.greatest(room, F.lit(0)), F.col("size"))
+    allotted = (
+        placed.where("range != cut")
+        .withColumn("last_epoch", whole)
+        .union(placed.where("range = cut").withColumn("last_epoch", part))
+        .withColumn("taken", F.col("epochs") * F.col("size") + F.col("last_epoch"))
     )
-    before = F.col("earlier") + _sum_before(["range"], ["draw", "size"])
-    last_epoch = F.least(F.greatest(F.col("rest") - before, F.lit(0)), F.col("size"))
-    taken = F.col("epochs") * F.col("size") + last_epoch
-    allotted = sized.join(as_lookup(ranges), "range").withColumn("taken", taken)
     return unpack(allotted, "size", "source_size", "target", "taken")
 
 
@@ -127,12 +128,24 @@ def _sum_before(partition: Sequence[str], order: Sequence[str]) -> Column:
     return F.sum("size").over(so_far) - F.col("size")
 
 
+def _cuts(totals: DataFrame, recipe: Recipe) -> DataFrame:
+    """Per source: its budget, the range in which its last epoch is `cut`, and the `room` there."""
+    return (
+        totals.withColumn("earlier", _sum_before(["source"], ["range"]))
+        .join(F.broadcast(_budgets(totals, recipe)), F.expr("source <=> name"))
+        .withColumn("room", F.col("rest") - F.col("earlier"))
+        .where(F.col("room") >= 0)
+        .groupBy("name", "source_size", "target", "epochs")
+        .agg(F.max("range").alias("cut"), F.min("room").alias("room"))
+    )
+
+
 def _budgets(totals: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source: its size, its target, and the target as whole `epochs` and a `rest`."""
-    sizes = dict(totals.groupBy("range.source").sum("size").take(MAX_SOURCES + 1))
+    """Per source: its `name`, size and target, and the target as whole `epochs` and a `rest`."""
+    sizes = dict(totals.groupBy("source").sum("size").take(MAX_SOURCES + 1))
     if len(sizes) > MAX_SOURCES:
         raise ValueError(f"A mix can weigh at most {MAX_SOURCES} sources; group them first")
-    schema = "source string, source_size long, target double, epochs long, rest long"
+    schema = "name string, source_size long, target double, epochs long, rest long"
     budgets = [
         (source, sizes[source], float(target), *divmod(math.floor(target), sizes[source] or 1))
         for source, target in recipe.targets(sizes).items()
