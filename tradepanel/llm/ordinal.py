@@ -2,7 +2,7 @@
 
 from collections import deque
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -35,7 +35,11 @@ def at_least(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 def fit(features: SparseRows, grades: np.ndarray, ridge: float) -> tuple[np.ndarray, np.ndarray]:
     """The shared weights and the increasing thresholds of greatest penalised likelihood."""
     n_weights, top = features.shape[1], int(grades.max())
-    solution = _minimise(lambda point: objective(point, features, grades, ridge), n_weights + top)
+    solution = _minimise(
+        lambda point: objective(point, features, grades, ridge),
+        lambda point: _curvature(point, features, grades, ridge),
+        n_weights + top,
+    )
     return solution[:n_weights], _thresholds(solution[n_weights:])
 
 
@@ -64,6 +68,19 @@ def objective(
     return loss, np.concatenate([features.transposed_times(down - up) + ridge * weights, by_step])
 
 
+def _curvature(
+    point: np.ndarray, features: SparseRows, grades: np.ndarray, ridge: float
+) -> np.ndarray:
+    """Roughly the diagonal of the objective's Hessian, plus 1 to keep it positive."""
+    weights, steps = np.split(point, [features.shape[1]])
+    bounds = np.concatenate([[-np.inf], _thresholds(steps), [np.inf]])
+    scores = features.times(weights)
+    up, down = _sigmoid(bounds[grades] - scores), _sigmoid(scores - bounds[grades + 1])
+    by_row = up * (1 - up) + down * (1 - down)
+    by_weight = replace(features, value=features.value**2).transposed_times(by_row) + ridge
+    return 1 + np.concatenate([by_weight, by_row.sum() * np.append(1, np.exp(2 * steps[1:]))])
+
+
 def _thresholds(steps: np.ndarray) -> np.ndarray:
     return np.cumsum(np.concatenate([steps[:1], np.exp(steps[1:])]))
 
@@ -72,12 +89,19 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _minimise(evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int) -> np.ndarray:
-    """L-BFGS with backtracking, from the origin."""
+def _minimise(
+    evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    curvature: Callable[[np.ndarray], np.ndarray],
+    size: int,
+) -> np.ndarray:
+    """L-BFGS with backtracking, from the origin.
+
+    Rare and common terms bend the objective very differently, so steps are scaled by `curvature`.
+    """
     point, history = np.zeros(size), deque(maxlen=_HISTORY)
     loss, gradient = evaluate(point)
     for _ in range(_MAX_STEPS):
-        step = -_inverse_hessian_times(gradient, history)
+        step = -_inverse_hessian_times(gradient, history, curvature(point))
         step /= max(1.0, np.abs(step).max())
         while (trial := evaluate(point + step))[0] > loss + 1e-4 * (gradient @ step):
             step /= 2
@@ -89,14 +113,15 @@ def _minimise(evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], size:
     raise ArithmeticError(f"The ordinal regression did not converge in {_MAX_STEPS} steps")
 
 
-def _inverse_hessian_times(vector: np.ndarray, history: deque) -> np.ndarray:
+def _inverse_hessian_times(vector: np.ndarray, history: deque, diagonal: np.ndarray) -> np.ndarray:
     factors = []
     for step, change in reversed(history):
         factors.append(step @ vector / (step @ change))
         vector = vector - factors[-1] * change
+    vector = vector / diagonal
     if history:
         step, change = history[-1]
-        vector = vector * (step @ change) / (change @ change)
+        vector = vector * (step @ change) / (change @ (change / diagonal))
     for (step, change), factor in zip(history, reversed(factors)):
         vector = vector + (factor - change @ vector / (step @ change)) * step
     return vector
