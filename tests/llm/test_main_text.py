@@ -62,12 +62,58 @@ def test_repetition_alone_finds_the_template_however_the_host_is_split(spark, sh
         tail = [offer] * (at < 20) + [rare] * (at > 180)
         page = bare_page(menu, first, *inner, plug, last, *tail, legal)
         pages.append((f"https://A.example/{at}", page))
-        expected.append("\n\n".join([first, *inner, last] + [rare] * (at > 180)))
+        expected.append("\n\n".join([first, *inner, last]))
     pages.append(("https://b.example/", bare_page(menu, legal)))
     found = texts_of(spark, pages, settings=main_text.TemplateSettings(shard_bytes=shard_bytes))
     assert found == [*expected, f"{menu}\n\n{legal}"]
 
 
+def test_a_line_on_two_articles_goes_only_if_they_are_a_tenth_of_the_host(spark):
+    offer, pages, expected = sentence(9001, 9), [], []
+    for size in (20, 21):
+        for at in range(size):
+            blocks = [sentence(at)] + [offer] * (at < 2)
+            pages.append((f"http://of{size}.example", bare_page(*blocks)))
+            expected.append(blocks[0] if size == 20 else "\n\n".join(blocks))
+    assert texts_of(spark, pages) == expected
+
+
+def test_sixty_rotating_adverts_go_from_large_unmarked_hosts(spark):
+    pages, expected = [], []
+    for at in range(600):
+        menu, advert = sentence(7000 + at % 60, 4), sentence(8000 + at % 60, 16)
+        story = [sentence(at), sentence(1000 + at)]
+        copied = [sentence(at // 3), sentence(1000 + at // 3)]
+        layouts = {
+            "blocks": ([menu], story, [advert]),
+            "runs": ([], story, [f"slot{at} {advert} visit{at}"]),
+            "long": ([], [f"<h1>Title {at}</h1>", *story], [sentence(9000 + at % 60, 150)]),
+            "copies": ([menu], copied, [advert]),
+        }
+        for host, (before, article, after) in layouts.items():
+            pages.append((f"http://{host}.example/{at}", bare_page(*before, *article, *after)))
+            expected.append(re.sub("</?h1>", "", "\n\n".join(article)))
+    pages.append(("http://other.example", bare_page(*story, advert)))
+    expected.append("\n\n".join([*story, advert]))
+    found = texts_of(spark, pages)
+    wrong = [url for (url, _), a, b in zip(pages, found, expected, strict=True) if a != b]
+    assert len(wrong) == 0
+
+
+def test_copied_and_quoted_articles_of_a_large_unmarked_host_stay_whole(spark):
+    articles = [[sentence(at), sentence(1000 + at)] for at in range(200)]
+    for at in range(6):
+        edited = prose(2001, 40)
+        edited[15 + at] = "changed"
+        articles.append([sentence(2000), " ".join(edited), sentence(2002)])
+        articles.append([sentence(3000), sentence(3001), f"Updated on day{at}"])
+        articles.append([sentence(4000 + at), articles[0][0], sentence(5000 + at)])
+    pages = [("http://a.example", bare_page(*blocks)) for blocks in articles]
+    for at in range(10, 16):
+        pages[at] = ("http://a.example", bare_page(*articles[at], *articles[1]))
+    assert texts_of(spark, pages) == ["\n\n".join(blocks) for blocks in articles]
+
+
 def test_unmarked_comments_outside_the_element_of_the_title_go(spark):
     def page(at):
         article = f"<h1>Title {at}</h1><p>{sentence(at)}</p><ul><li>{sentence(100 + at)}</ul>"

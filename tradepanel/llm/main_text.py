@@ -6,9 +6,13 @@ What they cover is removed, along with what the markup itself declares to be no
 
 A large host is dealt into shards. A run on some share of all its pages is on at least that share of
 one shard, so the shards' suffix arrays propose the runs, and a second pass counts them host-wide.
+
+Rotating adverts and the boilerplate of one section reach no such share. Whole blocks and long runs
+are therefore also removed once they lie around a few distinct articles of the host.
 """
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress, groupby
 
@@ -19,12 +23,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradepanel.llm.frames import add_columns, map_slices, pack, settle, unpack
-from tradepanel.llm.hashing import covered_by, window_hashes
+from tradepanel.llm.hashing import covered_by, run_starts, window_hashes
 from tradepanel.llm.html_blocks import Block, blocks_of
+from tradepanel.llm.recurring import Passages, around_articles
 from tradepanel.llm.suffix_array import repeated_across_pages
 from tradepanel.llm.urls import host_of
 from tradepanel.llm.words import Words
-from tradepanel.operators.joins import as_lookup
+from tradepanel.operators.joins import as_lookup, stored_as_lookup
 
 
 @dataclass(frozen=True)
@@ -35,6 +40,9 @@ class TemplateSettings:
     and on `min_share` of its host's. Articles quote and copy each other, so a run inside one must
     reach `inner_pages` and `inner_share`. A host is dealt into shards of about `shard_pages` pages
     or `shard_bytes` of HTML; that changes no result while a shard has over 1 / `min_share` pages.
+
+    Whatever its share, a whole block or a run of `long_tokens` is removed from around an article if
+    it lies around `min_articles` distinct articles of the host. Copies of an article count once.
     """
 
     min_tokens: int = 6
@@ -44,6 +52,8 @@ class TemplateSettings:
     inner_share: float = 0.75
     shard_pages: int = 500
     shard_bytes: int = 8 * 2**20
+    long_tokens: int = 12
+    min_articles: int = 3
 
 
 def extract(
@@ -60,14 +70,17 @@ def extract(
     gives an empty text, and a long page is read whole. A page without a host has no template.
     Repeated pages count once and each get their text. Of equally long articles on a page the first
     is taken. An empty table gives an empty result, and other columns are passed on.
+    Passages that recur around articles are always counted in `pages`.
     """
     if templates is None:
         templates = host_templates(pages, url, html, settings)
-    rows = pack(pages, host=host_of(F.col(url))).join(as_lookup(templates), "host", "left")
+    rows = pack(pages, host=host_of(F.col(url)), page=F.xxhash64(html))
+    rows = rows.join(as_lookup(templates), "host", "left")
+    recurring = _recurring_passages(rows.withColumn("html", F.col("row")[html]), settings)
     extracted = add_columns(
-        rows,
-        [F.col("row")[html], F.col("outer_runs"), F.col("inner_runs")],
-        lambda *columns: _extract_slice(*columns, settings.min_tokens),
+        rows.join(stored_as_lookup(recurring), ["host", "page"], "left"),
+        [F.col("row")[html], F.col("outer_runs"), F.col("inner_runs"), F.col("passages")],
+        lambda *columns: _extract_slice(*columns, settings),
         "text string, n_template_words long",
     )
     return unpack(extracted, "text", "n_template_words")
@@ -128,6 +141,26 @@ def host_templates(
     )
 
 
+def _recurring_passages(rows: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Per `host` and `page`, the `passages` to remove beyond the host's template."""
+    hosted = rows.where("host != '' AND html IS NOT NULL")
+    candidates = map_slices(
+        hosted.select("host", "page", "html", "outer_runs"),
+        lambda host, page, *columns: [host, page, *_candidates(*columns, settings)],
+        "host string, page long, stream long, article long, passages array<long>",
+    )
+
+    def locate(repeats: DataFrame) -> DataFrame:
+        unmarked = hosted.join(repeats, ["host", "page"])
+        return map_slices(
+            unmarked.select("host", "html", "outer_runs", "passages", "n_pages"),
+            lambda host, *columns: [host, *_locate_slice(*columns, settings)],
+            "host string, article long, passages array<long>",
+        )
+
+    return around_articles(candidates, locate, settings.min_articles)
+
+
 def _stream(blocks: list[Block]) -> str:
     return " ".join(f"{block.label} {' '.join(block.words)}" for block in blocks)
 
@@ -162,17 +195,118 @@ def _count(shard: pa.Table, proposed: pa.Table, length: int) -> pa.Table:
     return pa.table({"host": host, "run": run, "pages": pages[seen]})
 
 
-def _extract_slice(pages: pa.Array, outer: pa.Array, inner: pa.Array, length: int) -> list:
+@dataclass(frozen=True)
+class _Page:
+    """A page's blocks and their sizes, its hashed tokens and runs, and its template's tokens."""
+
+    blocks: list[Block]
+    sizes: np.ndarray
+    tokens: np.ndarray
+    runs: np.ndarray
+    in_template: np.ndarray
+
+    def in_blocks(self, chosen: list[int]) -> np.ndarray:
+        flags = np.zeros(len(self.blocks), bool)
+        flags[chosen] = True
+        return np.repeat(flags, self.sizes)
+
+
+def _parse(pages: pa.Array, outer: pa.Array, length: int) -> Iterator[_Page]:
     parsed = [blocks_of(page or "") for page in pages.to_pylist()]
     words = Words.of(pa.array(map(_stream, parsed), pa.string()))
-    runs = window_hashes(words.hashes(), length).view(np.int64)
-    texts, n_template_words = [], []
-    for row, (blocks, first, n_tokens) in enumerate(zip(parsed, words.first, words.counts())):
+    tokens = words.hashes()
+    runs = window_hashes(tokens, length).view(np.int64)
+    for blocks, template, first, n_tokens in zip(parsed, outer, words.first, words.counts()):
+        sizes = np.array([1 + len(block.words) for block in blocks], np.int64)
         own = runs[first : first + max(n_tokens - length + 1, 0)]
-        around, anywhere = (
-            _unique_runs(blocks, _coverage(own, template[row].values, length, n_tokens), length)
-            for template in (outer, inner)
-        )
+        in_template = _coverage(own, template.values, length, n_tokens)
+        yield _Page(blocks, sizes, tokens[first : first + n_tokens], own, in_template)
+
+
+def _candidates(pages: pa.Array, outer: pa.Array, settings: TemplateSettings) -> list:
+    """Of each page: its hash, that of its article if marked, and the passages outside that."""
+    streams, articles, candidates = [], [], []
+    for page in _parse(pages, outer, settings.min_tokens):
+        around = _unique_runs(page.blocks, page.in_template, settings.min_tokens)
+        body, is_marked = _body(page.blocks, around)
+        passages = Passages.of(page.tokens, page.sizes, settings.long_tokens)
+        inside = passages.touching(page.in_blocks(body if is_marked else []))
+        streams.append(passages.hashes.sum())
+        articles.append(passages.hashes[body].sum() if is_marked else None)
+        candidates.append(passages.hashes[passages.touching(~page.in_template) & ~inside])
+    return [streams, articles, candidates]
+
+
+def _locate_slice(
+    pages: pa.Array,
+    outer: pa.Array,
+    repeats: pa.Array,
+    counts: pa.Array,
+    settings: TemplateSettings,
+) -> list:
+    """Of each unmarked page: the hash of its article, and the repeated passages around that."""
+    articles, surroundings = [], []
+    for page, known, count in zip(_parse(pages, outer, settings.min_tokens), repeats, counts):
+        passages = Passages.of(page.tokens, page.sizes, settings.long_tokens)
+        which = pc.index_in(passages.hashes, known.values)
+        n_pages = count.values.take(which).fill_null(0).to_numpy()
+        # An article may itself be on several pages, so only what is on more can surround it.
+        body = _uncovered_body(page, page.in_template, settings.min_tokens)
+        own = [at for at in body if n_pages[at] or not _is_template(page, passages, at)]
+        repeated = n_pages > min(n_pages[own], default=0)
+        covered = passages.coverage(repeated) | page.in_template
+        body = _uncovered_body(page, covered, settings.min_tokens)
+        in_article = _with_copied_parts(page, body, covered, settings.long_tokens)
+        articles.append(passages.hashes[body].sum())
+        surroundings.append(passages.hashes[repeated & ~passages.touching(in_article)])
+    return [articles, surroundings]
+
+
+def _is_template(page: _Page, passages: Passages, at: int) -> bool:
+    return page.in_template[passages.starts[at] : passages.ends[at]].all()
+
+
+def _uncovered_body(page: _Page, covered: np.ndarray, length: int) -> list[int]:
+    return _body(page.blocks, _unique_runs(page.blocks, covered, length))[0]
+
+
+def _with_copied_parts(page: _Page, body: list[int], covered: np.ndarray, lead: int) -> np.ndarray:
+    """The tokens of the body, and of the repeats that make the page a near copy of another.
+
+    Those are stretches of over twice the page's own text, unless it has a title of its own that is
+    followed by `lead` tokens of its own.
+    """
+    in_body = page.in_blocks(body)
+    own = in_body & ~covered
+    for title in [at for at in body if page.blocks[at].is_title][:1]:
+        start, size = page.sizes[:title].sum(), page.sizes[title] + lead
+        if own[start : start + size].sum() == size:
+            return in_body
+    repeats = covered & ~page.in_template
+    sizes = np.diff(run_starts(repeats), append=len(repeats))
+    return in_body | (repeats & np.repeat(sizes > 2 * own.sum(), sizes))
+
+
+def _extract_slice(
+    pages: pa.Array,
+    outer: pa.Array,
+    inner: pa.Array,
+    recurring: pa.Array,
+    settings: TemplateSettings,
+) -> list:
+    texts, n_template_words, length = [], [], settings.min_tokens
+    for page, template, known in zip(_parse(pages, outer, length), inner, recurring):
+        blocks, n_tokens = page.blocks, len(page.tokens)
+        around = _unique_runs(blocks, page.in_template, length)
+        if known.is_valid:
+            passages = Passages.of(page.tokens, page.sizes, settings.long_tokens)
+            covered = passages.coverage(np.isin(passages.hashes, known.values.to_numpy()))
+            narrower = _unique_runs(blocks, covered | page.in_template, length)
+            # An article that other pages show whole as a teaser is still this page's article.
+            if _body(blocks, narrower)[0]:
+                around = narrower
+        everywhere = _coverage(page.runs, template.values, length, n_tokens)
+        anywhere = _unique_runs(blocks, everywhere, length)
         texts.append("\n\n".join(map(" ".join, _article(blocks, around, anywhere))))
         n_template_words.append(n_tokens - len(blocks) - sum(map(len, around)))
     return [texts, n_template_words]
@@ -206,8 +340,8 @@ def _unique_runs(blocks: list[Block], covered: np.ndarray, length: int) -> list[
     return left
 
 
-def _article(blocks: list[Block], around: list[list[str]], anywhere: list[list[str]]) -> list:
-    """The words of the article's blocks, given what each template leaves of every block."""
+def _body(blocks: list[Block], around: list[list[str]]) -> tuple[list[int], bool]:
+    """The blocks that the article spans, and whether it is the markup that says so."""
     prose = [
         at
         for at, block in enumerate(blocks)
@@ -215,13 +349,17 @@ def _article(blocks: list[Block], around: list[list[str]], anywhere: list[list[s
     ]
     unique = [at for at in prose if around[at] and 2 * blocks[at].n_linked < len(blocks[at].words)]
     if container := _main_container(blocks, prose, unique):
-        body = [at for at in prose if blocks[at].container == container]
-    else:
-        unique = _around_title(blocks, unique)
-        body = [at for at in prose if unique and unique[0] <= at <= unique[-1]]
+        return [at for at in prose if blocks[at].container == container], True
+    unique = _around_title(blocks, unique)
+    return [at for at in prose if unique and unique[0] <= at <= unique[-1]], False
+
+
+def _article(blocks: list[Block], around: list[list[str]], anywhere: list[list[str]]) -> list:
+    """The words of the article's blocks, given what each template leaves of every block."""
+    body, _ = _body(blocks, around)
     if body and not any(blocks[at].is_title for at in body):
-        titles = [at for at in prose if at < body[0] and blocks[at].is_title and anywhere[at]]
-        body = titles[-1:] + body
+        titles = [at for at in range(body[0]) if blocks[at].is_title and anywhere[at]]
+        body = [at for at in titles if not blocks[at].furniture][-1:] + body
     # Where a host's pages are near copies, what they repeat is the article, its title included.
     kept, whole = [anywhere[at] for at in body if anywhere[at]], [blocks[at].words for at in body]
     title_repeats = any(blocks[at].is_title and not anywhere[at] for at in body)
