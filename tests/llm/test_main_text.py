@@ -68,6 +68,27 @@ def test_repetition_alone_finds_the_template_however_the_host_is_split(spark, sh
     assert found == [*expected, f"{menu}\n\n{legal}"]
 
 
+@pytest.mark.parametrize("shard_bytes", [40, 2_500])
+def test_shards_of_few_pages_give_the_text_of_a_single_shard(spark, shard_bytes):
+    notice, plug = sentence(9001, 9), sentence(9002, 9)
+    pages, expected = [], []
+    for size in (2, 20, 21):
+        for at in range(size):
+            first, last = sentence(at), sentence(1000 + at)
+            page = bare_page(first, plug, last, *[notice] * (at < 2))
+            article = [first, plug, last] if size == 2 else [first, last]
+            text = "\n\n".join(article + [notice] * (at < 2 and size == 21))
+            # A page too short to have a run still counts, which puts the notice under a tenth.
+            pages.append((f"http://of{size}.example", "Brief" if at == 20 else page))
+            expected.append("Brief" if at == 20 else text)
+    rows = frame(spark, pages, "url string, html string")
+    split = main_text.TemplateSettings(shard_bytes=shard_bytes)
+    templates = main_text.host_templates(rows, settings=split)
+    found = texts_of(spark, pages, templates=templates)
+    assert sum(a != b for a, b in zip(found, expected, strict=True)) == 0
+    assert sorted(templates.collect()) == sorted(main_text.host_templates(rows).collect())
+
+
 def test_a_line_on_two_articles_goes_only_if_they_are_a_tenth_of_the_host(spark):
     offer, pages, expected = sentence(9001, 9), [], []
     for size in (20, 21):

@@ -39,7 +39,7 @@ class TemplateSettings:
     A run of `min_tokens` is removed from around an article if it is on `min_pages` distinct pages
     and on `min_share` of its host's. Articles quote and copy each other, so a run inside one must
     reach `inner_pages` and `inner_share`. A host is dealt into shards of about `shard_pages` pages
-    or `shard_bytes` of HTML; that changes no result while a shard has over 1 / `min_share` pages.
+    or `shard_bytes` of HTML; that changes no result.
 
     Whatever its share, a whole block or a run of `long_tokens` is removed from around an article if
     it lies around `min_articles` distinct articles of the host. Copies of an article count once.
@@ -126,6 +126,7 @@ def host_templates(
         )
         .groupBy("host", "run")
         .agg(F.sum("pages").alias("pages"))
+        .where(F.col("pages") >= min(settings.min_pages, settings.inner_pages))
         .withColumn("share", F.col("pages") / F.max("pages").over(Window.partitionBy("host")))
     )
 
@@ -171,13 +172,23 @@ def _distinct_streams(hosts: pa.Array, pages: pa.Array) -> list:
 
 
 def _propose(shard: pa.Table, settings: TemplateSettings) -> pa.Table:
-    """The runs that are frequent within one shard."""
-    words = Words.of(shard["stream"].combine_chunks())
-    tokens, needed = words.hashes(), max(2, int(settings.min_share * len(shard)))
-    starts = repeated_across_pages(tokens, words.counts(), settings.min_tokens, needed)
-    runs = window_hashes(tokens, settings.min_tokens)[starts].view(np.int64)
+    """The runs that reach the share within one shard. A null run stands for all runs of the host.
+
+    Where one page is enough, listing its runs would send the whole text to every other shard.
+    """
+    # Shares are compared as they are host-wide; rounding up 0.07 * 100 would ask for 8 pages.
+    shares = np.arange(1, len(shard) + 1) / len(shard)
+    needed = 1 + np.searchsorted(shares, min(settings.min_share, settings.inner_share))
+    if shard["shards"][0].as_py() == 1:
+        needed = max(needed, min(settings.min_pages, settings.inner_pages))
+    runs = pa.nulls(1, pa.int64())
+    if needed > 1:
+        words = Words.of(shard["stream"].combine_chunks())
+        tokens = words.hashes()
+        starts = repeated_across_pages(tokens, words.counts(), settings.min_tokens, needed)
+        runs = pa.array(window_hashes(tokens, settings.min_tokens)[starts].view(np.int64))
     owner = shard.select(["host", "shards"]).take(np.zeros(len(runs), np.int64))
-    return owner.append_column("run", pa.array(runs))
+    return owner.append_column("run", runs)
 
 
 def _count(shard: pa.Table, proposed: pa.Table, length: int) -> pa.Table:
@@ -186,9 +197,11 @@ def _count(shard: pa.Table, proposed: pa.Table, length: int) -> pa.Table:
     words = Words.of(shard["stream"].combine_chunks())
     page, place = words.windows(length)
     present = window_hashes(words.hashes(), length)[words.first[page] + place].view(np.int64)
+    if runs.null_count:
+        runs = pc.unique(present)
     which = pc.index_in(present, runs).fill_null(-1).to_numpy()
     visits = np.unique((page * (len(runs) + 1) + which)[which >= 0]) % (len(runs) + 1)
-    pages = np.append(np.bincount(visits, minlength=len(runs)), len(shard) if len(runs) else 0)
+    pages = np.append(np.bincount(visits, minlength=len(runs)), len(shard) if len(proposed) else 0)
     seen = np.flatnonzero(pages)
     host = shard["host"].take(np.zeros(len(seen), np.int64))
     run = runs.take(pa.array(seen, mask=seen == len(runs)))
