@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -76,6 +76,23 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def concatenate(spark: SparkSession, parts: Iterable[str], path: str, header: str) -> None:
+    """Create a file of `header` and the bytes of `parts`, which are streamed within the JVM."""
+    file_system, location = _locate(spark, path)
+    target = file_system.create(location, False)
+    try:
+        target.write(bytearray(header.encode()))
+        for part in parts:
+            part_system, part_location = _locate(spark, part)
+            source = part_system.open(part_location)
+            try:
+                source.transferTo(target)
+            finally:
+                source.close()
+    finally:
+        target.close()
+
+
 def uri_path(spark: SparkSession, path: str) -> str:
     """The path as it stands in URIs: from the root, percent-encoded, without a closing slash."""
     return _qualified(spark, path).toUri().getRawPath().rstrip("/")

@@ -5,6 +5,7 @@ has a header and all columns, so that it can be used on its own.
 """
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tradepanel.columns import SUBMISSION_KEY, ColumnOrName, as_column
 from tradepanel.functions.codes import path_safe
 from tradepanel.functions.months import year_of
-from tradepanel.sources import files
+from tradepanel.sources import csv_tables, files
 from tradepanel.sources.csv_tables import MULTILINE_MARKER
 from tradepanel.sources.inputs import SUBMISSION_HEADER
 
@@ -25,6 +26,7 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_SUBMISSION_HEADER_LINE = ",".join(f'"{name}"' for name in SUBMISSION_HEADER) + "\n"
 
 
 def table_name(*parts: ColumnOrName) -> Column:
@@ -87,20 +89,27 @@ def write_submission(rows: DataFrame, folder: str) -> None:
 
 
 def write_single_submissions(rows: DataFrame, folder: str, table: Column) -> None:
-    """Write each `table` of a submission as exactly one file, in a new folder."""
-    (
-        rows.select(table.alias("table"), *_submission_fields())
-        .repartition("table")
-        .sortWithinPartitions("table", *SUBMISSION_HEADER)
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy("table")
-        .csv(folder, quoteAll=True, **_CSV_OPTIONS)
-    )
+    """Write each `table` of a submission as exactly one file, NAME.csv, in a new folder.
+
+    Tasks write ranges of keys in parallel, and only their bytes are joined behind one header. The
+    same rows therefore give the same file, however they were partitioned.
+    """
+    spark = rows.sparkSession
+    with files.staging_folder(spark, folder) as parts:
+        (
+            rows.select(table.alias("table"), *_submission_fields())
+            .orderBy("table", *SUBMISSION_HEADER)
+            .write.mode("append")
+            .partitionBy("table")
+            .csv(parts, quoteAll=True, compression="none", **_CSV_OPTIONS | {"header": False})
+        )
+        for name, paths in groupby(files.list_files(spark, parts), csv_tables.table_name):
+            files.concatenate(spark, paths, f"{folder}/{name}.csv", _SUBMISSION_HEADER_LINE)
 
 
 def write_empty_submission(spark: SparkSession, path: str) -> None:
     """Write a submission file that has only its header."""
-    files.write_text(spark, path, ",".join(f'"{name}"' for name in SUBMISSION_HEADER) + "\n")
+    files.write_text(spark, path, _SUBMISSION_HEADER_LINE)
 
 
 def _submission_fields() -> list[Column]:
