@@ -25,6 +25,7 @@ class BatchLog:
     Attributes:
         part_by: Rows are stored by these columns, and `related` reads only the paths concerned.
         combine: Merges rows of different batches when they are folded or read.
+        max_parts: If given, keys share this many paths, so that many keys do not mean tiny files.
     """
 
     spark: SparkSession
@@ -32,13 +33,14 @@ class BatchLog:
     schema: StructType
     part_by: Sequence[str]
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    max_parts: int | None = None
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of the next batch, or those of the last one again."""
         before, after = self._runs(batch_id), self._runs(batch_id + 1)
         (target,) = after - before
         if folded := before - after:
-            rows = self.combine(rows.unionByName(self._scan(folded, "*")))
+            rows = self.combine(rows.unionByName(self._scan(folded)))
         parted = rows.withColumn("part", self._part()).hint("rebalance", "part")
         writer = parted.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy("part").parquet(target)
@@ -47,15 +49,21 @@ class BatchLog:
     def read(self) -> DataFrame:
         """The rows of all batches so far."""
         n_batches = int(files.read_text(self.spark, f"{self.folder}/_batches") or 0)
-        return self._combined(n_batches, "*")
+        return self._combined(n_batches)
 
     def related(self, rows: DataFrame, n_batches: int) -> DataFrame:
         """What the first `n_batches` stored in the parts in which `rows` lie."""
         parts = rows.select(self._part()).distinct().collect() if n_batches else []
-        return self._combined(n_batches, "{" + ",".join(str(part) for (part,) in parts) + "}")
+        return self._combined(n_batches, {part for (part,) in parts})
 
     def _part(self) -> Column:
-        return F.xxhash64(*self.part_by)
+        key_hash = F.xxhash64(*self.part_by)
+        return F.pmod(key_hash, F.lit(self.max_parts)) if self.max_parts else key_hash
+
+    def _part_at(self, path: str) -> int:
+        """The part that a path belongs to, even if it was written without `max_parts`."""
+        number = int(path.rpartition("=")[2])
+        return number % self.max_parts if self.max_parts else number
 
     def _runs(self, n_batches: int) -> set[str]:
         """The folders that together hold the first `n_batches`."""
@@ -66,13 +74,15 @@ class BatchLog:
             size *= FOLD
         return runs
 
-    def _combined(self, n_batches: int, parts: str) -> DataFrame:
+    def _combined(self, n_batches: int, parts: set[int] | None = None) -> DataFrame:
         runs = self._runs(n_batches)
         return self.combine(self._scan(runs, parts)) if len(runs) > 1 else self._scan(runs, parts)
 
-    def _scan(self, runs: set[str], parts: str) -> DataFrame:
-        patterns = [f"{files.literal_path(run)}/part={parts}" for run in sorted(runs)]
+    def _scan(self, runs: set[str], parts: set[int] | None = None) -> DataFrame:
+        """Parts are picked from a listing: a glob that names thousands overflows the stack."""
+        patterns = [f"{files.literal_path(run)}/part=*" for run in sorted(runs)]
         paths = [path for pattern in patterns for path in files.matching(self.spark, pattern)]
+        paths = [path for path in paths if parts is None or self._part_at(path) in parts]
         if not paths:
             return local_frame(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)

@@ -12,6 +12,9 @@ from tradepanel.sources.stored_table import StoredTable, occurs_in
 from tradepanel.streaming.batch_log import BatchLog
 from tradepanel.streaming.runner import StreamingJob, apply_changes, for_each_batch, with_batch_id
 
+# A month's rows concern nearly every partner, so a batch would otherwise write a file for each.
+HISTORY_PARTS = 128
+
 
 def start_baselines(
     panel: DataFrame,
@@ -38,7 +41,9 @@ def start_baselines(
     coerced = series.coerce_panel(panel, settings)
     arrivals = coerced.where(F.col("month_id") >= first_month).select(*series.CORE_COLUMNS)
     partner = ["reporter", "country_id"]
-    history = BatchLog(spark, f"{folder}/history", arrivals.schema, partner, series.first_rows)
+    history = BatchLog(
+        spark, f"{folder}/history", arrivals.schema, partner, series.first_rows, HISTORY_PARTS
+    )
     schema = with_batch_id(forecast(arrivals), 0).schema
     forecasts = BatchLog(spark, f"{folder}/forecasts", schema, ["reporter"], _latest_per_series)
 
