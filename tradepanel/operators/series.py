@@ -1,9 +1,9 @@
 """From panel rows to one row per series.
 
 A *history* is a series in one row: `months` and `amounts` are arrays in month order, with gaps
-unfilled, and `exog`, if present, holds each month's exogenous values. Repeated rows are removed
-by aggregation first, so a history is never longer than its range of months, however often a row
-was loaded. Everything that looks back along a series is then an expression on one row.
+unfilled, and `exog`, if present, holds each month's exogenous values. Repeated rows are removed,
+so a history is never longer than its range of months, however often a row was loaded.
+Everything that looks back along a series is then an expression on one row.
 
 A *case* is a history together with the `month_id` to be forecast and, if that month was held
 out, its actual value `y_true`.
@@ -21,11 +21,15 @@ from tradepanel.functions import arrays
 from tradepanel.functions.codes import series_id
 from tradepanel.functions.months import calendar_features
 from tradepanel.functions.numbers import to_double, to_integer
+from tradepanel.operators.grouping import aggregate_in_ranges
 from tradepanel.settings import DEFAULT_SETTINGS, ForecastSettings, ForecastWindow, PanelColumns
 
 SERIES_MONTH = [*SERIES_KEY, "month_id"]
 CORE_COLUMNS = [*SERIES_MONTH, "trade_value", "row_no"]
 
+_PARTNER_ORDER = ["reporter", "country_id", "product_id_hs4", "trade_flow_name"]
+_WIDE_FIELDS = ["row_no", "trade_value", "exog"]
+
 
 class EmptyRangeError(ValueError):
     """The panel has no rows in months that a job needs."""
@@ -94,24 +98,40 @@ def first_rows(rows: DataFrame) -> DataFrame:
 
 
 def collect_histories(rows: DataFrame, exogenous: Sequence[str] | None = None) -> DataFrame:
-    """The history of each series in coerced rows; with `exog` if columns are named for it."""
+    """The history of each series in coerced rows; with `exog` if columns are named for it.
+
+    Rows with exogenous values are wide, so they are shuffled only once. Their histories come in
+    ranges of reporter and partner.
+    """
+    fields = {"month_id": "months", "trade_value": "amounts"}
     if exogenous is None:
-        monthly = first_rows(rows)
-        fields = {"month_id": "months", "trade_value": "amounts"}
+        # The months of a series lie in different partitions, so there is nothing to combine before
+        # the shuffle; partitioning first spares Spark the attempt.
+        listed = _list_rows(first_rows(rows).repartition(*SERIES_KEY), *fields)
     else:
-        first = f"min(struct(row_no, trade_value, {arrays.doubles(exogenous)} AS exog)) AS first"
-        monthly = rows.groupBy(*hash_first(SERIES_MONTH)).agg(F.expr(first)).select("*", "first.*")
-        fields = {"month_id": "months", "trade_value": "amounts", "exog": "exog"}
-    # The months of a series lie in different partitions, so there is nothing to combine before
-    # the shuffle; partitioning first spares Spark the attempt.
-    return (
-        monthly.repartition(*SERIES_KEY)
-        .groupBy(*hash_first(SERIES_KEY))
-        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("history"))
-        .selectExpr(*SERIES_KEY, *[f"history.{field} AS {name}" for field, name in fields.items()])
+        fields["exog"] = "exog"
+        wide = rows.selectExpr(*CORE_COLUMNS, f"{arrays.doubles(exogenous)} AS exog")
+        listed = aggregate_in_ranges(wide, _PARTNER_ORDER, _list_first_rows, _first_wide_rows)
+    return listed.selectExpr(
+        *SERIES_KEY, *[f"history.{field} AS {name}" for field, name in fields.items()]
     )
 
 
+def _list_rows(rows: DataFrame, *fields: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(*fields)))
+    return rows.groupBy(*hash_first(SERIES_KEY)).agg(in_order.alias("history"))
+
+
+def _list_first_rows(rows: DataFrame) -> DataFrame:
+    first = "filter(history, (entry, at) -> at = 0 OR entry.month_id > history[at - 1].month_id)"
+    return _list_rows(rows, "month_id", *_WIDE_FIELDS).withColumn("history", F.expr(first))
+
+
+def _first_wide_rows(rows: DataFrame) -> DataFrame:
+    first = F.min(F.struct(*_WIDE_FIELDS)).alias("first")
+    return rows.groupBy(*hash_first(SERIES_MONTH)).agg(first).select(*SERIES_MONTH, "first.*")
+
+
 def histories(panel: DataFrame, first_month: int, last_month: int) -> DataFrame:
     """The history of every series of a coerced panel that has rows in the range."""
     return collect_histories(panel.where(F.col("month_id").between(first_month, last_month)))
