@@ -113,7 +113,8 @@ def read_csv_tables(
     )
     origins = [(uri, path, table_name(path)) for uri, path in zip(layouts, by_path)]
     schema = f"{_URI} STRING, {FILE_PATH} STRING, {TABLE_NAME} STRING"
-    return CsvTables(rows.join(local_frame(spark, origins, schema), _URI).drop(_URI), reasons)
+    listing = F.broadcast(local_frame(spark, origins, schema))
+    return CsvTables(rows.join(listing, _URI).drop(_URI), reasons)
 
 
 def _find_layouts(spark: SparkSession, paths: Sequence[str]) -> dict[str, _Layout]:
@@ -130,7 +131,8 @@ def _find_layouts(spark: SparkSession, paths: Sequence[str]) -> dict[str, _Layou
         )
         .groupBy("uri")
         .agg(
-            F.bool_and("is_utf8").alias("is_utf8"),
+            # With a set among them, Spark hashes these aggregates instead of sorting every line.
+            F.array_min(F.collect_set("is_utf8")).alias("is_utf8"),
             F.count_if(~F.col("has_paired_quotes")).alias("n_unpaired"),
             F.min("line")["raw"].alias("header"),
         )
