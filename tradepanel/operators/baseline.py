@@ -3,11 +3,13 @@
 These operators take histories or cases (see `series`) and add columns. None of them shuffles.
 """
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+import tradepanel
 from tradepanel.columns import SERIES_KEY
-from tradepanel.functions import arrays, forecasts
+from tradepanel.functions import arrays, forecast_batches, forecasts
 from tradepanel.functions.errors import apply_residual
 from tradepanel.functions.months import shift_month
 from tradepanel.settings import DEFAULT_SETTINGS, ForecastSettings
@@ -58,8 +60,17 @@ def drift_forecasts(histories: DataFrame) -> DataFrame:
     )
 
 
-def with_candidates(cases: DataFrame) -> DataFrame:
-    """Add the seven simple forecasts, and the `season_factor` of the target month."""
+def with_candidates(cases: DataFrame, batched: bool = False) -> DataFrame:
+    """Add the seven simple forecasts, and the `season_factor` of the target month.
+
+    Spark interprets their formulas row by row. If `batched`, tasks work them out for many cases at
+    once, which is faster but needs Python workers.
+    """
+    if batched:
+        cloudpickle.register_pickle_by_value(tradepanel)
+        schema = ", ".join(f"{name} DOUBLE" for name in [*CANDIDATES, "season_factor"])
+        compute = F.arrow_udf(forecast_batches.candidates, schema)
+        return cases.select("*", F.inline(F.array(compute("months", "amounts", "month_id"))))
     fields = forecasts.candidates("factors")
     fields["season_factor"] = f"factors[{forecasts.TARGET_MONTH} - 1]"
     row = ", ".join(f"{value} AS {name}" for name, value in fields.items())
@@ -75,7 +86,10 @@ def is_long(settings: ForecastSettings) -> Column:
 
 
 def with_baseline(
-    cases: DataFrame, settings: ForecastSettings = DEFAULT_SETTINGS, long: Column | None = None
+    cases: DataFrame,
+    settings: ForecastSettings = DEFAULT_SETTINGS,
+    long: Column | None = None,
+    batched: bool = False,
 ) -> DataFrame:
     """Add the candidates, their number and `base`, their median.
 
@@ -92,7 +106,7 @@ def with_baseline(
         .otherwise(0.0)
     )
     return (
-        with_candidates(cases)
+        with_candidates(cases, batched)
         .selectExpr(
             "*", f"size({present}) AS n_candidates", f"{arrays.median(present)} AS median_candidate"
         )

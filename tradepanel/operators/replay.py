@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradepanel.columns import FACT_KEY, SERIES_KEY, hash_first
+from tradepanel.functions import arrays
 from tradepanel.functions.errors import smape
 from tradepanel.functions.months import month_id_of_date, shift_month
 from tradepanel.operators import baseline, feeds, series
@@ -29,10 +30,10 @@ def replay_deadlines(
 ) -> DataFrame:
     """Per reporter and target month, whether the baseline beat repeating the last known value."""
     known = known_cases(lines, extract_rows, first_month, target_months)
-    cases = series.with_last_observation(known)
+    cases = series.with_last_observation(known).where(F.col("last_obs_value").isNotNull())
     lead = F.col("smape_naive") - F.col("smape_baseline")
     return (
-        baseline.with_baseline(cases.where(F.col("last_obs_value").isNotNull()), settings)
+        baseline.with_baseline(cases, settings, batched=True)
         .groupBy("reporter", "month_id")
         .agg(
             F.max("last_obs_month").alias("known_through"),
@@ -50,22 +51,17 @@ def known_cases(
     """A case for each series and target month with a final figure `y_true`, as known then."""
     if not target_months:
         raise ValueError("At least one target month must be named")
-    is_final = F.col("known_until").isNull() & F.col("amount").isNotNull()
-    known = """filter(states, state -> state.month_id < month_id AND state.known_from <= month_id
-        AND coalesce(state.known_until > month_id, true))"""
-    return (
-        _states(lines, extract_rows, first_month, min(target_months), max(target_months))
-        .selectExpr("*", "inline(states)")
-        .where(F.col("month_id").isin(*target_months) & is_final)
-        .withColumn("past", F.expr(known))
-        .selectExpr(
-            *SERIES_KEY,
-            "past.month_id AS months",
-            "past.amount AS amounts",
-            "month_id",
-            "amount AS y_true",
-        )
-    )
+    finals = f"""filter(states, state -> state.month_id IN ({", ".join(map(str, target_months))})
+        AND state.known_until IS NULL AND state.amount IS NOT NULL)"""
+    known = """filter(states, state -> state.month_id < target.month_id
+        AND state.known_from <= target.month_id
+        AND coalesce(state.known_until > target.month_id, true))"""
+    case = """struct(past.month_id AS months, past.amount AS amounts,
+        target.month_id AS month_id, target.amount AS y_true)"""
+    # One generator makes only the cases, and Spark cannot copy its formulas into later filters.
+    cases = f"inline(transform({finals}, target -> {arrays.bind('past', known, case)}))"
+    states = _states(lines, extract_rows, first_month, min(target_months), max(target_months))
+    return states.selectExpr(*SERIES_KEY, cases)
 
 
 def _states(
@@ -78,7 +74,8 @@ def _states(
     """
     landed = F.greatest(month_id_of_date("landed_at"), F.lit(earliest))
     known_from = F.least(landed, F.lit(shift_month(latest, 1))).alias("known_from")
-    so_far = Window.partitionBy(*FACT_KEY).orderBy("known_from")
+    in_order = Window.partitionBy("key_hash", *FACT_KEY).orderBy("known_from")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     amount = feeds.harmonized_value(F.sum("line_value").over(so_far), F.max("version").over(so_far))
     state = F.struct("month_id", "known_from", "known_until", "amount")
     return (
@@ -87,7 +84,8 @@ def _states(
         .groupBy(*hash_first([*FACT_KEY, "known_from"]))
         .agg(F.sum("line_value").alias("line_value"), F.max("version").alias("version"))
         .repartition(*SERIES_KEY)
-        .withColumns({"amount": amount, "known_until": F.lead("known_from").over(so_far)})
+        .withColumn("key_hash", F.xxhash64(*FACT_KEY))
+        .withColumns({"amount": amount, "known_until": F.lead("known_from").over(in_order)})
         .groupBy(*hash_first(SERIES_KEY))
         .agg(F.sort_array(F.collect_list(state)).alias("states"))
     )
