@@ -19,7 +19,6 @@ from tradepanel.operators.joins import as_lookup
 from tradepanel.operators.rankings import top_rows
 from tradepanel.operators.series import exogenous_columns
 from tradepanel.settings import DEFAULT_SETTINGS, ForecastSettings
-from tradepanel.workspace import materialize
 
 # The columns that say which series share a selection and a model, unless a job names others.
 PER_REPORTER = ("reporter",)
@@ -93,7 +92,9 @@ def lagged_spearman(
     """The rank correlation of trade with each column at each lag, pooled over a group's series.
 
     It is exact unless it may be `approximate`. Pairs with too few observations or a constant side
-    are left out. `histories` is read more than once and should be materialized.
+    are left out. `histories` is read more than once and should be materialized. A task packs or
+    sketches every group that it meets, so it should meet few, as in the ranges in which
+    `series.collect_histories` leaves them.
     """
     lags, width = settings.exogenous_lags, len(columns)
     if not columns:
@@ -102,10 +103,7 @@ def lagged_spearman(
         empty = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in types.items()]
         return histories.selectExpr(*by, *empty).where("false")
     if approximate:
-        # A task sketches every group that it meets, so it should meet few.
-        in_ranges = histories.repartitionByRange(*by, F.xxhash64(*SERIES_KEY))
-        flat = in_ranges.select(*by, "amounts", F.flatten("exog").alias("figures"))
-        rows = materialize(flat.sortWithinPartitions(*by))
+        rows = histories.select(*by, "amounts", F.flatten("exog").alias("figures"))
         slots = rank_sketches.approximate_spearman(rows, by, partial(_lagged_slots, width, lags))
     else:
         slots = rank_correlation.spearman(lagged_pairs(histories, lags, by), by)
