@@ -1,6 +1,7 @@
 """What replaying deadlines computes for each case."""
 
 import random
+import re
 from datetime import datetime
 
 from tests.support import assert_same_frame, frame, physical_plan, rows_of
@@ -23,6 +24,63 @@ def test_the_past_of_a_case_is_worked_out_once(spark, configure):
     assert rows_of(replayed) == [("QBA", 202105, 202103, 1, 0.0, 0.0, False)]
 
 
+def line_of(month_id, value, landed_in, **changes):
+    key = {"reporter": "QBA", "trade_flow_name": "Exports", "country_id": "xav"}
+    facts = {"product_id": "010101", "month_id": month_id, "trade_value": value}
+    return key | facts | {"landed_at": datetime(2021, landed_in, 5)} | changes
+
+
+def extract_of(month_id, value, landed_in):
+    key = {"reporter": "QBA", "flow_desc": "Export", "partner_iso": "XAV", "cmd_code": "101"}
+    facts = {"period_id": month_id, "primary_value": value, "qty": 1.0}
+    return key | facts | {"landed_at": datetime(2021, landed_in, 5)}
+
+
+def cases_of(spark, lines, extracts, target_months):
+    feeds = frame(spark, lines, schemas.CUSTOMS_LINES), frame(spark, extracts, schemas.EXTRACT_ROWS)
+    return replay.known_cases(*feeds, 202101, target_months)
+
+
+def test_lines_are_summed_unsorted_and_series_are_sorted_once(spark):
+    cases = cases_of(spark, [line_of(202101, 1.0, 2)], [extract_of(202103, 2.0, 4)], [202103])
+    plan = physical_plan(cases)
+    assert re.search(r"HashAggregate.*partial_sum\(line_value", plan)
+    assert not re.search(r"SortAggregate.*sum\(line_value|ObjectHashAggregate", plan)
+    assert plan.split("Exchange")[0].count("Sort [") == 1
+    assert plan.count("Scan") == 2
+
+
+def test_cases_of_overlapping_feeds_with_repeats_and_nulls(spark):
+    lines = [
+        *[line_of(202101, 5.0, 2)] * 2,
+        line_of(202101, 1.0, 5),
+        line_of(202101, 99.0, 2, country_id=None),
+        line_of(202102, None, 5),
+        line_of(202104, 7.0, 5),
+        line_of(202104, 3.0, 5, reporter=None),
+    ]
+    extracts = [
+        extract_of(202101, 50.0, 2),
+        *[extract_of(202102, value, 3) for value in (20.0, 21.0, 21.0, None)],
+        extract_of(202103, 30.0, 4),
+        extract_of(202103, None, 5),
+        extract_of(202104, 70.0, 5),
+        extract_of(202105, 8.0, 6),
+        extract_of(202105, 6.0, 9),
+        extract_of(202106, None, 7),
+    ]
+    cases = cases_of(spark, lines, extracts, [202104, 202105, 202106])
+    assert rows_of(cases, "reporter", "month_id", "amounts", "months", "y_true") == [
+        ("QBA", 202104, [10.0, 21.0, 30.0], [202101, 202102, 202103], 7.0),
+        ("QBA", 202105, [11.0, 0.0, None, 7.0], [202101, 202102, 202103, 202104], 6.0),
+        (None, 202104, [], [], 3.0),
+    ]
+
+
+def test_empty_feeds_give_no_cases(spark):
+    assert rows_of(cases_of(spark, [], [], [202104])) == []
+
+
 def test_batched_baselines_equal_those_of_single_rows(spark):
     draws, rows = random.Random(2), []
     for case_no in range(3000):

replay_deadlines: hold fewer rows in each task

Symptom: A task held every line of its input split, and later its series twice over, which spills once splits are large.
Evidence: Picking the latest extract version forced both feeds through a sort aggregate (134 MB in a scan task on 10M rows), and collecting each series' states sorted the window's rows again.
Fix: Sum customs lines in a hash aggregate of their own, sort only the extract rows for their latest version, and gather states in a window that shares the existing sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1386 -> 1094 s, shuffle 4.46 -> 3.44 GB, spill 1.94 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 805 -> 604 MB; at 6 GB of input CPU 6646 -> 6415 s, shuffle 27.15 -> 21.30 GB, spill 11.34 -> 0.00 GB, read 4.40 -> 4.40 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 805 -> 705 MB; with hot keys, at 1 GB of input CPU 1193 -> 1415 s, shuffle 4.32 -> 3.34 GB, spill 1.64 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 26 -> 35 s, peak JVM execution memory of a task 805 -> 570 MB.

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradepanel.columns import FACT_KEY, SERIES_KEY, hash_first
+from tradepanel.columns import FACT_KEY, SERIES_KEY, hash_first, union_by_name
 from tradepanel.functions import arrays
 from tradepanel.functions.errors import smape
 from tradepanel.functions.months import month_id_of_date, shift_month
@@ -51,41 +51,67 @@ def known_cases(
     """A case for each series and target month with a final figure `y_true`, as known then."""
     if not target_months:
         raise ValueError("At least one target month must be named")
-    finals = f"""filter(states, state -> state.month_id IN ({", ".join(map(str, target_months))})
-        AND state.known_until IS NULL AND state.amount IS NOT NULL)"""
-    known = """filter(states, state -> state.month_id < target.month_id
-        AND state.known_from <= target.month_id
-        AND coalesce(state.known_until > target.month_id, true))"""
-    case = """struct(past.month_id AS months, past.amount AS amounts,
-        target.month_id AS month_id, target.amount AS y_true)"""
-    # One generator makes only the cases, and Spark cannot copy its formulas into later filters.
-    cases = f"inline(transform({finals}, target -> {arrays.bind('past', known, case)}))"
-    states = _states(lines, extract_rows, first_month, min(target_months), max(target_months))
-    return states.selectExpr(*SERIES_KEY, cases)
+    is_final = F.col("known_until").isNull() & F.col("amount").isNotNull()
+    known = """filter(states, state -> state.month_id < month_id
+        AND state.known_from <= month_id
+        AND coalesce(state.known_until > month_id, true))"""
+    history = arrays.bind("past", known, "struct(past.month_id AS months, past.amount AS amounts)")
+    arrivals = _arrivals(lines, extract_rows, first_month, min(target_months), max(target_months))
+    return (
+        _with_states(arrivals)
+        .where(F.col("month_id").isin(*target_months) & is_final)
+        # A generator of one row: Spark cannot copy its formulas into later filters.
+        .selectExpr(*SERIES_KEY, f"inline(array({history}))", "month_id", "amount AS y_true")
+    )
 
 
-def _states(
+def _arrivals(
     lines: DataFrame, extract_rows: DataFrame, first_month: int, earliest: int, latest: int
 ) -> DataFrame:
-    """Per series, each value that its months have had, and between which deadlines.
+    """What each feed added to a figure between two deadlines, however many rows lie behind it.
 
-    Rows are first summed per month of arrival, so a list has one entry per month and deadline at
-    most, however many lines lie behind it.
+    The feeds are aggregated apart. Spark must sort rows to find their latest version, but it sums
+    the far more numerous lines in a hash table, which holds only their totals.
     """
     landed = F.greatest(month_id_of_date("landed_at"), F.lit(earliest))
     known_from = F.least(landed, F.lit(shift_month(latest, 1))).alias("known_from")
-    in_order = Window.partitionBy("key_hash", *FACT_KEY).orderBy("known_from")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    amount = feeds.harmonized_value(F.sum("line_value").over(so_far), F.max("version").over(so_far))
+    in_period = F.col("month_id").between(first_month, latest)
+    rows = feeds.contributions(lines, extract_rows, known_from).where(in_period)
+    sums = (
+        rows.where(F.col("line_value").isNotNull())
+        .groupBy(*FACT_KEY, "known_from")
+        .agg(F.sum("line_value").alias("line_value"))
+    )
+    versions = (
+        rows.where(F.col("version").isNotNull())
+        .groupBy(*hash_first(SERIES_KEY), "month_id", "known_from")
+        .agg(F.max("version").alias("version"))
+        .drop("key_hash")
+    )
+    return union_by_name([sums, versions])
+
+
+def _with_states(arrivals: DataFrame) -> DataFrame:
+    """Add the figure's `amount` after each arrival, until when it stood, and the `states` so far.
+
+    Those list each value that the series' months have had, and between which deadlines. Of two
+    arrivals before the same deadline, the first gives a state that no deadline sees. The windows
+    share one order, so a task sorts its rows once and then gathers one series at a time.
+    """
+    figure = Window.partitionBy("key_hash", *SERIES_KEY, "month_id").orderBy("known_from")
+    figure_so_far = figure.rowsBetween(Window.unboundedPreceding, 0)
+    series_so_far = (
+        Window.partitionBy("key_hash", *SERIES_KEY)
+        .orderBy("month_id", "known_from")
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    amount = feeds.harmonized_value(
+        F.sum("line_value").over(figure_so_far), F.max("version").over(figure_so_far)
+    )
     state = F.struct("month_id", "known_from", "known_until", "amount")
     return (
-        feeds.contributions(lines, extract_rows, known_from)
-        .where(F.col("month_id").between(first_month, latest))
-        .groupBy(*hash_first([*FACT_KEY, "known_from"]))
-        .agg(F.sum("line_value").alias("line_value"), F.max("version").alias("version"))
-        .repartition(*SERIES_KEY)
-        .withColumn("key_hash", F.xxhash64(*FACT_KEY))
-        .withColumns({"amount": amount, "known_until": F.lead("known_from").over(in_order)})
-        .groupBy(*hash_first(SERIES_KEY))
-        .agg(F.sort_array(F.collect_list(state)).alias("states"))
+        arrivals.repartition(*SERIES_KEY)
+        .withColumn("key_hash", F.xxhash64(*SERIES_KEY))
+        .withColumns({"amount": amount, "known_until": F.lead("known_from").over(figure)})
+        .withColumn("states", F.collect_list(state).over(series_so_far))
     )
